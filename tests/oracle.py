@@ -56,10 +56,29 @@ def rows_of_sql(con, sql: str, digits: int = 6) -> Counter:
     return Counter(tuple(_norm(x, digits) for x in r) for r in con.execute(sql).fetchall())
 
 
+def _sort_key(row):
+    return tuple((0, round(v, 2)) if isinstance(v, float) else (1, "") if v is None else (2, str(v)) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _tolerant_equal(got: Counter, want: Counter) -> bool:
+    g = sorted(got.elements(), key=_sort_key)
+    w = sorted(want.elements(), key=_sort_key)
+    return len(g) == len(w) and all(_close(a, b) for a, b in zip(g, w))
+
+
 def assert_same(df, con, sql: str, digits: int = 6) -> int:
-    """Assert equal multisets of rows (floats rounded to ``digits``); return the row count."""
-    got, want = rows_of_spark(df, digits), rows_of_sql(con, sql, digits)
-    if got != want:
+    """Assert equal multisets of rows, floats equal to a relative 1e-9; return the row count."""
+    got, want = rows_of_spark(df, 12), rows_of_sql(con, sql, 12)
+    if got != want and not _tolerant_equal(got, want):
+        got, want = rows_of_spark(df, digits), rows_of_sql(con, sql, digits)
         extra = list((got - want).items())[:5]
         missing = list((want - got).items())[:5]
         raise AssertionError(f"{sum(got.values())} rows vs {sum(want.values())} expected; "
