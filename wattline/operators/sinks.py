@@ -45,19 +45,31 @@ def merge_replace_by_key(stored: DataFrame, batch: DataFrame, keys: Sequence[str
     return anti_join_keys(stored, batch, keys).unionByName(batch)
 
 
+def stored_exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
 def replace_by_key(batch: DataFrame, path: str, keys: Sequence[str], staging: str,
-                   partitions: Sequence[str] = ("day",)) -> DataFrame:
+                   partitions: Sequence[str] = ("day",), staged: bool = False) -> DataFrame:
     """Replace the stored rows of the keys in ``batch`` and keep all other rows.
 
     Only the partitions the batch touches are read, merged and rewritten
-    (dynamic partition overwrite). Returns the staged batch."""
+    (dynamic partition overwrite). The batch is staged first unless ``staged``
+    says it already is a written table. Returns the staged batch."""
     spark = batch.sparkSession
-    batch = _stage(batch, f"{staging}/batch")
-    stored = read_stored(spark, path, batch.schema)
-    touched = batch.select(*partitions).distinct()
-    merged = merge_replace_by_key(stored.join(touched, list(partitions), "left_semi"),
-                                  batch, keys)
-    merged = _stage(merged, f"{staging}/merged", partitions)
+    if not staged:
+        batch = _stage(batch, f"{staging}/batch")
+    if stored_exists(spark, path):
+        stored = read_stored(spark, path, batch.schema)
+        touched = batch.select(*partitions).distinct()
+        merged = merge_replace_by_key(stored.join(touched, list(partitions), "left_semi"), batch, keys)
+        merged = _stage(merged, f"{staging}/merged", partitions)
+    else:
+        merged = batch
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(*partitions).parquet(path))
     return batch
