@@ -22,8 +22,8 @@ def regular_grid(df: DataFrame, by: Sequence[str], ts: str, values: Sequence[str
     """Put each series on a gapless hourly grid from its first to last ``ts``.
 
     Absent hours get NULL values. With ``unique`` a repeated key fails the job,
-    checked inside the plan."""
-    keyed = df.groupBy(*by, ts).agg(F.count(F.lit(1)).alias("_n"), *[F.first(v).alias(v) for v in values])
+    checked inside the plan; otherwise a repeated key keeps its largest values."""
+    keyed = df.groupBy(*by, ts).agg(F.count(F.lit(1)).alias("_n"), *[F.max(v).alias(v) for v in values])
     if unique:
         # A filter, unlike a projected column, cannot be pruned away by the optimizer.
         keyed = keyed.where((F.col("_n") == 1) | F.raise_error(F.lit("repeated key in a regular series")).cast("boolean"))
