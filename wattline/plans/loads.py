@@ -134,3 +134,41 @@ def supply_demand_load(spark: SparkSession, folder: str) -> DataFrame:
     responses = read_table(spark, folder, "market_responses")
     run = run_folder(spark, "supply_demand_load")
     return run_curve_load(responses, last_curve_day(responses), f"{run}/tables", f"{run}/staging")
+
+
+def _manifest_sql(name: str, sql: str) -> str:
+    return f"select '{name}' as table_name, zone, cast(date as date) as day, count(*) as \"rows\" from ({sql}) group by 2, 3"
+
+
+def _daily_sql() -> str:
+    from wattline.plans import market_tables as mt
+    parts = {"yal": mt.YAL_TABLE_SQL, "sales_offer": mt.SALES_OFFER_TABLE_SQL,
+             "production_plan": mt.PRODUCTION_PLAN_TABLE_SQL, "available_capacity": mt.AVAILABLE_CAPACITY_TABLE_SQL,
+             "sfc_reserve": mt.SFC_RESERVE_TABLE_SQL, "sfc_price": mt.SFC_PRICE_TABLE_SQL}
+    return "\nunion all\n".join(_manifest_sql(n, s) for n, s in parts.items())
+
+
+def _hourly_sql() -> str:
+    from wattline.plans import market_tables as mt
+    parts = {"realtime_generation": mt.REALTIME_GENERATION_TABLE_SQL,
+             "realtime_consumption": mt.REALTIME_CONSUMPTION_TABLE_SQL, "smf": mt.SMF_TABLE_SQL}
+    tables = "\nunion all\n".join(_manifest_sql(n, s) for n, s in parts.items())
+    msgs = (f"select 'market_messages' as table_name, zone, cast(try_cast(substr(case_start, 1, 19) as timestamp) as date) "
+            f"as day, count(*) as \"rows\" from (select distinct {', '.join(PAYLOAD)} from outage_messages) group by 2, 3")
+    return f"{tables}\nunion all\n{msgs}"
+
+
+MARKET_DAILY_LOAD_SQL = _daily_sql()
+MARKET_HOURLY_LOAD_SQL = _hourly_sql()
+SUPPLY_DEMAND_LOAD_SQL = """
+with d as (select substr(max(request_start), 1, 10) as day from market_responses where feed = 'supply_demand'),
+w as (select * from (select *, row_number() over (partition by feed, zone, request_start
+                                                  order by fetched_at desc, response_id desc) rn
+      from market_responses, d where feed = 'supply_demand' and starts_with(request_start, d.day) and status = 200
+        and json_valid(body) and json_type(body, '$.items') = 'ARRAY') where rn = 1)
+select w.zone, try_cast(substr(json_extract_string(i.value, '$.date'), 1, 19) as timestamp) as date,
+       try_cast(json_extract_string(i.value, '$.price') as double) as price,
+       try_cast(json_extract_string(i.value, '$.demand') as double) as demand,
+       try_cast(json_extract_string(i.value, '$.supply') as double) as supply
+from w, json_each(w.body, '$.items') i
+"""

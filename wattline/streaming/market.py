@@ -89,3 +89,14 @@ def stream_market_revisions(spark: SparkSession, folder: str) -> DataFrame:
     schema = spark.read.parquet(f"{folder}/market_responses.parquet").schema
     run_revision_stream(spark, folder, schema, "market_responses.parquet", f"{run}/tables", f"{run}/checkpoint")
     return revision_state(spark, f"{run}/tables")
+
+
+STREAM_MARKET_REVISIONS_SQL = """
+with w as (select * from (select *, row_number() over (partition by feed, zone, request_start
+                                                       order by fetched_at desc, response_id desc) rn
+           from market_responses where status = 200 and json_valid(body) and json_type(body, '$.items') = 'ARRAY')
+           where rn = 1)
+select distinct w.feed, w.zone, try_cast(substr(json_extract_string(i.value, '$.date'), 1, 19) as timestamp) as date,
+       w.fetched_at, w.response_id
+from w, json_each(w.body, '$.items') i
+"""

@@ -53,3 +53,10 @@ def stream_outage_messages(spark: SparkSession, folder: str) -> DataFrame:
     schema = spark.read.parquet(f"{folder}/outage_messages.parquet").schema
     run_message_stream(spark, folder, schema, "outage_messages.parquet", f"{run}/tables", f"{run}/checkpoint")
     return stored_messages(spark, f"{run}/tables")
+
+
+STREAM_OUTAGE_MESSAGES_SQL = """
+select message_id, unit_name, plant_name, zone, case_start, case_end, operator_power, capacity_at_case,
+       message_type, reason, min(polled_at) as first_polled
+from outage_messages group by all
+"""
