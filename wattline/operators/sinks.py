@@ -26,8 +26,14 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
         return spark.createDataFrame([], schema)
 
 
+def by_partition(df: DataFrame, partitions: Sequence[str]) -> DataFrame:
+    """Cluster rows by their output partition so each partition folder gets one
+    writer (few files) instead of one file per task; AQE coalesces the shuffle."""
+    return df.repartition(*partitions) if partitions else df
+
+
 def _stage(df: DataFrame, path: str, partitions: Sequence[str] = ()) -> DataFrame:
-    writer = df.write.mode("overwrite")
+    writer = by_partition(df, partitions).write.mode("overwrite")
     if partitions:
         writer = writer.partitionBy(*partitions)
     writer.parquet(path)
@@ -70,7 +76,7 @@ def replace_by_key(batch: DataFrame, path: str, keys: Sequence[str], staging: st
         merged = _stage(merged, f"{staging}/merged", partitions)
     else:
         merged = batch
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (by_partition(merged, partitions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(*partitions).parquet(path))
     return batch
 
@@ -81,7 +87,7 @@ def append_new(batch: DataFrame, path: str, staging: str, partitions: Sequence[s
     spark = batch.sparkSession
     stored = read_stored(spark, path, batch.schema)
     new = _stage(anti_join_null_safe(batch, stored), f"{staging}/new")
-    writer = new.write.mode("append")
+    writer = by_partition(new, partitions).write.mode("append")
     if partitions:
         writer = writer.partitionBy(*partitions)
     writer.parquet(path)
@@ -95,7 +101,7 @@ def append_once(batch: DataFrame, path: str, keys: Sequence[str], staging: str,
     spark = batch.sparkSession
     stored = read_stored(spark, path, batch.schema)
     new = _stage(batch.join(stored.select(*keys).distinct(), list(keys), "left_anti"), f"{staging}/new")
-    writer = new.write.mode("append")
+    writer = by_partition(new, partitions).write.mode("append")
     if partitions:
         writer = writer.partitionBy(*partitions)
     writer.parquet(path)
@@ -122,5 +128,6 @@ def expire_and_append(batch: DataFrame, path: str, day_col: str, expire_day, sta
     stored, n = latest_state(spark, path, batch.schema)
     nxt = stored.where(F.col(day_col) != F.lit(expire_day)).unionByName(batch)
     nxt = _stage(nxt, f"{staging}/next")
-    nxt.withColumn("state", F.lit(n + 1)).write.mode("append").partitionBy("state", day_col).parquet(path)
+    (by_partition(nxt, [day_col]).withColumn("state", F.lit(n + 1)).write.mode("append")
+        .partitionBy("state", day_col).parquet(path))
     return batch

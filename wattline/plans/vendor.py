@@ -18,7 +18,7 @@ from wattline.plans.market_tables import (PTF_TABLE_SQL, REALTIME_CONSUMPTION_TA
 from wattline.session import run_folder
 from wattline.sources.tables import read_table
 from wattline.sources.vendor import (BAND_SERIES, PINNED_ISSUES, POINT_SERIES, SLOT_MINUTES, SNAPSHOT_COLUMNS,
-                                     distinct_rows, latest_issue_per_hour, whole_value)
+                                     latest_issue_per_hour, whole_value, with_valid)
 
 
 def _forecasts(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +79,7 @@ def latest_vintage_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 def revision_rows(forecasts: DataFrame) -> DataFrame:
     """How much each later issue revises the previous issue of the same valid hour."""
-    f = distinct_rows(forecasts.where(F.col("series").isin(list(POINT_SERIES)) & F.col("forecast").isNotNull()))
+    f = with_valid(forecasts.where(F.col("series").isin(list(POINT_SERIES)) & F.col("forecast").isNotNull()))
     issues = latest_per_group(f, ["zone", "series", "valid", "issued_at"],
                               [F.col("received_at").desc(), F.col("forecast").desc()])
     from pyspark.sql import Window
@@ -170,7 +170,7 @@ def band_target_day(as_of: dt.datetime) -> tuple[int, dt.date] | None:
 def band_rows(forecasts: DataFrame, as_of: dt.datetime) -> DataFrame:
     """The target day's hours of each zone's latest band issue at ``as_of``."""
     target = band_target_day(as_of)
-    bands = distinct_rows(forecasts.where((F.col("series") == BAND_SERIES) & (F.col("issued_at") <= F.lit(as_of))))
+    bands = with_valid(forecasts.where((F.col("series") == BAND_SERIES) & (F.col("issued_at") <= F.lit(as_of))))
     if target is None:
         bands = bands.where(F.lit(False))
         day = as_of.date()
@@ -211,7 +211,7 @@ def price_band_load(spark: SparkSession, folder: str) -> DataFrame:
 def band_coverage_rows(forecasts: DataFrame, responses: DataFrame) -> DataFrame:
     """Share of hours whose realised day-ahead price fell inside the band issued
     before the hour's day started."""
-    bands = distinct_rows(forecasts.where(F.col("series") == BAND_SERIES))
+    bands = with_valid(forecasts.where(F.col("series") == BAND_SERIES))
     bands = bands.where(F.col("issued_at") < day_start(F.to_date("valid")))
     band = latest_per_group(bands, ["zone", "valid"], [F.col("issued_at").desc(), F.col("received_at").desc(),
                                                       F.col("average").desc()])
@@ -240,7 +240,11 @@ def _scored(forecasts: DataFrame, actuals: DataFrame, by) -> DataFrame:
 
 
 def _point(forecasts: DataFrame, series: str) -> DataFrame:
-    f = distinct_rows(forecasts.where((F.col("series") == series) & F.col("forecast").isNotNull()))
+    """Non-null forecasts of one series, exact repeats once. The rows are hashed
+    on (zone, valid) first, which serves both the deduplication and the join
+    with actuals on (zone, valid): one shuffle of the large side instead of two."""
+    f = with_valid(forecasts.where((F.col("series") == series) & F.col("forecast").isNotNull()))
+    f = f.repartition("zone", "valid").dropDuplicates()
     return f.select("zone", "issued_at", "valid", "forecast")
 
 
@@ -306,7 +310,7 @@ def snapshot_history_rows(forecasts: DataFrame, day: dt.date | None = None) -> D
     f = forecasts.where(F.col("series").isin(list(PINNED_ISSUES)))
     if day is not None:
         f = f.where(F.to_date("issued_at") == F.lit(day))
-    f = distinct_rows(f).where(_is_pinned(F.col("series"), F.col("issued_at")))
+    f = with_valid(f).where(_is_pinned(F.col("series"), F.col("issued_at")))
     f = f.withColumn("snapshot_day", F.to_date("issued_at"))
     f = f.where(F.to_date("valid").between(F.col("snapshot_day"), F.date_add("snapshot_day", 1)))
     aggs = [F.max(F.when(F.col("series") == s, F.col("forecast"))).alias(c) for s, c in SNAPSHOT_COLUMNS.items()]

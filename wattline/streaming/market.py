@@ -55,7 +55,7 @@ def apply_batch(batch_responses: DataFrame, state_path: str, staging: str) -> No
         nxt = sinks.stage(merge_revisions(stored, batch), f"{staging}/next")
     else:
         nxt = batch
-    (nxt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (sinks.by_partition(nxt, ["feed", "day"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("feed", "day").parquet(state_path))
 
 
