@@ -63,11 +63,16 @@ def last_reference_day(archives: DataFrame) -> dt.date:
     return last.date() + dt.timedelta(days=1)
 
 
+# Lead-day tables are partitioned by lead day and month of the valid hour: a
+# reference day touches five days, so a month folder is rewritten, not history.
+LEAD_PARTITIONS = ("lead_day", "month")
+
+
 def store_by_lead_day(rows: DataFrame, store: str, staging: str) -> DataFrame:
     """Five lead-day tables (``lead_day`` partitions), hours replaced by key."""
-    batch = rows.withColumn("day", F.to_date("date"))
+    batch = rows.withColumn("month", F.date_format("date", "yyyy-MM"))
     return sinks.replace_by_key(batch, f"{store}/historical_demand", ["zone", "date", "lead_day"], staging,
-                                partitions=("lead_day", "day")).drop("day")
+                                partitions=LEAD_PARTITIONS).drop("month")
 
 
 BAND_OUTPUT = tuple(f"forecast_{p}_{c}" for p in ISSUE_HOUR for c in BAND_COLUMNS)
@@ -96,7 +101,7 @@ def demand_archive_backfill(spark: SparkSession, folder: str) -> DataFrame:
     rows = reference_rows(_archives(spark, folder))
     run = run_folder(spark, "demand_archive_backfill")
     batch = sinks.stage(rows, f"{run}/staging/rows")
-    part = batch.withColumn("day", F.to_date("date"))
+    part = batch.withColumn("month", F.date_format("date", "yyyy-MM"))
     sinks.replace_by_key(part, f"{run}/tables/historical_demand", ["ref_day", "zone", "date"],
-                         f"{run}/staging", partitions=("lead_day", "day"))
+                         f"{run}/staging", partitions=LEAD_PARTITIONS, staged=True)
     return batch.select("ref_day", "zone", "date", "lead_day", *BAND_OUTPUT)

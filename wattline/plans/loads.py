@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,21 +53,31 @@ def manifest_of(name: str, batch: DataFrame, day_col: str = "day") -> DataFrame:
         F.lit(name).alias("table_name"), "zone", "day", "rows")
 
 
+def _concurrently(jobs: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent Spark jobs from driver threads so their stages share the
+    cluster; results keep the order of ``jobs``. The first failure is raised."""
+    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def stage_batches(tables: dict[str, Builder], responses: DataFrame, staging: str) -> dict[str, DataFrame]:
     """Build and stage every table's batch, with its ``day`` partition column."""
-    return {name: sinks.stage(build(responses).withColumn("day", F.to_date("date")), f"{staging}/{name}/batch")
-            for name, build in tables.items()}
+    def job(name: str, build: Builder) -> Callable[[], DataFrame]:
+        return lambda: sinks.stage(build(responses).withColumn("day", F.to_date("date")), f"{staging}/{name}/batch")
+    return _concurrently({name: job(name, build) for name, build in tables.items()})
 
 
 def commit_tables(batches: dict[str, DataFrame], store: str, staging: str,
                   only: int | None = None) -> list[str]:
     """Replace the batch hours in each stored table; ``only`` commits just the
     first ``only`` tables (a run stopped part-way). Returns the committed names."""
-    done = []
-    for name, batch in list(batches.items())[: only if only is not None else len(batches)]:
-        sinks.replace_by_key(batch, f"{store}/{name}", ["zone", "date"], f"{staging}/{name}", staged=True)
-        done.append(name)
-    return done
+    chosen = list(batches.items())[: only if only is not None else len(batches)]
+
+    def job(name: str, batch: DataFrame) -> Callable[[], DataFrame]:
+        return lambda: sinks.replace_by_key(batch, f"{store}/{name}", ["zone", "date"], f"{staging}/{name}",
+                                            staged=True)
+    return list(_concurrently({name: job(name, batch) for name, batch in chosen}))
 
 
 def run_daily_load(responses: DataFrame, store: str, staging: str, only: int | None = None) -> DataFrame:

@@ -19,7 +19,11 @@ from wattline.operators.windows import latest_per_group
 from wattline.session import run_folder
 from wattline.sources.market import RESPONSE_KEY, explode_items, latest_usable
 
-STATE_SCHEMA = ("feed", "zone", "request_start", "fetched_at", "response_id", "date", "day")
+STATE_SCHEMA = ("feed", "zone", "request_start", "fetched_at", "response_id", "date", "month")
+# State partitions: a feed's month of request days. A micro-batch of a daily run
+# touches the last days of at most two months per feed; month folders keep files
+# large where day folders of one feed would hold only zones x 24 rows.
+STATE_PARTITIONS = ("feed", "month")
 
 
 def winning_hours(responses: DataFrame) -> DataFrame:
@@ -28,16 +32,16 @@ def winning_hours(responses: DataFrame) -> DataFrame:
     items = explode_items(win)
     return (items.select("feed", "zone", "request_start", "fetched_at", "response_id",
                          wall_clock("date").alias("date"))
-                 .distinct().withColumn("day", F.to_date(wall_clock("request_start"))))
+                 .distinct().withColumn("month", F.date_format(wall_clock("request_start"), "yyyy-MM")))
 
 
 def merge_revisions(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Next state of the (feed, day) partitions the batch touches: for every
+    """Next state of the state partitions the batch touches: for every
     response key in the batch, the hours of whichever response is newer (the
     stored winner or the batch's); all other stored keys of those partitions stay."""
-    parts = batch.select("feed", "day").distinct()
+    parts = batch.select(*STATE_PARTITIONS).distinct()
     touched = batch.select(*RESPONSE_KEY).distinct()
-    in_parts = stored.join(parts, ["feed", "day"], "left_semi")
+    in_parts = stored.join(parts, list(STATE_PARTITIONS), "left_semi")
     kept = in_parts.join(touched, list(RESPONSE_KEY), "left_anti")
     candidates = in_parts.join(touched, list(RESPONSE_KEY), "left_semi").unionByName(batch)
     heads = candidates.select(*RESPONSE_KEY, "fetched_at", "response_id").distinct()
@@ -55,8 +59,8 @@ def apply_batch(batch_responses: DataFrame, state_path: str, staging: str) -> No
         nxt = sinks.stage(merge_revisions(stored, batch), f"{staging}/next")
     else:
         nxt = batch
-    (sinks.by_partition(nxt, ["feed", "day"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("feed", "day").parquet(state_path))
+    (sinks.by_partition(nxt, STATE_PARTITIONS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*STATE_PARTITIONS).parquet(state_path))
 
 
 def run_revision_stream(spark: SparkSession, source: str, schema: StructType, glob: str | None, store: str,
