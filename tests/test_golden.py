@@ -184,3 +184,15 @@ def test_rejection_reasons(spark):
 
 def test_quantile_levels():
     assert QUANTILES == (0.05, 0.15, 0.25, 0.35, 0.45, 0.55, 0.65, 0.75, 0.85, 0.95)
+
+
+def test_item_fields_keep_numbers_as_written(spark):
+    from wattline.plans.market_quality import item_rows
+    # A made-up response body for the test.
+    body = ('{"items":[{"date":"2023-01-02T00:00:00+03:00","hour":"00:00","price":0.00,"x":"12.7",'
+            '"n":null,"e":1.5e3,"b":1328.10}]}')
+    df = spark.createDataFrame([(1, "day_ahead_price", "Z", D(2023, 1, 1), 200, body)],
+                               "response_id long, feed string, zone string, fetched_at timestamp_ntz, status int, body string")
+    row = item_rows(df).collect()[0]
+    assert row["date"] == D(2023, 1, 2)
+    assert row["fields"] == {"hour": "00:00", "price": "0.00", "x": "12.7", "n": None, "e": "1.5e3", "b": "1328.10"}
