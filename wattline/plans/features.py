@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from wattline.operators.grid import regular_grid
 from wattline.operators.windows import lag_rows, trailing_mean, trim_trailing_zeros
-from wattline.plans.market_tables import YAL_TABLE_SQL, yal_rows
+from wattline.plans.market_tables import YAL_TABLE_SQL, yal_of
 from wattline.plans.outages import daily_outage_rows
-from wattline.plans.prices import PRICE_SPINE_SQL, spine_rows
+from wattline.plans.prices import PRICE_SPINE_SQL, SPINE_FEEDS, spine_of, spine_rows
+from wattline.sources.market import winning_items
 from wattline.plans.vendor import generation_rows
 from wattline.sources.tables import read_table
 
@@ -19,19 +20,25 @@ TS = "date"
 WARM_UP_HOURS = 168
 HOLDOUT_HOURS = 72
 MEAN_WINDOWS = (3, 6, 12)
+# Market feeds the feature table reads: both prices and the up-regulation summary.
+FEATURE_FEEDS = (*SPINE_FEEDS, "order_summary_up")
 
 
 def _responses(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "market_responses")
 
 
-def target_rows(responses: DataFrame) -> DataFrame:
+def target_of(items: DataFrame) -> DataFrame:
     """Net balancing volume per zone and hour, trailing zeros after the last
-    published value removed."""
-    net = yal_rows(responses).select("zone", "date", F.col("net").alias("system_direction"))
+    published value removed, from winning items including order_summary_up."""
+    net = yal_of(items).select("zone", "date", F.col("net").alias("system_direction"))
     return trim_trailing_zeros(net, BY, TS, "system_direction")
 
 
+def target_rows(responses: DataFrame) -> DataFrame:
+    return target_of(winning_items(responses, ["order_summary_up"]))
+
+
 def target_series(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly net balancing volume per zone."""
     return target_rows(_responses(spark, folder))
@@ -106,8 +113,8 @@ def missing_target_rows(spine: DataFrame, target: DataFrame) -> DataFrame:
 
 def feature_target_missing(spark: SparkSession, folder: str) -> DataFrame:
     """Hours without a target per zone, over the price spine's span."""
-    r = _responses(spark, folder)
-    return missing_target_rows(spine_rows(r), target_rows(r))
+    items = winning_items(_responses(spark, folder), FEATURE_FEEDS)
+    return missing_target_rows(spine_of(items), target_of(items))
 
 
 def split_rows(grid: DataFrame, holdout_hours: int = HOLDOUT_HOURS) -> DataFrame:
@@ -133,10 +140,11 @@ def feature_rows(responses: DataFrame, forecasts: DataFrame, messages: DataFrame
     residual load, lags and trailing means; the first 168 hours of each zone
     are warm-up and dropped. All windows share one partitioning and ordering,
     so Spark sorts each zone once."""
-    grid = regular_grid(spine_rows(responses), BY, TS, ["ptf", "smf"])
+    items = winning_items(responses, FEATURE_FEEDS)
+    grid = regular_grid(spine_of(items), BY, TS, ["ptf", "smf"])
     gen = generation_rows(forecasts)
     daily = daily_outage_rows(messages)
-    target = target_grid(target_rows(responses))
+    target = target_grid(target_of(items))
     df = (grid.join(gen, ["zone", "date"], "left")
               .withColumn("failure_day", F.to_date(TS))
               .join(daily, ["zone", "failure_day"], "left").drop("failure_day")

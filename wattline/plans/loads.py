@@ -20,29 +20,32 @@ from pyspark.sql import functions as F
 from wattline.functions.time import wall_clock
 from wattline.operators import sinks
 from wattline.plans.market_quality import quarantine_rows
-from wattline.plans.market_tables import fuel_rows, sales_offer_rows, single_measure_rows, smf_rows, yal_rows
+from wattline.plans.market_tables import SALES_FEEDS, fuel_of, sales_offer_of, single_measure_of, yal_of
 from wattline.plans.prices import CURVE_COLUMNS
 from wattline.session import run_folder
-from wattline.sources.market import feed_items
+from wattline.sources.market import feed_items, winning_items
 from wattline.sources.outages import PAYLOAD
 from wattline.sources.tables import read_table
 
+# A table builder takes the winning items of the load's feeds.
 Builder = Callable[[DataFrame], DataFrame]
 
-# The daily load's tables and how each is built from the responses.
+# The daily load's feeds, and how each table is built from their winning items.
+DAILY_FEEDS = ("order_summary_up", *SALES_FEEDS, "production_plan", "available_capacity", "sfc_reserve", "sfc_price")
 DAILY_TABLES: dict[str, Builder] = {
-    "yal": yal_rows,
-    "sales_offer": sales_offer_rows,
-    "production_plan": lambda r: fuel_rows(r, "production_plan"),
-    "available_capacity": lambda r: fuel_rows(r, "available_capacity"),
-    "sfc_reserve": lambda r: single_measure_rows(r, "sfc_reserve"),
-    "sfc_price": lambda r: single_measure_rows(r, "sfc_price"),
+    "yal": yal_of,
+    "sales_offer": sales_offer_of,
+    "production_plan": lambda i: fuel_of(i, "production_plan"),
+    "available_capacity": lambda i: fuel_of(i, "available_capacity"),
+    "sfc_reserve": lambda i: single_measure_of(i, "sfc_reserve"),
+    "sfc_price": lambda i: single_measure_of(i, "sfc_price"),
 }
 # The hourly load's replace-by-key tables.
+HOURLY_FEEDS = ("realtime_generation", "realtime_consumption", "system_marginal_price")
 HOURLY_TABLES: dict[str, Builder] = {
-    "realtime_generation": lambda r: fuel_rows(r, "realtime_generation"),
-    "realtime_consumption": lambda r: single_measure_rows(r, "realtime_consumption"),
-    "smf": smf_rows,
+    "realtime_generation": lambda i: fuel_of(i, "realtime_generation"),
+    "realtime_consumption": lambda i: single_measure_of(i, "realtime_consumption"),
+    "smf": lambda i: single_measure_of(i, "smf"),
 }
 
 MANIFEST_COLUMNS = ("table_name", "zone", "day", "rows")
@@ -61,10 +64,13 @@ def _concurrently(jobs: dict[str, Callable[[], object]]) -> dict[str, object]:
         return {name: f.result() for name, f in futures.items()}
 
 
-def stage_batches(tables: dict[str, Builder], responses: DataFrame, staging: str) -> dict[str, DataFrame]:
-    """Build and stage every table's batch, with its ``day`` partition column."""
+def stage_batches(tables: dict[str, Builder], feeds, responses: DataFrame, staging: str) -> dict[str, DataFrame]:
+    """Stage the winning items of all ``feeds`` in one pass over the bodies, then
+    build and stage every table's batch from them, with its ``day`` column."""
+    items = sinks.stage(winning_items(responses, feeds), f"{staging}/_items")
+
     def job(name: str, build: Builder) -> Callable[[], DataFrame]:
-        return lambda: sinks.stage(build(responses).withColumn("day", F.to_date("date")), f"{staging}/{name}/batch")
+        return lambda: sinks.stage(build(items).withColumn("day", F.to_date("date")), f"{staging}/{name}/batch")
     return _concurrently({name: job(name, build) for name, build in tables.items()})
 
 
@@ -82,7 +88,7 @@ def commit_tables(batches: dict[str, DataFrame], store: str, staging: str,
 
 def run_daily_load(responses: DataFrame, store: str, staging: str, only: int | None = None) -> DataFrame:
     """The daily market load; returns the manifest of rows written per table, zone and day."""
-    batches = stage_batches(DAILY_TABLES, responses, staging)
+    batches = stage_batches(DAILY_TABLES, DAILY_FEEDS, responses, staging)
     quarantine = sinks.stage(quarantine_rows(responses), f"{staging}/quarantine")
     quarantine.write.mode("overwrite").parquet(f"{store}/_quarantine")
     commit_tables(batches, store, staging, only)
@@ -102,7 +108,7 @@ def message_rows(messages: DataFrame) -> DataFrame:
 
 def run_hourly_load(responses: DataFrame, messages: DataFrame, store: str, staging: str) -> DataFrame:
     """The hourly market load: three tables replaced by hour, messages appended when new."""
-    batches = stage_batches(HOURLY_TABLES, responses, staging)
+    batches = stage_batches(HOURLY_TABLES, HOURLY_FEEDS, responses, staging)
     msgs = sinks.stage(message_rows(messages), f"{staging}/market_messages/batch")
     commit_tables(batches, store, staging)
     new = sinks.append_new(msgs, f"{store}/market_messages", f"{staging}/market_messages", partitions=("day",))

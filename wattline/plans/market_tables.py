@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.plans.market_sql import feed_items_sql, latest_usable_sql, item_num, ITEM_DATE
-from wattline.sources.market import FUELS, feed_items
+from wattline.sources.market import FUELS, feed_rows, winning_items
 from wattline.sources.tables import read_table
 
 # Output column -> payload field, per table.
@@ -30,44 +30,42 @@ FUEL_TABLES = {"production_plan": "production_plan", "available_capacity": "avai
                "realtime_generation": "realtime_generation"}
 
 
+SALES_FEEDS = ("price_independent_offer", "block_selling", "sales_order_volume", "clearing_quantity",
+               "matched_flexible_offer")
+
+
 def _responses(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "market_responses")
 
 
-def yal_rows(responses: DataFrame, as_of=None) -> DataFrame:
+# -- from shared winning items (see sources.market.winning_items) -------------
+
+def yal_of(items: DataFrame) -> DataFrame:
     """Up-regulation summary; ``yal_total`` is NULL if any coded volume is."""
-    df = feed_items(responses, "order_summary_up", YAL_COLUMNS, as_of)
+    df = feed_rows(items, "order_summary_up", YAL_COLUMNS)
     return df.withColumn("yal_total", F.col("yal0") + F.col("yal1") + F.col("yal2"))
 
 
-def fuel_rows(responses: DataFrame, feed: str, as_of=None) -> DataFrame:
-    return feed_items(responses, feed, FUEL_COLUMNS, as_of)
+def fuel_of(items: DataFrame, feed: str) -> DataFrame:
+    return feed_rows(items, feed, FUEL_COLUMNS)
 
 
-def single_measure_rows(responses: DataFrame, table: str, as_of=None) -> DataFrame:
+def single_measure_of(items: DataFrame, table: str) -> DataFrame:
     feed, columns = SINGLE_MEASURE_TABLES[table]
-    return feed_items(responses, feed, columns, as_of)
-
-
-def ptf_rows(responses: DataFrame, as_of=None) -> DataFrame:
-    return single_measure_rows(responses, "ptf", as_of)
-
-
-def smf_rows(responses: DataFrame, as_of=None) -> DataFrame:
-    return single_measure_rows(responses, "smf", as_of)
+    return feed_rows(items, feed, columns)
 
 
-def sales_offer_rows(responses: DataFrame, as_of=None) -> DataFrame:
+def sales_offer_of(items: DataFrame) -> DataFrame:
     """Five sales feeds joined on (zone, date); an hour missing from any feed is
     absent. Matched hourly = matched offers - price independent - matched block -
     matched flexible; unmatched hourly = offered - matched offers - unmatched block."""
     parts = [
-        feed_items(responses, "price_independent_offer", {"price_independent_sales": "priceIndependentOfferQuantity"}, as_of),
-        feed_items(responses, "block_selling", {"matched_block_sales": "matchedBlockQuantity",
-                                                "unmatched_block_sales": "unmatchedBlockQuantity"}, as_of),
-        feed_items(responses, "sales_order_volume", {"total_sales_offer": "salesOrderVolume"}, as_of),
-        feed_items(responses, "clearing_quantity", {"total_sales_matched_offer": "matchedOffers"}, as_of),
-        feed_items(responses, "matched_flexible_offer", {"matched_flexible_sales": "matchedFlexibleSellingOfferQuantity"}, as_of),
+        feed_rows(items, "price_independent_offer", {"price_independent_sales": "priceIndependentOfferQuantity"}),
+        feed_rows(items, "block_selling", {"matched_block_sales": "matchedBlockQuantity",
+                                           "unmatched_block_sales": "unmatchedBlockQuantity"}),
+        feed_rows(items, "sales_order_volume", {"total_sales_offer": "salesOrderVolume"}),
+        feed_rows(items, "clearing_quantity", {"total_sales_matched_offer": "matchedOffers"}),
+        feed_rows(items, "matched_flexible_offer", {"matched_flexible_sales": "matchedFlexibleSellingOfferQuantity"}),
     ]
     joined = reduce(lambda a, b: a.join(b, ["zone", "date"], "inner"), parts)
     c = F.col
@@ -80,6 +78,32 @@ def sales_offer_rows(responses: DataFrame, as_of=None) -> DataFrame:
         "matched_flexible_sales")
 
 
+# -- straight from the responses ----------------------------------------------
+
+def yal_rows(responses: DataFrame, as_of=None) -> DataFrame:
+    return yal_of(winning_items(responses, ["order_summary_up"], as_of))
+
+
+def fuel_rows(responses: DataFrame, feed: str, as_of=None) -> DataFrame:
+    return fuel_of(winning_items(responses, [feed], as_of), feed)
+
+
+def single_measure_rows(responses: DataFrame, table: str, as_of=None) -> DataFrame:
+    return single_measure_of(winning_items(responses, [SINGLE_MEASURE_TABLES[table][0]], as_of), table)
+
+
+def ptf_rows(responses: DataFrame, as_of=None) -> DataFrame:
+    return single_measure_rows(responses, "ptf", as_of)
+
+
+def smf_rows(responses: DataFrame, as_of=None) -> DataFrame:
+    return single_measure_rows(responses, "smf", as_of)
+
+
+def sales_offer_rows(responses: DataFrame, as_of=None) -> DataFrame:
+    return sales_offer_of(winning_items(responses, SALES_FEEDS, as_of))
+
+
 def yal_table(spark: SparkSession, folder: str) -> DataFrame:
     """Up-regulation order summary per zone and hour."""
     return yal_rows(_responses(spark, folder))

@@ -12,22 +12,30 @@ from wattline.operators.grid import regular_grid
 from wattline.operators.windows import lag_rows
 from wattline.plans.market_sql import feed_items_sql
 from wattline.plans.market_tables import (PTF_TABLE_SQL, REALTIME_CONSUMPTION_TABLE_SQL,
-                                          REALTIME_GENERATION_TABLE_SQL, SMF_TABLE_SQL, fuel_rows, ptf_rows,
-                                          single_measure_rows, smf_rows)
-from wattline.sources.market import feed_items
+                                          REALTIME_GENERATION_TABLE_SQL, SMF_TABLE_SQL, fuel_of, single_measure_of)
+from wattline.sources.market import feed_items, winning_items
 from wattline.sources.tables import read_table
 
 CURVE_COLUMNS = {"price": "price", "demand": "demand", "supply": "supply"}
 
 
-def spine_rows(responses: DataFrame) -> DataFrame:
-    """Every day-ahead hour with the balancing price of the same hour or NULL."""
-    ptf = ptf_rows(responses).withColumnRenamed("price", "ptf")
-    smf = smf_rows(responses).withColumnRenamed("system_marginal_price", "smf")
+SPINE_FEEDS = ("day_ahead_price", "system_marginal_price")
+
+
+def spine_of(items: DataFrame) -> DataFrame:
+    """Every day-ahead hour with the balancing price of the same hour or NULL,
+    from winning items that include both price feeds."""
+    ptf = single_measure_of(items, "ptf").withColumnRenamed("price", "ptf")
+    smf = single_measure_of(items, "smf").withColumnRenamed("system_marginal_price", "smf")
     return (ptf.join(smf, ["zone", "date"], "left")
                .select("zone", "date", "ptf", "smf", (F.col("smf") - F.col("ptf")).alias("smf_ptf_diff")))
 
 
+def spine_rows(responses: DataFrame) -> DataFrame:
+    """The price spine from the responses, both price feeds parsed in one pass."""
+    return spine_of(winning_items(responses, SPINE_FEEDS))
+
+
 def price_spine(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly day-ahead and balancing prices per zone with their spread."""
     return spine_rows(read_table(spark, folder, "market_responses"))
@@ -97,8 +105,9 @@ def approx_price_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def balance_rows(responses: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """Daily generation against consumption over hours having both values."""
-    gen = fuel_rows(responses, "realtime_generation").select("zone", "date", "total")
-    cons = single_measure_rows(responses, "realtime_consumption")
+    items = winning_items(responses, ["realtime_generation", "realtime_consumption"])
+    gen = fuel_of(items, "realtime_generation").select("zone", "date", "total")
+    cons = single_measure_of(items, "realtime_consumption")
     both = gen.join(cons, ["zone", "date"]).where(F.col("total").isNotNull() & F.col("consumption").isNotNull())
     daily = both.groupBy("zone", F.to_date("date").alias("day")).agg(
         F.sum("total").alias("generation"), F.sum("consumption").alias("consumption"))

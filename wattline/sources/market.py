@@ -104,14 +104,25 @@ def explode_items(df: DataFrame, keep: Sequence[str] = ("response_id", "feed", "
     return df.select(*keep, F.inline("items"))
 
 
-def feed_items(responses: DataFrame, feed: str, columns: dict[str, str], as_of=None,
-               keep: Sequence[str] = ("zone",)) -> DataFrame:
-    """The hourly rows of ``feed``: ``zone``, wall-clock ``date`` and each
-    ``columns`` output name taken from its payload field as a double."""
-    fields = ("date",) + tuple(dict.fromkeys(columns.values()))
-    items = explode_items(latest_usable(responses, fields, [feed], as_of), keep=keep)
-    return items.select(*keep, wall_clock("date").alias("date"),
-                        *[to_double(src).alias(out) for out, src in columns.items()])
+def winning_items(responses: DataFrame, feeds: Sequence[str], as_of=None) -> DataFrame:
+    """Items of the winning responses of several feeds from one scan, one JSON
+    parse and one shuffle: ``feed``, ``zone`` and every item field of those
+    feeds as text. Per-feed tables select from it, and Spark reuses the shared
+    exchange, so a job reading several feeds passes over the bodies once."""
+    fields = ("date",) + tuple(dict.fromkeys(m for f in feeds for m in FEEDS[f].measures))
+    return explode_items(latest_usable(responses, fields, list(feeds), as_of), keep=("feed", "zone"))
+
+
+def feed_rows(items: DataFrame, feed: str, columns: dict[str, str]) -> DataFrame:
+    """The hourly rows of ``feed`` from winning items: ``zone``, wall-clock
+    ``date`` and each ``columns`` output name from its payload field as a double."""
+    return items.where(F.col("feed") == feed).select(
+        "zone", wall_clock("date").alias("date"), *[to_double(src).alias(out) for out, src in columns.items()])
+
+
+def feed_items(responses: DataFrame, feed: str, columns: dict[str, str], as_of=None) -> DataFrame:
+    """The hourly rows of one feed straight from the responses."""
+    return feed_rows(winning_items(responses, [feed], as_of), feed, columns)
 
 
 def rejection_reason(status: Column, body: Column) -> Column:
