@@ -79,8 +79,12 @@ def with_items(responses: DataFrame, schema: StructType) -> DataFrame:
 
 def usable(responses: DataFrame, fields: Sequence[str] | None = None,
            feeds: Sequence[str] | None = None, as_of=None) -> DataFrame:
-    """Usable responses with their parsed ``items``; with ``fields`` the items are
-    structs of those fields, otherwise maps of every field."""
+    """Status-200 responses with their parsed ``items`` (NULL unless usable); with
+    ``fields`` the items are structs of those fields, otherwise maps of every field.
+
+    Unusable rows are not filtered here: a filter on ``items`` would be pushed
+    below the projection and parse every body twice. Exploding ``items`` skips
+    them, and ``latest_usable`` ranks them last."""
     df = responses
     if feeds is not None:
         df = df.where(F.col("feed").isin(list(feeds)))
@@ -88,15 +92,18 @@ def usable(responses: DataFrame, fields: Sequence[str] | None = None,
         df = df.where(F.col("fetched_at") <= F.lit(as_of))
     df = df.where(F.col("status") == 200)
     schema = items_schema(fields) if fields is not None else ITEM_MAP_SCHEMA
-    return with_items(df, schema).where(F.col("items").isNotNull()).drop("body")
+    return with_items(df, schema).drop("body")
 
 
 def latest_usable(responses: DataFrame, fields: Sequence[str] | None = None,
                   feeds: Sequence[str] | None = None, as_of=None) -> DataFrame:
     """Per (feed, zone, request_start) the usable response fetched last, ties to
-    the larger response_id. The shuffle is on the response key, which is never hot."""
-    return latest_per_group(usable(responses, fields, feeds, as_of), RESPONSE_KEY,
-                            [F.col("fetched_at").desc(), F.col("response_id").desc()])
+    the larger response_id. The shuffle is on the response key, which is never hot.
+    Usable responses rank first; a key whose first row is unusable has none."""
+    ranked = latest_per_group(usable(responses, fields, feeds, as_of), RESPONSE_KEY,
+                              [F.col("items").isNotNull().desc(), F.col("fetched_at").desc(),
+                               F.col("response_id").desc()])
+    return ranked.where(F.col("items").isNotNull())
 
 
 def explode_items(df: DataFrame, keep: Sequence[str] = ("response_id", "feed", "zone", "request_start", "fetched_at")) -> DataFrame:
