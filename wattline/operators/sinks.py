@@ -27,9 +27,11 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 
 def by_partition(df: DataFrame, partitions: Sequence[str]) -> DataFrame:
-    """Cluster rows by their output partition so each partition folder gets one
-    writer (few files) instead of one file per task; AQE coalesces the shuffle."""
-    return df.repartition(*partitions) if partitions else df
+    """Cluster rows by their output partition so each partition folder gets few
+    writers (few files) instead of one file per task. The rebalance hint lets
+    adaptive execution split a partition that holds far more rows than the
+    others (a hot day) and merge small ones."""
+    return df.hint("rebalance", *partitions) if partitions else df
 
 
 def _stage(df: DataFrame, path: str, partitions: Sequence[str] = ()) -> DataFrame:

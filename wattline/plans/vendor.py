@@ -240,11 +240,11 @@ def _scored(forecasts: DataFrame, actuals: DataFrame, by) -> DataFrame:
 
 
 def _point(forecasts: DataFrame, series: str) -> DataFrame:
-    """Non-null forecasts of one series, exact repeats once. The rows are hashed
-    on (zone, valid) first, which serves both the deduplication and the join
-    with actuals on (zone, valid): one shuffle of the large side instead of two."""
+    """Non-null forecasts of one series, exact repeats once. The deduplication
+    combines copies map-side before its shuffle, so a row repeated many times
+    never lands whole in one task."""
     f = with_valid(forecasts.where((F.col("series") == series) & F.col("forecast").isNotNull()))
-    f = f.repartition("zone", "valid").dropDuplicates()
+    f = f.dropDuplicates()
     return f.select("zone", "issued_at", "valid", "forecast")
 
 

@@ -36,7 +36,12 @@ ISSUE_HOUR = {"ens": 12, "ensext": 0}
 MEMBER_PATTERN = r"^(\d+)_(\d{12})"
 
 
+MEMBERS_PER_CHUNK = 64
+
+
 def _unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Members of each archive, emitted in chunks so only a few member texts are
+    held at a time, however large an archive is."""
     for pdf in batches:
         out = []
         for row in pdf.itertuples(index=False):
@@ -46,7 +51,11 @@ def _unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         continue
                     out.append((row.archive_id, row.zone, row.product, row.month, info.filename,
                                 z.read(info).decode("utf-8")))
-        yield pd.DataFrame(out, columns=MEMBER_SCHEMA.names)
+                    if len(out) >= MEMBERS_PER_CHUNK:
+                        yield pd.DataFrame(out, columns=MEMBER_SCHEMA.names)
+                        out = []
+        if out:
+            yield pd.DataFrame(out, columns=MEMBER_SCHEMA.names)
 
 
 def distinct_archives(archives: DataFrame) -> DataFrame:
