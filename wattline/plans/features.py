@@ -234,3 +234,47 @@ select g.zone, g.date, case when l.last is null or g.date > l.last then 'test'
                             when g.date > l.last - interval 72 hour then 'val' else 'train' end as split
 from g join l using (zone)
 """
+
+
+def _feature_table_sql() -> str:
+    from wattline.plans.outages import DAILY_OUTAGE_SQL
+    from wattline.plans.prices import REGULAR_HOURLY_GRID_SQL
+    from wattline.plans.vendor import GENERATION_FORECAST_JOIN_SQL
+    means = ",\n  ".join(
+        f"case when count(system_direction) over (w rows between {n} preceding and 1 preceding) = {n} "
+        f"then avg(system_direction) over (w rows between {n} preceding and 1 preceding) end as system_direction_ma{n}"
+        for n in MEAN_WINDOWS)
+    return f"""
+with g as ({REGULAR_HOURLY_GRID_SQL}),
+gen as ({GENERATION_FORECAST_JOIN_SQL}),
+d as ({DAILY_OUTAGE_SQL}),
+t as ({TARGET_GRID_SQL}),
+h as (select distinct day from holidays),
+j as (select g.zone, g.date, gen.demand, gen.wind, gen.hydro, gen.solar, g.ptf, g.smf, d.failure_mw, t.system_direction,
+             case when h.day is not null then 1.0 else 0.0 end as is_holiday, r.fast_day, r.is_eve
+      from g left join gen using (zone, date)
+      left join d on d.zone = g.zone and d.failure_day = cast(g.date as date)
+      left join t using (zone, date)
+      left join h on h.day = cast(g.date as date)
+      left join ramadan_days r on r.day = cast(g.date as date)),
+f as (select zone, date, demand, wind, hydro, solar, ptf, failure_mw, system_direction, is_holiday, fast_day, is_eve,
+  demand - wind - solar - hydro as demand_renewable_diff,
+  demand - lag(demand, 24) over w as demand_diff24,
+  cast(hour(date) as double) as hour,
+  case when hour(date) <= 9 then 1.0 else 0.0 end as is_peak_off_peak1,
+  case when hour(date) between 10 and 17 then 1.0 else 0.0 end as is_peak_off_peak2,
+  case when hour(date) >= 18 then 1.0 else 0.0 end as is_peak_peak,
+  case when dayofweek(date) = 6 then 1.0 else 0.0 end as week_part_saturday,
+  case when dayofweek(date) = 0 then 1.0 else 0.0 end as week_part_sunday,
+  case when dayofweek(date) between 1 and 5 then 1.0 else 0.0 end as week_part_weekday,
+  lag(system_direction, 1) over w as system_direction_lag1,
+  lag(smf, 168) over w as smf_lag168, lag(smf, 24) over w as smf_lag24,
+  lag(smf - ptf, 24) over w as smf_ptf_diff_lag24,
+  {means},
+  row_number() over w as rn
+  from j window w as (partition by zone order by date))
+select * exclude (rn) from f where rn > {WARM_UP_HOURS}
+"""
+
+
+FEATURE_TABLE_SQL = _feature_table_sql()
