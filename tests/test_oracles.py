@@ -21,7 +21,7 @@ CASES = [
               "generation_forecast_join", "residual_load", "price_band_load", "price_band_coverage",
               "price_forecast_error", "demand_forecast_error_by_lead", "renewable_forecast_error",
               "vintage_snapshot_history", "vintage_snapshot_load"]),
-    (weather, ["weather_all_vintages", "weather_code_lookup", "weather_load", "unknown_weather_codes",
+    (weather, ["weather_all_vintages", "weather_code_lookup", "weather_load", "weather_wide_tables", "unknown_weather_codes",
                "weather_daily_summary", "weather_forecast_drift", "zone_weather_demand"]),
     (features, ["target_series", "target_trailing_means", "calendar_features", "feature_target_missing",
                 "holdout_split", "feature_table"]),
