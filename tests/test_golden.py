@@ -196,3 +196,18 @@ def test_item_fields_keep_numbers_as_written(spark):
     row = item_rows(df).collect()[0]
     assert row["date"] == D(2023, 1, 2)
     assert row["fields"] == {"hour": "00:00", "price": "0.00", "x": "12.7", "n": None, "e": "1.5e3", "b": "1328.10"}
+
+
+def test_csv_export_one_sorted_file_per_zone_and_horizon(spark, tmp_path):
+    import csv as csvlib
+
+    from wattline.plans.backtest import QUANTILES, export_csv
+    rows = [("Z", 1, D(2024, 1, 1, h), float(h), *[float(h) + q for q in QUANTILES]) for h in (3, 1, 2)]
+    cols = "zone string, horizon int, date timestamp_ntz, point double, " + ", ".join(
+        f"q{q:.2f}".replace(".", "_") + " double" for q in QUANTILES)
+    paths = export_csv(spark.createDataFrame(rows, cols), str(tmp_path / "csv"))
+    assert [p.split("/")[-1] for p in paths] == ["t+1_2024-01-01T01_2024-01-01T03.csv"]
+    with open(paths[0].replace("file:", "")) as fh:
+        table = list(csvlib.reader(fh))
+    assert table[0][:3] == ["date", "point", "q0_05"] and "zone" not in table[0]
+    assert [r[1] for r in table[1:]] == ["1.0", "2.0", "3.0"]

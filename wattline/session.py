@@ -49,3 +49,33 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job, under the shared root."""
     return f"{shared_root(spark)}/wattline/{job}-{uuid.uuid4().hex[:12]}"
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on every executor, once per application.
+
+    Functions run on executors (archive unpacking, per-zone models) are pickled
+    by reference, so workers import ``wattline``. The package is zipped on the
+    driver and added with ``addPyFile``; Spark sends it to every executor,
+    including executors that join after a loss."""
+    sc = spark.sparkContext
+    if sc.applicationId in _shipped:
+        return
+    import os
+    import zipfile
+
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.dirname(pkg)
+    path = os.path.join(tempfile.mkdtemp(prefix="wattline-pkg-"), "wattline.zip")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, dirs, files in os.walk(pkg):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    z.write(full, os.path.relpath(full, base))
+    sc.addPyFile(path)
+    _shipped.add(sc.applicationId)

@@ -19,6 +19,7 @@ from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, Str
 
 from wattline.functions.numeric import to_double
 from wattline.functions.time import wall_clock
+from wattline.session import ship_package
 
 MEMBER_SCHEMA = StructType([
     StructField("archive_id", LongType()), StructField("zone", StringType()), StructField("product", StringType()),
@@ -68,6 +69,7 @@ def distinct_archives(archives: DataFrame) -> DataFrame:
 
 def members(archives: DataFrame) -> DataFrame:
     """One row per member of each distinct archive: its name and JSON text."""
+    ship_package(archives.sparkSession)
     a = distinct_archives(archives).select("archive_id", "zone", "product", "month", "content")
     # Arrow batches of a few archives each keep task memory to a few archives.
     return a.mapInPandas(_unzip, MEMBER_SCHEMA)
