@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from wattline.operators.grid import regular_grid
 from wattline.operators.windows import lag_rows, trailing_mean, trim_trailing_zeros
 from wattline.plans.market_tables import YAL_TABLE_SQL, yal_of
-from wattline.plans.outages import daily_outage_rows
-from wattline.plans.prices import PRICE_SPINE_SQL, SPINE_FEEDS, spine_of, spine_rows
+from wattline.plans.outages import DAILY_OUTAGE_SQL, daily_outage_rows
+from wattline.plans.prices import PRICE_SPINE_SQL, REGULAR_HOURLY_GRID_SQL, SPINE_FEEDS, spine_of, spine_rows
+from wattline.plans.vendor import GENERATION_FORECAST_JOIN_SQL, generation_rows
 from wattline.sources.market import winning_items
-from wattline.plans.vendor import generation_rows
 from wattline.sources.tables import read_table
 
 BY = ["zone"]
@@ -237,9 +237,6 @@ from g join l using (zone)
 
 
 def _feature_table_sql() -> str:
-    from wattline.plans.outages import DAILY_OUTAGE_SQL
-    from wattline.plans.prices import REGULAR_HOURLY_GRID_SQL
-    from wattline.plans.vendor import GENERATION_FORECAST_JOIN_SQL
     means = ",\n  ".join(
         f"case when count(system_direction) over (w rows between {n} preceding and 1 preceding) = {n} "
         f"then avg(system_direction) over (w rows between {n} preceding and 1 preceding) end as system_direction_ma{n}"

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -64,9 +66,6 @@ def ship_package(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.applicationId in _shipped:
         return
-    import os
-    import zipfile
-
     pkg = os.path.dirname(os.path.abspath(__file__))
     base = os.path.dirname(pkg)
     path = os.path.join(tempfile.mkdtemp(prefix="wattline-pkg-"), "wattline.zip")
