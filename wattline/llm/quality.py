@@ -122,6 +122,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """``docs`` without those that score below ``threshold``, learned from ``labels``. doc_id is unique."""
-    scored = score_quality(docs, fit(*labelled_texts(docs, labels, "quality", SAMPLE)))
-    return docs.join(scored.where(F.col("score") < threshold).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without rows that score below ``threshold``, learned from ``labels`` (doc_id, quality)."""
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(fit(*labelled_texts(docs, labels, "quality", SAMPLE))))
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        machine = Machine(*shared.value)
+        for batch in text_slices(batches, "text"):
+            yield batch.filter(pa.array(machine.score(machine.features(batch.column("text"))) >= threshold))
+
+    return docs.mapInArrow(step, docs.schema)

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattline.llm.staging import Staging, map_arrow, text_slices
 from wattline.llm.words import Words, mix, words_of
@@ -108,8 +109,8 @@ def cut_words(docs: DataFrame) -> DataFrame:
                 texts.append(text)
             yield {"row": batch.column("row"), "text": texts, "words_removed": removed, "first_in": batch.column("first_in")}
 
-    row = docs.schema["row"].dataType.simpleString()
-    return map_arrow(docs, step, f"row {row}, text string, words_removed int, first_in array<long>")
+    schema = StructType([docs.schema["row"]]).add("text", "string").add("words_removed", "int").add("first_in", "array<long>")
+    return map_arrow(docs, step, schema)
 
 
 def remove_repeated_spans(docs: DataFrame, least: int = LEAST) -> DataFrame:

@@ -102,14 +102,15 @@ def clause_sums(text: str, lexicon: ahocorasick.Automaton) -> list[float]:
 
 
 def without_copies(texts: list[str], labels: list[int]) -> tuple[list[str], list[int]]:
-    """One text of most groups of near copies: those whose least hash of a long word is new."""
+    """One text of most groups of near copies: those whose three least hashes of long words are new."""
     kept = {}
     for text, label in zip(texts, labels, strict=True):
-        kept.setdefault(min((zlib.crc32(x.encode()) for x in WORD.findall(text.lower()) if len(x) > 6), default=-len(kept)), (text, label))
+        hashes = sorted({zlib.crc32(x.encode()) for x in WORD.findall(text.lower()) if len(x) > 6})[:3]
+        kept.setdefault(tuple(hashes) or (-len(kept),), (text, label))
     return [x for x, _ in kept.values()], [y for _, y in kept.values()]
 
 
-def learn_lexicon(texts: list[str], labels: list[int], least: float = 15.0, share: float = 0.008) -> dict[str, float]:
+def learn_lexicon(texts: list[str], labels: list[int], least: float = 20.0, share: float = 0.008) -> dict[str, float]:
     """Seed words, and words and beginnings that tell toxic texts.
 
     They are in at least ``share`` of these and have a likelihood ratio of ``least``."""
@@ -124,7 +125,7 @@ def learn_lexicon(texts: list[str], labels: list[int], least: float = 15.0, shar
     found = []
     for word, a in counts[1].items():
         b = counts[0][word]
-        if a > max(4, toxic * share) and a * clean > 8 * b * toxic:
+        if a > max(3, toxic * share) and a * clean > 8 * b * toxic:
             both = a + b
             ratio = 2 * (a * np.log(a * (toxic + clean) / both / toxic) + (b * np.log(b * (toxic + clean) / both / clean) if b else 0))
             if ratio >= least:

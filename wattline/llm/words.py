@@ -92,18 +92,14 @@ def shingles_of(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     count = np.bincount(doc, minlength=len(words.offsets) - 1)
     begin = np.cumsum(count) - count
     place = np.flatnonzero((np.arange(len(doc)) == begin[doc]) | (np.arange(len(doc)) - begin[doc] <= count[doc] - size))
-    short = count[doc[place]] < size
-    full = place[~short]
+    length = np.minimum(count[doc[place]], size)
     value = np.empty(len(place), np.uint64)
-    for part, spots in ((~short, full), *((short & (count[doc[place]] == n), None) for n in range(1, size))):
-        if spots is None:
-            spots, steps = place[part], int(count[doc[place[part]]][0]) if part.any() else 0
-        else:
-            steps = size
+    for n in range(1, size + 1):
+        spots = np.flatnonzero(length == n)
         run = np.zeros(len(spots), np.uint64)
-        for k in range(steps):
-            run = (run ^ (run >> np.uint64(31))) * np.uint64(BASE) + word[spots + k] + UNIT
-        value[part] = mix(run)
+        for k in range(n if len(spots) else 0):
+            run = (run ^ (run >> np.uint64(31))) * np.uint64(BASE) + word[place[spots] + k] + UNIT
+        value[spots] = mix(run)
     doc = doc[place]
     cuts = np.searchsorted(doc, np.arange(len(count) + 1))
     for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
