@@ -3,13 +3,10 @@ timestamp_ntz; weather times are UTC wall clock."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = dt.datetime(1970, 1, 1)
-HOUR_US = 3_600_000_000
+EPOCH = "1970-01-01 00:00:00"
 
 
 def wall_clock(col: Column | str) -> Column:
@@ -22,20 +19,31 @@ def wall_clock(col: Column | str) -> Column:
 def utc_wall_clock(epoch_seconds: Column | str) -> Column:
     """Epoch seconds as a UTC wall-clock timestamp_ntz, independent of the session zone."""
     c = F.col(epoch_seconds) if isinstance(epoch_seconds, str) else epoch_seconds
-    return F.timestamp_add("SECOND", c, F.lit(EPOCH))
+    return F.lit(EPOCH).cast("timestamp_ntz") + F.make_dt_interval(secs=c)
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from one wall-clock time to another; no session zone or daylight saving plays a part."""
+    passed = end.cast("timestamp_ntz") - start.cast("timestamp_ntz")
+    return passed.cast("interval second").cast("decimal(18,6)")
+
+
+def wall_seconds(col: Column | str) -> Column:
+    """Whole seconds of a wall-clock time since 1970, as a long to order and range by."""
+    return seconds_between(F.lit(EPOCH), F.col(col) if isinstance(col, str) else col).cast("long")
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:
     """Fractional hours from ``start`` to ``end`` (negative when reversed)."""
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
-    return (F.unix_micros(e.cast("timestamp")) - F.unix_micros(s.cast("timestamp"))) / F.lit(float(HOUR_US))
+    return seconds_between(s, e).cast("double") / F.lit(3600.0)
 
 
 def floor_hour(col: Column | str) -> Column:
     """Truncate a timestamp_ntz to its hour, staying timestamp_ntz."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.date_trunc("hour", c).cast("timestamp_ntz")
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.day(c), F.hour(c), F.lit(0), F.lit(0))
 
 
 def ceil_hour(col: Column | str) -> Column:

@@ -7,14 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def series_bounds(df: DataFrame, by: Sequence[str], ts: str) -> DataFrame:
-    return df.groupBy(*by).agg(F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"))
-
-
-def hourly_grid(bounds: DataFrame, by: Sequence[str], ts: str) -> DataFrame:
-    """One row per hour from ``first_ts`` to ``last_ts`` of each series."""
-    return bounds.select(*by, F.explode(F.sequence("first_ts", "last_ts", F.expr("INTERVAL 1 HOUR"))).alias(ts))
+from wattline.functions.time import hours_between
 
 
 def regular_grid(df: DataFrame, by: Sequence[str], ts: str, values: Sequence[str],
@@ -32,7 +25,7 @@ def regular_grid(df: DataFrame, by: Sequence[str], ts: str, values: Sequence[str
         # A filter, unlike a projected column, cannot be pruned away by the optimizer.
         keyed = keyed.where((F.col("_n") == 1) | F.raise_error(F.lit("repeated key in a regular series")).cast("boolean"))
     nxt = F.lead(ts).over(Window.partitionBy(*by).orderBy(ts))
-    gap = ((F.unix_seconds(nxt.cast("timestamp")) - F.unix_seconds(F.col(ts).cast("timestamp"))) / 3600).cast("long")
+    gap = hours_between(F.col(ts), nxt).cast("long")
     with_gap = keyed.select(*by, ts, *values, gap.alias("_gap"))
     steps = F.sequence(F.lit(0).cast("long"), F.greatest(F.coalesce("_gap", F.lit(1)) - 1, F.lit(0).cast("long")))
     filled = with_gap.select(*by, ts, *values, F.explode(steps).alias("_k"))

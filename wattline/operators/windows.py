@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattline.functions.time import wall_seconds
+
 
 def latest_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep the first row of each ``keys`` group under ``order``.
@@ -36,8 +38,7 @@ def trailing_mean(col: str, n: int, by: Sequence[str], ts: str) -> Column:
 
 def value_hours_before(col: str, hours: int, by: Sequence[str], ts: str) -> Column:
     """The value exactly ``hours`` hours earlier by time, NULL when that hour is absent."""
-    secs = F.unix_seconds(F.col(ts).cast("timestamp"))
-    w = Window.partitionBy(*by).orderBy(secs).rangeBetween(-hours * 3600, -hours * 3600)
+    w = Window.partitionBy(*by).orderBy(wall_seconds(ts)).rangeBetween(-hours * 3600, -hours * 3600)
     return F.max(col).over(w)
 
 

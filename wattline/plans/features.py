@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattline.functions.time import hours_between
 from wattline.operators.grid import regular_grid
 from wattline.operators.windows import lag_rows, trailing_mean, trim_trailing_zeros
 from wattline.plans.market_tables import YAL_TABLE_SQL, yal_of
@@ -105,8 +106,7 @@ def missing_target_rows(spine: DataFrame, target: DataFrame) -> DataFrame:
                    .join(bounds, "zone")
                    .where(F.col("date").between(F.col("first_date"), F.col("last_date")))
                    .groupBy("zone").agg(F.count(F.lit(1)).alias("_known")))
-    span = ((F.unix_seconds(F.col("last_date").cast("timestamp"))
-             - F.unix_seconds(F.col("first_date").cast("timestamp"))) / 3600 + 1).cast("long")
+    span = (hours_between("first_date", "last_date") + 1).cast("long")
     return (bounds.join(known, "zone", "left")
                   .select("zone", "first_date", "last_date", (span - F.coalesce("_known", F.lit(0))).alias("missing")))
 

@@ -75,24 +75,21 @@ def stage_batches(tables: dict[str, Builder], feeds, responses: DataFrame, stagi
     return _concurrently({name: job(name, build) for name, build in tables.items()})
 
 
-def commit_tables(batches: dict[str, DataFrame], store: str, staging: str,
-                  only: int | None = None) -> list[str]:
-    """Replace the batch hours in each stored table; ``only`` commits just the
-    first ``only`` tables (a run stopped part-way). Returns the committed names."""
-    chosen = list(batches.items())[: only if only is not None else len(batches)]
+def commit_tables(batches: dict[str, DataFrame], store: str, staging: str) -> list[str]:
+    """Replace the batch hours in each stored table. Returns the committed names."""
 
     def job(name: str, batch: DataFrame) -> Callable[[], DataFrame]:
         return lambda: sinks.replace_by_key(batch, f"{store}/{name}", ["zone", "date"], f"{staging}/{name}",
                                             staged=True)
-    return list(_concurrently({name: job(name, batch) for name, batch in chosen}))
+    return list(_concurrently({name: job(name, batch) for name, batch in batches.items()}))
 
 
-def run_daily_load(responses: DataFrame, store: str, staging: str, only: int | None = None) -> DataFrame:
+def run_daily_load(responses: DataFrame, store: str, staging: str) -> DataFrame:
     """The daily market load; returns the manifest of rows written per table, zone and day."""
     batches = stage_batches(DAILY_TABLES, DAILY_FEEDS, responses, staging)
     quarantine = sinks.stage(quarantine_rows(responses), f"{staging}/quarantine")
     quarantine.write.mode("overwrite").parquet(f"{store}/_quarantine")
-    commit_tables(batches, store, staging, only)
+    commit_tables(batches, store, staging)
     return reduce(DataFrame.unionByName, [manifest_of(n, b) for n, b in batches.items()])
 
 

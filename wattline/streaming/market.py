@@ -91,7 +91,8 @@ def stream_market_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed market responses into the revision state."""
     run = run_folder(spark, "stream_market_revisions")
     schema = spark.read.parquet(f"{folder}/market_responses.parquet").schema
-    run_revision_stream(spark, folder, schema, "market_responses.parquet", f"{run}/tables", f"{run}/checkpoint")
+    source = f"{folder}/market_responses.parque[t]"  # a stream reads a single file only through a pattern
+    run_revision_stream(spark, source, schema, None, f"{run}/tables", f"{run}/checkpoint")
     return revision_state(spark, f"{run}/tables")
 
 

@@ -51,7 +51,8 @@ def stream_outage_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Stream outage polls into the append-only message table."""
     run = run_folder(spark, "stream_outage_messages")
     schema = spark.read.parquet(f"{folder}/outage_messages.parquet").schema
-    run_message_stream(spark, folder, schema, "outage_messages.parquet", f"{run}/tables", f"{run}/checkpoint")
+    source = f"{folder}/outage_messages.parque[t]"  # a stream reads a single file only through a pattern
+    run_message_stream(spark, source, schema, None, f"{run}/tables", f"{run}/checkpoint")
     return stored_messages(spark, f"{run}/tables")
 
 
