@@ -109,7 +109,7 @@ def cut_words(docs: DataFrame) -> DataFrame:
                 texts.append(text)
             yield {"row": batch.column("row"), "text": texts, "words_removed": removed, "first_in": batch.column("first_in")}
 
-    schema = StructType([docs.schema["row"]]).add("text", "string").add("words_removed", "int").add("first_in", "array<long>")
+    schema = StructType([docs.schema["row"], *StructType.fromDDL("text string, words_removed int, first_in array<long>")])
     return map_arrow(docs, step, schema)
 
 
