@@ -30,10 +30,12 @@ from wattline.llm.words import mix, shingles_of, words_of
 from wattline.sources.tables import read_table
 
 BITS = 1024
-#: Shingles whose document counts every task gets, to post rare ones first (4 MB).
-FREQUENT = 1 << 18
+#: Shingles whose document counts every task gets, to post rare ones first (2 MB).
+FREQUENT = 1 << 17
 #: Rows of a shingle that one task sorts; a more frequent one is split.
 SHARE = 1 << 16
+#: Documents up to which their ids are sent to every task (16 MB); more are joined by shuffle.
+SMALL = 2_000_000
 TILE = 256
 
 
@@ -121,10 +123,40 @@ def sorted_sets(docs: DataFrame, size: int) -> DataFrame:
     return map_arrow(docs.select("text"), step, "node long, n long, shingles array<long>")
 
 
-def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough, by intersecting their sorted arrays."""
-    one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-    two = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
+def least_missing(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """Elements that sets with signatures ``p`` have at least and those with ``q`` lack: bits of one alone."""
+    return np.bitwise_count(p & ~q).sum(axis=-1, dtype=np.int64)
+
+
+def may_link(n: np.ndarray, m: np.ndarray, p: np.ndarray, q: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of sizes n and m can be similar enough: their overlap is bounded by their signatures."""
+    most = np.minimum(n - least_missing(p, q), m - least_missing(q, p))
+    return most * (100 + percent) >= percent * (n + m)
+
+
+def bounded(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that their bitmap signatures leave possible. ``nodes`` has node, n and bits."""
+    one, two = (nodes.select(F.col("node").alias(k), F.struct("n", "bits").alias(v)) for k, v in (("a", "x"), ("b", "y")))
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            (n, p), (m, q) = ((side.field("n").to_numpy(), np.frombuffer(b"".join(side.field("bits").to_pylist()), np.uint64).reshape(
+                len(batch), -1)) for side in (batch.column("x"), batch.column("y")))
+            keep = pa.array(may_link(n, m, p, q, percent))
+            yield {"a": batch.column("a").filter(keep), "b": batch.column("b").filter(keep)}
+
+    return map_arrow(pairs.join(one, "a").join(two, "b").select("a", "b", "x", "y"), step, "a long, b long")
+
+
+def linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, percent: int, staging: Staging, name: str) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough, by intersecting their sorted arrays.
+
+    Arrays are made only for sets in a pair, from the one document that ``nodes`` names."""
+    pairs = staging.keep(pairs, f"{name}-pairs")
+    ids = nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select(F.col("least_id").alias("doc_id"))
+    ids = F.broadcast(ids) if ids.count() <= SMALL else ids
+    sets = staging.keep(sorted_sets(docs.join(ids, "doc_id", "left_semi"), size), f"{name}-sets")
+    one, two = (sets.select(F.col("node").alias(k), F.col("shingles").alias(v)) for k, v in (("a", "x"), ("b", "y")))
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
@@ -137,7 +169,7 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep[i] = 100 * both >= percent * (len(x) + len(y) - both)
             yield {"a": batch.column("a").filter(pa.array(keep)), "b": batch.column("b").filter(pa.array(keep))}
 
-    return map_arrow(pairs.join(one, "a").join(two, "b").select("a", "b", "x", "y"), step, "a long, b long")
+    return staging.keep(map_arrow(pairs.join(one, "a").join(two, "b").select("a", "b", "x", "y"), step, "a long, b long"), name)
 
 
 def tile_pairs(posted: DataFrame, percent: int) -> DataFrame:
@@ -161,10 +193,7 @@ def tile_pairs(posted: DataFrame, percent: int) -> DataFrame:
                     bits = np.frombuffer(b"".join(rows.field("bits").to_pylist()), np.uint64).reshape(len(rows), -1)
                     sides.append((*(rows.field(k).to_numpy() for k in ("node", "n", "component")), bits))
                 (a, n, c, p), (b, m, d, q) = sides
-                only_a = np.bitwise_count(p[:, None] & ~q[None]).sum(axis=2, dtype=np.int64)
-                only_b = np.bitwise_count(q[None] & ~p[:, None]).sum(axis=2, dtype=np.int64)
-                most = np.minimum(n[:, None] - only_a, m[None] - only_b)
-                may = (c[:, None] != d[None]) & (most * (100 + percent) >= percent * (n[:, None] + m[None]))
+                may = (c[:, None] != d[None]) & may_link(n[:, None], m[None], p[:, None], q[None], percent)
                 left, right = np.nonzero(may)
                 yield {"a": np.minimum(a[left], b[right]), "b": np.maximum(a[left], b[right])}
 
@@ -198,11 +227,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
              .where(f"head.node <> node and 100 * head.n >= {percent} * n")
              .select(F.least("node", "head.node").alias("a"), F.greatest("node", "head.node").alias("b")).distinct())
 
-    first = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least_id"), F.first("bits").alias("bits"))
+    first = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least_id"), F.first("n").alias("n"), F.first("bits").alias("bits"))
     first = staging.keep(first, "first")
-    wanted = first.join(near.select("node").distinct(), "node", "left_semi").select(F.col("least_id").alias("doc_id"))
-    sets = staging.keep(sorted_sets(docs.join(wanted, "doc_id", "left_semi"), size).dropDuplicates(["node"]), "arrays")
-    links = staging.keep(linked(pairs, sets, percent), "links")
+    links = linked(bounded(pairs, first, percent), docs, first, size, percent, staging, "links")
 
     found = components(links, staging, "stars")
     named = (near.select("shingle", "n", "node").distinct().join(found, "node", "left")
@@ -210,7 +237,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     named = staging.keep(named, "named")
     mixed = named.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     open_rows = named.join(mixed.select("shingle"), "shingle", "left_semi").join(first.select("node", "bits"), "node")
-    more = staging.keep(linked(tile_pairs(open_rows, percent), sets, percent), "more-links")
+    more = linked(tile_pairs(open_rows, percent), docs, first, size, percent, staging, "more-links")
     found = components(links.union(more), staging, "all")
 
     least = (first.select("node", "least_id").join(found, "node", "left")
