@@ -8,7 +8,10 @@ similarity of at least ``percent`` hundredths. The join is exact:
    the first ``n - ceil(percent * n / 100) + 1`` in any common order; shingles that many
    documents share come last in it, so they are hardly ever posted.
 3. Nodes under a shingle are compared with the smallest set there, and the links joined
-   into components. Most shingles then hold one component and are done.
+   into components. Most shingles then hold one component and are done. Where several
+   are left, other nodes are compared with all of other components, one in each round,
+   while that still links many. A large group of near copies so becomes one component
+   at the cost of a few pairs for each node.
 4. The rest is cut into tiles of similar set size. Bitmap signatures bound the overlap of
    every pair between two tiles from above; only pairs of different components that pass
    are counted by intersecting their sorted arrays.
@@ -37,6 +40,9 @@ SHARE = 1 << 16
 #: Documents up to which their ids are sent to every task (16 MB); more are joined by shuffle.
 SMALL = 2_000_000
 TILE = 256
+#: Rounds of stars go on while at least one of so many compared pairs is a link.
+WORTH = 8
+ORDERS = 8
 
 
 def _sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -152,7 +158,6 @@ def linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, perce
     """The pairs (a, b) whose sets are similar enough, by intersecting their sorted arrays.
 
     Arrays are made only for sets in a pair, from the one document that ``nodes`` names."""
-    pairs = staging.keep(pairs, f"{name}-pairs")
     ids = nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select(F.col("least_id").alias("doc_id"))
     ids = F.broadcast(ids) if ids.count() <= SMALL else ids
     sets = staging.keep(sorted_sets(docs.join(ids, "doc_id", "left_semi"), size), f"{name}-sets")
@@ -169,7 +174,29 @@ def linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, perce
                 keep[i] = 100 * both >= percent * (len(x) + len(y) - both)
             yield {"a": batch.column("a").filter(pa.array(keep)), "b": batch.column("b").filter(pa.array(keep))}
 
-    return staging.keep(map_arrow(pairs.join(one, "a").join(two, "b").select("a", "b", "x", "y"), step, "a long, b long"), name)
+    links = staging.keep(map_arrow(pairs.join(one, "a").join(two, "b").select("a", "b", "x", "y"), step, "a long, b long"), name)
+    staging.drop(f"{name}-sets")
+    return links
+
+
+def open_shingles(named: DataFrame) -> DataFrame:
+    """Rows of ``named`` under shingles that hold several components; of shingles with equal nodes, one."""
+    members = named.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("nodes"),
+                                           F.bit_xor(F.xxhash64("node")).alias("members")).where("x <> y")
+    return named.join(members.groupBy("x", "y", "nodes", "members").agg(F.min("shingle").alias("shingle")).select("shingle"),
+                      "shingle", "left_semi")
+
+
+def star_pairs(named: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of one node under each shingle with all of other components there.
+
+    Nodes come first in one of ``ORDERS`` orders, which change with ``turn`` and which many
+    shingles share: each set of a similar group meets several others, but not all."""
+    order = F.xxhash64("node", F.lit(turn), F.pmod("shingle", F.lit(ORDERS)))
+    first = F.min(F.struct(order, "node", "n", "component")).alias("head")
+    return (named.join(named.groupBy("shingle").agg(first), "shingle")
+            .where(f"component <> head.component and 100 * least(n, head.n) >= {percent} * greatest(n, head.n)")
+            .select(F.least("node", "head.node").alias("a"), F.greatest("node", "head.node").alias("b")).distinct())
 
 
 def tile_pairs(posted: DataFrame, percent: int) -> DataFrame:
@@ -229,16 +256,24 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     first = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least_id"), F.first("n").alias("n"), F.first("bits").alias("bits"))
     first = staging.keep(first, "first")
-    links = linked(bounded(pairs, first, percent), docs, first, size, percent, staging, "links")
-
-    found = components(links, staging, "stars")
-    named = (near.select("shingle", "n", "node").distinct().join(found, "node", "left")
-             .withColumn("component", F.coalesce("component", "node")))
-    named = staging.keep(named, "named")
-    mixed = named.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    open_rows = named.join(mixed.select("shingle"), "shingle", "left_semi").join(first.select("node", "bits"), "node")
-    more = linked(tile_pairs(open_rows, percent), docs, first, size, percent, staging, "more-links")
-    found = components(links.union(more), staging, "all")
+    found, turn = None, 0
+    named = near.select("shingle", "n", "node").distinct()
+    while True:
+        pairs = staging.keep(bounded(pairs, first, percent), f"pairs-{turn}")
+        links = linked(pairs, docs, first, size, percent, staging, f"links-{turn}")
+        worth = links.count() * WORTH >= pairs.count() > 0
+        found = components(links if found is None else found.union(links), staging, f"stars-{turn}")
+        named = (named.drop("component").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+                 .select("shingle", "n", "node", "component"))
+        named = staging.keep(open_shingles(staging.keep(named, f"named-{turn}")), f"open-{turn}")
+        staging.drop(f"named-{turn}")
+        turn += 1
+        if not worth:
+            break
+        pairs = star_pairs(named, turn, percent)
+    rest = staging.keep(tile_pairs(named.join(first.select("node", "bits"), "node"), percent), "rest")
+    more = linked(rest, docs, first, size, percent, staging, "more-links")
+    found = components(found.union(more), staging, "all")
 
     least = (first.select("node", "least_id").join(found, "node", "left")
              .withColumn("component", F.coalesce("component", "node")))
