@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from wattline.llm import (exact_dedup, language_model, line_dedup, mixing, near_duplicates, nearest, packing, quality, span_dedup,
                           toxicity)
@@ -51,13 +52,37 @@ def test_tiles_find_links_that_stars_miss(spark, monkeypatch):
     assert {r["component_id"] for r in got.collect()} == {0}
 
 
-def test_exact_duplicates(docs, tmp_path):
+def test_variants_of_one_text_link_through_each_other(spark):
+    """Variants that differ from the base in a few words each: some pairs link, others only through a third."""
+    rng = np.random.default_rng(7)
+    texts = []
+    for i in range(60):
+        own = BASE.split()
+        for k in rng.choice(60, rng.integers(1, 6), replace=False):
+            own[k] = f"new{i}x{k}"
+        texts.append(set(own))
+    own = list(range(60))
+    for _ in own:
+        for a in range(60):
+            for b in range(60):
+                if 100 * len(texts[a] & texts[b]) >= 88 * len(texts[a] | texts[b]):
+                    own[a] = own[b] = min(own[a], own[b])
+    table = spark.createDataFrame([(i, " ".join(sorted(x))) for i, x in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(table, 1, 88).collect()}
+    assert [got[i] for i in range(60)] == own and 1 < len(set(own)) < 60
+
+
+def test_exact_duplicates(docs, tmp_path, monkeypatch):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     groups = collections.defaultdict(list)
     for i, x in enumerate(TEXTS):
         groups[re.sub(SPACES, " ", x or "")].append(i + 1)
     want = {(i, v[0], len(v), i == v[0], hashlib.sha256(k.encode()).hexdigest()) for k, v in groups.items() for i in v}
-    assert {tuple(r) for r in exact_dedup.exact_duplicate_documents(docs.sparkSession, str(tmp_path)).collect()} == want
+    assert {tuple(r)[:5] for r in exact_dedup.exact_duplicate_documents(docs.sparkSession, str(tmp_path)).collect()} == want
+    # Different texts under one digest stay apart.
+    monkeypatch.setattr(exact_dedup, "digest", lambda body: F.left(F.sha2(body, 256), F.lit(1)))
+    found = exact_dedup.exact_duplicate_documents(docs.sparkSession, str(tmp_path)).collect()
+    assert sorted(tuple(r)[:4] for r in found) == sorted(x[:4] for x in want)
 
 
 def test_mix_reaches_targets(docs):
