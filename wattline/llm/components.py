@@ -24,16 +24,20 @@ def _toward_least(links: DataFrame, larger: bool) -> DataFrame:
     return below.union(least.select("a", F.col("m").alias("b")))
 
 
-def components(links: DataFrame, staging: Staging, name: str) -> DataFrame:
+def components(links: DataFrame, staging: Staging, name: str, most: int | None = None) -> DataFrame:
     """(node, component) of every node that has a link; component is its least node.
 
     ``links`` has two long columns. Rounds of hanging larger and then smaller
     neighbours on the least one end when every tree is a star, after a number of
-    rounds that grows with the logarithm of the longest chain."""
+    rounds that grows with the logarithm of the longest chain. After ``most`` rounds the
+    work stops early: nodes with one component are then connected, but not all
+    connected nodes have one component yet."""
     a, b = links.columns
     links = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
     links, before, k = staging.keep(links, f"{name}-0"), None, 0
     while True:
+        if k == most:
+            return links.union(links.select("b", "b")).groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
         seen = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if seen == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(

@@ -256,13 +256,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     first = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least_id"), F.first("n").alias("n"), F.first("bits").alias("bits"))
     first = staging.keep(first, "first")
-    found, turn = None, 0
+    links, turn = None, 0
     named = near.select("shingle", "n", "node").distinct()
     while True:
         pairs = staging.keep(bounded(pairs, first, percent), f"pairs-{turn}")
-        links = linked(pairs, docs, first, size, percent, staging, f"links-{turn}")
-        worth = links.count() * WORTH >= pairs.count() > 0
-        found = components(links if found is None else found.union(links), staging, f"stars-{turn}")
+        new = linked(pairs, docs, first, size, percent, staging, f"links-{turn}")
+        worth = new.count() * WORTH >= pairs.count() > 0
+        links = new if links is None else links.union(new)
+        found = components(links, staging, f"stars-{turn}", most=2)  # exact ones are made once, at the end
         named = (named.drop("component").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
                  .select("shingle", "n", "node", "component"))
         named = staging.keep(open_shingles(staging.keep(named, f"named-{turn}")), f"open-{turn}")
@@ -273,7 +274,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         pairs = star_pairs(named, turn, percent)
     rest = staging.keep(tile_pairs(named.join(first.select("node", "bits"), "node"), percent), "rest")
     more = linked(rest, docs, first, size, percent, staging, "more-links")
-    found = components(found.union(more), staging, "all")
+    found = components(links.union(more), staging, "all")
 
     least = (first.select("node", "least_id").join(found, "node", "left")
              .withColumn("component", F.coalesce("component", "node")))
