@@ -182,6 +182,24 @@ def test_rejection_reasons(spark):
     assert got == ["status", "no_body", "malformed", "no_items", "no_items", "no_items", None, None]
 
 
+def test_every_body_is_either_loaded_or_quarantined(spark):
+    from wattline.plans.market_quality import item_rows, quarantine_rows
+    from wattline.sources.market import explode_items, usable
+    item = '{"date":"2023-01-02T00:00:00+03:00","price":%s}'
+    # Made-up response bodies for the test, most deliberately broken.
+    good = ['{"items":[%s]}' % (item % 1), ' {"page":{"n":1},"items":[%s]}\n' % (item % "null")]
+    bad = ["{'items':[%s]}" % (item % 1), '{"items":[%s]}' % (item % "NaN"), '{"items":[%s]} more' % (item % 1),
+           '{"items":[%s]},{"items":[]}' % (item % 1), '{"items":[%s]}' % (item % "01"), '{"items":[%s' % (item % 1), "", "5",
+           '{"items":"none"}', '{"items":{"date":1}}']
+    df = spark.createDataFrame([(i, "day_ahead_price", "Z", "2023-01-02T00:00:00+03:00", D(2023, 1, 1), 200, body)
+                                for i, body in enumerate(good + bad)],
+                               "response_id long, feed string, zone string, request_start string, fetched_at timestamp_ntz, "
+                               "status int, body string")
+    ids = lambda rows: sorted(r["response_id"] for r in rows.select("response_id").collect())
+    assert ids(item_rows(df)) == ids(explode_items(usable(df, ("date", "price")))) == [0, 1]
+    assert ids(quarantine_rows(df)) == list(range(2, len(good + bad)))
+
+
 def test_quantile_levels():
     assert QUANTILES == (0.05, 0.15, 0.25, 0.35, 0.45, 0.55, 0.65, 0.75, 0.85, 0.95)
 
@@ -189,13 +207,14 @@ def test_quantile_levels():
 def test_item_fields_keep_numbers_as_written(spark):
     from wattline.plans.market_quality import item_rows
     # A made-up response body for the test.
-    body = ('{"items":[{"date":"2023-01-02T00:00:00+03:00","hour":"00:00","price":0.00,"x":"12.7",'
-            '"n":null,"e":1.5e3,"b":1328.10}]}')
+    body = ('{"page":{"total":1.0},"items":[{"date":"2023-01-02T00:00:00+03:00","hour":"00:00","price":0.00,"x":"12.7",'
+            '"n":null,"e":1.5e3,"b":1328.10,"s":"K\\u0131\\"z: 5, 6"}]}')
     df = spark.createDataFrame([(1, "day_ahead_price", "Z", D(2023, 1, 1), 200, body)],
                                "response_id long, feed string, zone string, fetched_at timestamp_ntz, status int, body string")
     row = item_rows(df).collect()[0]
     assert row["date"] == D(2023, 1, 2)
-    assert row["fields"] == {"hour": "00:00", "price": "0.00", "x": "12.7", "n": None, "e": "1.5e3", "b": "1328.10"}
+    assert row["fields"] == {"hour": "00:00", "price": "0.00", "x": "12.7", "n": None, "e": "1.5e3", "b": "1328.10",
+                             "s": 'K\u0131"z: 5, 6'}
 
 
 def test_csv_export_one_sorted_file_per_zone_and_horizon(spark, tmp_path):

@@ -20,10 +20,7 @@ from wattline.operators.sets import anti_join_keys, anti_join_null_safe
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The stored table at ``path``, or an empty one with ``schema`` if none exists yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path) if stored_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def by_partition(df: DataFrame, partitions: Sequence[str]) -> DataFrame:
@@ -55,9 +52,11 @@ def merge_replace_by_key(stored: DataFrame, batch: DataFrame, keys: Sequence[str
 
 def stored_exists(spark: SparkSession, path: str) -> bool:
     try:
-        spark.read.parquet(path).schema
+        spark.read.parquet(path)
         return True
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or one without files
+            raise
         return False
 
 

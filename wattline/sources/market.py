@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from wattline.functions.numeric import to_double
 from wattline.functions.time import wall_clock
@@ -67,14 +67,28 @@ def items_schema(fields: Sequence[str]) -> StructType:
 
 ITEM_MAP_SCHEMA = StructType([StructField("items", ArrayType(MapType(StringType(), StringType())))])
 
-# Any items array, whatever its elements: non-text elements are kept as JSON text.
-ANY_ITEMS_SCHEMA = StructType([StructField("items", ArrayType(StringType()))])
+# Only JSON as the standard has it; other texts are malformed.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def strict_documents(body: Column, schema: DataType) -> Column:
+    """The JSON values in ``body`` as an array, NULL if any of it is no valid JSON.
+
+    Brackets around the body make the parser read it to its end. A usable body is one value."""
+    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(schema), STRICT)
+
+
+def parsed_items(body: Column, schema: StructType) -> Column:
+    """The items of a response body, NULL if it is malformed or has no items array.
+
+    The parsed body is tested as an array element, so that it is parsed only once."""
+    single = F.filter(F.array(strict_documents(body, schema)), lambda parsed: F.size(parsed) == 1)
+    return F.get(single, F.lit(0))[0]["items"]
 
 
 def with_items(responses: DataFrame, schema: StructType) -> DataFrame:
     """Add ``items``: the parsed items of a usable response, NULL otherwise."""
-    doc = F.from_json(F.col("body"), schema)
-    return responses.withColumn("items", F.when(F.col("status") == 200, doc["items"]))
+    return responses.withColumn("items", F.when(F.col("status") == 200, parsed_items(F.col("body"), schema)))
 
 
 def usable(responses: DataFrame, fields: Sequence[str] | None = None,
@@ -136,9 +150,8 @@ def rejection_reason(status: Column, body: Column) -> Column:
     """Why a response cannot be loaded, NULL when it is usable: the first of
     ``status`` (not 200), ``no_body``, ``malformed`` (not JSON) and ``no_items``
     (items absent, NULL or not an array)."""
-    parsed = F.try_parse_json(body)
-    has_array = F.from_json(body, ANY_ITEMS_SCHEMA)["items"].isNotNull()
+    malformed = F.coalesce(F.size(strict_documents(body, StringType())) != 1, F.lit(True))
     return (F.when(status != 200, F.lit("status"))
              .when(body.isNull(), F.lit("no_body"))
-             .when(parsed.isNull(), F.lit("malformed"))
-             .when(~has_array, F.lit("no_items")))
+             .when(malformed, F.lit("malformed"))
+             .when(parsed_items(body, ITEM_MAP_SCHEMA).isNull(), F.lit("no_items")))

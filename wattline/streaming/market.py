@@ -1,14 +1,17 @@
-"""Keep hourly market state current as responses land.
-
-Each micro-batch picks its own winning usable response per (feed, zone,
-request_start) and merges it into the stored state, where the later fetch
-(ties to the larger response_id) wins whatever order responses land in. The
-merge is idempotent, so a micro-batch replayed after a failure changes nothing,
-and progress is checkpointed by the file source.
+"""Keep the hourly market tables current as responses land.
+
+The store holds the winning usable response of every (feed, zone, request_start) with
+the measures of all its hours. Each micro-batch is merged into it: the later fetch
+(ties to the larger response_id) replaces the older response whole, whatever order
+responses land in, and one without items leaves none of the older hours. The merge is
+idempotent, so a micro-batch replayed after a failure changes nothing, and progress is
+checkpointed by the file source.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,47 +19,35 @@ from pyspark.sql.types import StructType
 from wattline.functions.time import wall_clock
 from wattline.operators import sinks
 from wattline.operators.windows import latest_per_group
+from wattline.plans.market_tables import FUEL_TABLES, SINGLE_MEASURE_TABLES, fuel_of, sales_offer_of, single_measure_of, yal_of
 from wattline.session import run_folder
-from wattline.sources.market import RESPONSE_KEY, explode_items, latest_usable
+from wattline.sources.market import FEEDS, RESPONSE_KEY, explode_items, latest_usable
 
-STATE_SCHEMA = ("feed", "zone", "request_start", "fetched_at", "response_id", "date", "month")
+ITEM_FIELDS = ("date", *dict.fromkeys(m for feed in FEEDS.values() for m in feed.measures))
 # State partitions: a feed's month of request days. A micro-batch of a daily run
 # touches the last days of at most two months per feed; month folders keep files
 # large where day folders of one feed would hold only zones x 24 rows.
 STATE_PARTITIONS = ("feed", "month")
 
 
-def winning_hours(responses: DataFrame) -> DataFrame:
-    """Per winning response, each distinct hour its items cover."""
-    win = latest_usable(responses, fields=("date",))
-    items = explode_items(win)
-    return (items.select("feed", "zone", "request_start", "fetched_at", "response_id",
-                         wall_clock("date").alias("date"))
-                 .distinct().withColumn("month", F.date_format(wall_clock("request_start"), "yyyy-MM")))
+def winning_responses(responses: DataFrame) -> DataFrame:
+    """The winning responses with their parsed items, possibly none."""
+    return latest_usable(responses, fields=ITEM_FIELDS).select(
+        *RESPONSE_KEY, "fetched_at", "response_id", "items", F.date_format(wall_clock("request_start"), "yyyy-MM").alias("month"))
 
 
 def merge_revisions(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Next state of the state partitions the batch touches: for every
-    response key in the batch, the hours of whichever response is newer (the
-    stored winner or the batch's); all other stored keys of those partitions stay."""
-    parts = batch.select(*STATE_PARTITIONS).distinct()
-    touched = batch.select(*RESPONSE_KEY).distinct()
-    in_parts = stored.join(parts, list(STATE_PARTITIONS), "left_semi")
-    kept = in_parts.join(touched, list(RESPONSE_KEY), "left_anti")
-    candidates = in_parts.join(touched, list(RESPONSE_KEY), "left_semi").unionByName(batch)
-    heads = candidates.select(*RESPONSE_KEY, "fetched_at", "response_id").distinct()
-    best = latest_per_group(heads, RESPONSE_KEY, [F.col("fetched_at").desc(), F.col("response_id").desc()])
-    winners = candidates.join(best, [*RESPONSE_KEY, "fetched_at", "response_id"], "left_semi")
-    return kept.unionByName(winners)
+    """Next state of the partitions that the batch touches: the newest response of each key."""
+    touched = stored.join(batch.select(*STATE_PARTITIONS).distinct(), list(STATE_PARTITIONS), "left_semi")
+    return latest_per_group(touched.unionByName(batch), RESPONSE_KEY, [F.col("fetched_at").desc(), F.col("response_id").desc()])
 
 
 def apply_batch(batch_responses: DataFrame, state_path: str, staging: str) -> None:
     """Merge one micro-batch into the state; only touched partitions are rewritten."""
     spark = batch_responses.sparkSession
-    batch = sinks.stage(winning_hours(batch_responses), f"{staging}/batch")
+    batch = sinks.stage(winning_responses(batch_responses), f"{staging}/batch")
     if sinks.stored_exists(spark, state_path):
-        stored = spark.read.parquet(state_path).select(*STATE_SCHEMA)
-        nxt = sinks.stage(merge_revisions(stored, batch), f"{staging}/next")
+        nxt = sinks.stage(merge_revisions(sinks.read_stored(spark, state_path, batch.schema), batch), f"{staging}/next")
     else:
         nxt = batch
     (sinks.by_partition(nxt, STATE_PARTITIONS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -83,17 +74,38 @@ def run_revision_stream(spark: SparkSession, source: str, schema: StructType, gl
 
 def revision_state(spark: SparkSession, store: str) -> DataFrame:
     """One row per (feed, zone, hour) of the state, with the winning response."""
-    s = spark.read.parquet(f"{store}/revisions")
-    return s.select("feed", "zone", "date", "fetched_at", "response_id").distinct()
+    items = explode_items(spark.read.parquet(f"{store}/revisions"))
+    return items.select("feed", "zone", wall_clock("date").alias("date"), "fetched_at", "response_id").distinct()
 
 
-def stream_market_revisions(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the landed market responses into the revision state."""
-    run = run_folder(spark, "stream_market_revisions")
+def stored_values(spark: SparkSession, store: str) -> DataFrame:
+    """(table_name, zone, date, measure, value): every measure of the stored hourly tables."""
+    items = explode_items(spark.read.parquet(f"{store}/revisions"), keep=("feed", "zone"))
+    tables = {"yal": yal_of(items), "sales_offer": sales_offer_of(items),
+              **{table: fuel_of(items, feed) for table, feed in FUEL_TABLES.items()},
+              **{table: single_measure_of(items, table) for table in SINGLE_MEASURE_TABLES}}
+    return reduce(DataFrame.unionByName, [
+        rows.unpivot(["zone", "date"], [c for c in rows.columns if c not in ("zone", "date")], "measure", "value")
+        .select(F.lit(table).alias("table_name"), "zone", "date", "measure", "value") for table, rows in tables.items()])
+
+
+def _streamed(spark: SparkSession, folder: str, job: str) -> str:
+    """Stream all landed market responses into a new store and return its path."""
+    run = run_folder(spark, job)
     schema = spark.read.parquet(f"{folder}/market_responses.parquet").schema
     source = f"{folder}/market_responses.parque[t]"  # a stream reads a single file only through a pattern
     run_revision_stream(spark, source, schema, None, f"{run}/tables", f"{run}/checkpoint")
-    return revision_state(spark, f"{run}/tables")
+    return f"{run}/tables"
+
+
+def stream_market_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Which response each stored hour comes from, after streaming the landed responses."""
+    return revision_state(spark, _streamed(spark, folder, "stream_market_revisions"))
+
+
+def stream_market_values(spark: SparkSession, folder: str) -> DataFrame:
+    """All prices and volumes of the hourly tables, after streaming the landed responses."""
+    return stored_values(spark, _streamed(spark, folder, "stream_market_values"))
 
 
 STREAM_MARKET_REVISIONS_SQL = """
