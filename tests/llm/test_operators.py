@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wattline.llm import (exact_dedup, language_model, line_dedup, mixing, near_duplicates, nearest, packing, quality, span_dedup,
-                          toxicity)
+                          toxicity, word_contexts)
 from wattline.llm.labelled import fold
 
 SPACES = r"[\x20\x09-\x0d]+"
@@ -149,6 +149,28 @@ def test_base_score_counts(docs):
         assert r["base_score"] == pytest.approx(base) and r["score"] <= 0 and r["bits_per_byte"] >= 0
 
 
+def test_words_in_their_usual_order_score_higher(spark):
+    """Made-up texts in which each word has few successors; the last two hold the same words once, one of them shuffled."""
+    rng = np.random.default_rng(4)
+    walk = lambda k: " ".join(f"w{(k + i) % 200}" for i in range(40))
+    fluent = walk(30).split()
+    texts = [walk(int(k)) for k in rng.integers(0, 200, 300)] + [" ".join(fluent), " ".join(rng.permutation(fluent))]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r for r in language_model.score_texts(table, table.doc_id < 300).where("doc_id >= 300").collect()}
+    assert got[300]["base_score"] == pytest.approx(got[301]["base_score"])
+    assert got[300]["score"] > got[301]["score"] + 40 and got[300]["score"] > got[300]["base_score"] / 2
+
+
+def test_word_probabilities_add_up_to_one():
+    rng = np.random.default_rng(6)
+    word = np.sort(rng.integers(0, 2**64, 50, dtype=np.uint64))
+    tree = word_contexts.tree_of(word, rng.integers(1, 500, 50), 9, 30)
+    table = rng.integers(0, 3, (word_contexts.SLOTS, 2)).astype(np.uint16)
+    model = word_contexts.Predictor(tree, table, np.full((word_contexts.LEVELS**2, 4), 0.4, np.float32))
+    before = np.repeat(rng.integers(0, 2**64, (3, 1), dtype=np.uint64), 52, axis=1)
+    assert 0.5 < (10 ** model.log10(np.arange(52), before)).sum() <= 1 + 1e-6
+
+
 def test_winnowing_finds_every_long_run():
     rng = np.random.default_rng(2)
     for _ in range(200):
