@@ -194,6 +194,15 @@ def test_repeated_lines_and_passages_go(spark):
     assert [spans[i]["text"] for i in (2, 3, 4)] == texts[2:] and spans[0]["text"].startswith("First own line here.\nThis passage")
 
 
+def test_passages_without_stops_go_wherever_they_begin(spark):
+    """Made-up words without a stop; the copies begin at other places and one has a word more."""
+    passage = [f"p{i}" for i in range(120)]
+    texts = [["a"] * 3 + passage, [f"b{i}" for i in range(10)] + passage, passage[5:60] + ["new"] + passage[60:]]
+    table = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")
+    gone = {r["doc_id"]: r["words_removed"] for r in span_dedup.remove_repeated_spans(table).collect()}
+    assert gone[0] == 0 and 100 <= gone[1] <= 120 and 75 <= gone[2] <= 115
+
+
 @pytest.mark.parametrize(("score", "label", "least"), [(toxicity.toxicity_scores, "toxic", 0.9), (quality.quality_scores, "quality", 0.95)])
 def test_classifiers_on_held_out_labels(spark, score, label, least):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -1,9 +1,11 @@
 """Removing passages that repeat earlier ones, by sliding spans of sentences.
 
-A sentence ends with ".", "!", "?" or a line; a longer one counts as several of ``LONGEST``
-words. From every sentence the shortest run of two or more that has ``least`` words is
-hashed, and so is the shortest run that ends with it. Together these spans cover every
-passage that has that many words. Each span is joined with its first place in the corpus,
+A sentence ends with ".", "!", "?" or a line. One of more than ``LONGEST`` words counts as
+several: it is cut before the word with the least hash of every ``WINDOW`` in a row, so copies
+are cut at the same words wherever they begin. From every sentence the shortest run of two or
+more that has ``least`` words is hashed, and so is the shortest run that ends with it. Together
+these spans cover every passage of whole sentences that has that many words; where a copy
+begins or ends inside a long sentence, a few words at that edge can stay. Each span is joined with its first place in the corpus,
 by doc_id and word, and sentences under any span that isn't the first are removed."""
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from wattline.llm.staging import Staging, map_arrow, text_slices
 from wattline.llm.words import Words, mix, words_of
 from wattline.sources.tables import read_table
 
-LEAST, LONGEST = 20, 16
+LEAST, LONGEST, WINDOW = 20, 16, 8
 STOPS = np.isin(np.arange(256), list(b".!?"))
 
 
@@ -34,8 +36,14 @@ def sentences(words: Words, longest: int = LONGEST) -> tuple[np.ndarray, np.ndar
     last[:-1] |= (words.doc[1:] != words.doc[:-1]) | (lines[words.start[1:]] > lines[words.end[:-1]])
     last[-1] = True
     begin = np.concatenate([[0], np.flatnonzero(last)[:-1] + 1])
-    place = np.arange(n) - np.repeat(begin, np.diff(np.append(begin, n)))
-    begin = np.flatnonzero(place % longest == 0)
+    size = np.diff(np.append(begin, n))
+    cut = np.zeros(n, bool)
+    cut[begin] = True
+    if size.max() > longest:
+        room = np.repeat(begin + size, size) - np.arange(n)
+        window = np.flatnonzero((np.repeat(size, size) > longest) & (room >= WINDOW))
+        cut[window + np.lib.stride_tricks.sliding_window_view(words.hash, WINDOW)[window].argmin(axis=1)] = True
+    begin = np.flatnonzero(cut)
     return begin, np.append(begin[1:], n)
 
 
