@@ -124,6 +124,19 @@ def test_packing_in_rounds(spark):
     assert placed["sequence_id"].nunique() <= 1.03 * sizes.sum() / 64
 
 
+def test_packing_tasks_keep_their_share(spark, monkeypatch):
+    """Most pieces are longer than half a sequence, so few fit together."""
+    rng = np.random.default_rng(8)
+    sizes = np.concatenate([rng.integers(33, 61, 2900), rng.integers(1, 9, 100)])
+    items = spark.createDataFrame([(i, int(n)) for i, n in enumerate(sizes)], "item long, size long")
+    shares, one = [], packing._round
+    monkeypatch.setattr(packing, "_round", lambda items, tasks, *more: shares.append(items.count() / tasks) or one(items, tasks, *more))
+    placed = packing.pack(items, packing.Staging(spark, "test"), 64, share=200, slack=2).join(items, "item").toPandas()
+    assert max(shares) <= 200
+    assert len(placed) == 3000 and placed.groupby("sequence_id")["size"].sum().max() <= 64
+    assert placed["sequence_id"].nunique() <= 2900 + 15
+
+
 def test_top_scores_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     rows = [(i, rng.integers(-9, 9, 6).astype(float).tolist()) for i in range(700)] + [(700, [0.0] * 6), (701, [1.0]), (702, [1.0])]

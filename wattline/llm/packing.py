@@ -3,9 +3,10 @@
 A document is its token ids followed by an end id. One that is longer than a sequence is
 cut, from its end, into full pieces, so only its first piece can be shorter. Packing is
 hierarchical: tasks place their own pieces best-fit and are done with every bin that is
-nearly full; bins with room left become the items of the next round, in fewer and fewer
-tasks, until one small round packs the rest. What moves between rounds shrinks each time,
-and no task holds more than its share of pieces.
+nearly full, or has less room than the smallest open bin needs; the others become the items
+of the next round, dealt anew, until one small round packs the rest or a round joins fewer
+bins than it has tasks. What moves between rounds shrinks each time, and a task's share of
+pieces stays the same however few of them fit together.
 
 Null and empty texts are one piece that holds only the end id."""
 
@@ -116,9 +117,12 @@ def pack(items: DataFrame, staging: Staging, capacity: int = LENGTH, share: int
         name = f"round-{len(rounds)}"
         now = staging.keep(_round(items, tasks, capacity, slack if tasks > 1 else capacity), name)
         rounds.append(now.withColumn("bin", F.col("bin") * 64 + len(rounds)))
-        items = rounds[-1].where("open").select(F.col("bin").alias("item"), F.col("fill").alias("size")).distinct()
-        before, left = left, items.count()
-        share = share * 2 if left > before // 2 else share
+        bins = rounds[-1].where("offset = 0")
+        made, least = bins.agg(F.count("*"), F.min(F.when(F.col("open"), F.col("fill")))).first()
+        if least is None or left - made < tasks:
+            break
+        items = bins.where(F.col("open") & (F.col("fill") <= capacity - least)).select(F.col("bin").alias("item"), F.col("fill").alias("size"))
+        left = items.count()
     up = None
     for now in reversed(rounds):
         here = now.select("item", F.col("bin").alias("sequence_id"), "offset")
