@@ -262,8 +262,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         pairs = staging.keep(bounded(pairs, first, percent), f"pairs-{turn}")
         new = linked(pairs, docs, first, size, percent, staging, f"links-{turn}")
         worth = new.count() * WORTH >= pairs.count() > 0
+        staging.drop(f"pairs-{turn}")
         links = new if links is None else links.union(new)
-        found = components(links, staging, f"stars-{turn}", most=2)  # exact ones are made once, at the end
+        # Rounds that go on make do with early components; the tiles need exact ones.
+        found = components(links, staging, f"stars-{turn}", most=2 if worth else None)
         named = (named.drop("component").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
                  .select("shingle", "n", "node", "component"))
         named = staging.keep(open_shingles(staging.keep(named, f"named-{turn}")), f"open-{turn}")
@@ -271,7 +273,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         turn += 1
         if not worth:
             break
-        pairs = star_pairs(named, turn, percent)
+        # Linked nodes may still have two early components; their links are known and no progress.
+        pairs = star_pairs(named, turn, percent).join(links, ["a", "b"], "left_anti")
     rest = staging.keep(tile_pairs(named.join(first.select("node", "bits"), "node"), percent), "rest")
     more = linked(rest, docs, first, size, percent, staging, "more-links")
     found = components(links.union(more), staging, "all")
