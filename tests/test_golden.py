@@ -6,15 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from wattline.functions.numeric import round_float32
-from wattline.operators import sinks
+from wattline.operators.store import TableStore
 from wattline.operators.scores import rmse_r2
 from wattline.operators.sets import anti_join_null_safe
 from wattline.operators.windows import trailing_mean, trim_trailing_zeros
+from wattline.plans import loads
 from wattline.plans.backtest import QUANTILES, fold_rows, summary_rows
 from wattline.plans.features import calendar_columns
 from wattline.plans.market_quality import refresh_bounds
 from wattline.plans.outages import daily_outage_rows
-from wattline.plans.vendor import band_target_day, latest_value_rows
+from wattline.plans.vendor import band_target_day, latest_value_rows, null_forecasts
 from wattline.sources.market import rejection_reason
 from wattline.sources.outages import PAYLOAD
 from wattline.sources.weather import code_lookup
@@ -47,14 +48,13 @@ def test_replace_by_key_golden_and_rerun(spark, tmp_path):
     stored = spark.createDataFrame([("Z", h(0), 1.0), ("Z", h(1), 2.0)], "zone string, date timestamp_ntz, v double")
     batch = spark.createDataFrame([("Z", h(1), 5.0), ("Z", h(1), 6.0), ("Z", h(2), 7.0)],
                                   "zone string, date timestamp_ntz, v double")
-    path = str(tmp_path / "t")
-    stored.withColumn("day", F.to_date("date")).write.partitionBy("day").parquet(path)
-    b = batch.withColumn("day", F.to_date("date"))
+    store = TableStore(spark, str(tmp_path))
     want = sorted([(h(0), 1.0), (h(1), 5.0), (h(1), 6.0), (h(2), 7.0)])
-    for attempt in range(2):
-        sinks.replace_by_key(b, path, ["zone", "date"], str(tmp_path / f"s{attempt}"))
-        got = sorted((r["date"], r["v"]) for r in spark.read.parquet(path).collect())
-        assert got == want
+    for rows in (stored, batch, batch):
+        with store.change() as change:
+            change.replace("t", rows.withColumn("day", F.to_date("date")), ["zone", "date"])
+        got = sorted((r["date"], r["v"]) for r in store.read("t").collect())
+        assert got == want or rows is stored
 
 
 def test_anti_join_null_equals_null(spark):
@@ -64,27 +64,31 @@ def test_anti_join_null_equals_null(spark):
 
 
 def test_append_once_writes_nothing_for_a_stored_key(spark, tmp_path):
-    path = str(tmp_path / "band")
-    spark.createDataFrame([("Z", dt.date(2024, 1, 1), 1.0)], "zone string, day date, v double").write.parquet(path)
+    store = TableStore(spark, str(tmp_path))
+    with store.change() as change:
+        change.append("band", spark.createDataFrame([("Z", dt.date(2024, 1, 1), 1.0)], "zone string, day date, v double"), ["day"])
     batch = spark.createDataFrame([("Z", dt.date(2024, 1, 1), 2.0), ("Z", dt.date(2024, 1, 2), 3.0)],
                                   "zone string, day date, v double")
-    new = sinks.append_once(batch, path, ["zone", "day"], str(tmp_path / "s"))
-    assert [r["v"] for r in new.collect()] == [3.0]
-    again = sinks.append_once(batch, path, ["zone", "day"], str(tmp_path / "s2"))
-    assert again.count() == 0
+    with store.change() as change:
+        new = change.missing("band", batch, ["zone", "day"], ["day"])
+        assert [r["v"] for r in new.collect()] == [3.0]
+        change.append("band", new, ["day"])
+    with store.change() as change:
+        assert change.missing("band", batch, ["zone", "day"], ["day"]).count() == 0
+    assert sorted(r["v"] for r in store.read("band").collect()) == [1.0, 3.0]
 
 
 def test_expiry_removes_only_the_day_fourteen_back(spark, tmp_path):
     t = dt.date(2024, 1, 20)
     days = [t - dt.timedelta(days=n) for n in (15, 14, 13)]
-    path = str(tmp_path / "curve")
-    first = spark.createDataFrame([(d, 1.0) for d in days], "day date, v double")
-    sinks.expire_and_append(first, path, "day", dt.date(2000, 1, 1), str(tmp_path / "s0"))
-    today = spark.createDataFrame([(t, 2.0)], "day date, v double")
-    sinks.expire_and_append(today, path, "day", t - dt.timedelta(days=14), str(tmp_path / "s1"))
-    state, n = sinks.latest_state(spark, path, today.schema)
-    assert n == 2
-    assert sorted(r["day"] for r in state.collect()) == [days[0], days[2], t]
+    responses = spark.createDataFrame(
+        [(i, "supply_demand", "Z", f"{d}T00:00:00+03:00", D(2024, 1, 21), 200, f'{{"items": [{{"date": "{d}T00:00:00+03:00", "price": {i}}}]}}')
+         for i, d in enumerate([*days, t])],
+        "response_id long, feed string, zone string, request_start string, fetched_at timestamp_ntz, status int, body string")
+    for day in [*days, t]:
+        loads.run_curve_load(responses, day, str(tmp_path / "store"), str(tmp_path / str(day)))
+    stored = TableStore(spark, str(tmp_path / "store")).read("supply_demand").collect()
+    assert sorted(r["day"] for r in stored) == [days[0], days[2], t]
 
 
 def test_trailing_mean_needs_a_full_window(spark):
@@ -108,16 +112,19 @@ def test_round_float32_half_even_on_binary_value(spark):
     assert [r[0] for r in df.select(round_float32("x", 1)).collect()] == [0.2, 0.2, 0.3]
 
 
-def test_store_value_truncates_and_fails_on_null(spark):
+def test_store_value_truncates_and_passes_over_nulls(spark):
     cols = "zone string, series string, valid_from string, issued_at timestamp_ntz, received_at timestamp_ntz, forecast double"
     ok = spark.createDataFrame([("Z", "wind", "2024-01-01 00:00", D(2024, 1, 1), D(2024, 1, 1), 12.7),
                                 ("Z", "wind", "2024-01-01 01:00", D(2024, 1, 1), D(2024, 1, 1), -12.7),
                                 ("Z", "price", "2024-01-01 00:00", D(2024, 1, 1), D(2024, 1, 1), 12.345)], cols)
     got = sorted((r["series"], r["value"]) for r in latest_value_rows(ok).collect())
     assert got == [("price", 12.35), ("wind", -12.0), ("wind", 12.0)]
-    bad = spark.createDataFrame([("Z", "wind", "2024-01-01 00:00", D(2024, 1, 1), D(2024, 1, 1), None)], cols)
-    with pytest.raises(Exception):
-        latest_value_rows(bad).collect()
+    # The newest issue has no forecast for the first hour, and no issue has one for the second.
+    gaps = spark.createDataFrame([("Z", "wind", "2024-01-01 00:00", D(2024, 1, 1), D(2024, 1, 1), 7.9),
+                                  ("Z", "wind", "2024-01-01 00:00", D(2024, 1, 2), D(2024, 1, 2), None),
+                                  ("Z", "wind", "2024-01-01 01:00", D(2024, 1, 2), D(2024, 1, 2), None)], cols)
+    assert [(r["issued_at"], r["value"]) for r in latest_value_rows(gaps).collect()] == [(D(2024, 1, 1), 7.0)]
+    assert null_forecasts(gaps).count() == 2 and null_forecasts(gaps, D(2024, 1, 1)).count() == 0
 
 
 def test_refresh_window_cutoff_at_14(spark):

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.oracle import assert_same, data_dir, duck
-from wattline.plans import (backtest, features, loads, market_quality, market_tables, outages, prices, vendor,
+from wattline.plans import (backtest, daily_runs, features, forecast_history, loads, market_quality, market_tables, outages, prices, vendor,
                             weather)
 from wattline.streaming import market as stream_market
 from wattline.streaming import outages as stream_outages
@@ -16,17 +16,19 @@ CASES = [
     (prices, ["price_spine", "regular_hourly_grid", "lag_features", "zone_daily_price_stats", "price_spike_hours",
               "market_balance_check", "supply_demand_clearing"]),
     (outages, ["latest_message_per_unit_day", "outage_unit_days", "daily_outage", "outage_hourly_unavailable",
-               "top_outage_units", "outage_message_dedup", "outage_hourly_join"]),
-    (vendor, ["latest_vintage_as_of", "forecast_revision_stats", "vendor_issue_completeness",
+               "top_outage_units", "outage_message_dedup", "outage_hourly_join", "unit_outage_record",
+               "outage_revision_history"]),
+    (vendor, ["vendor_forecast_load", "latest_vintage_as_of", "forecast_revision_stats", "vendor_issue_completeness",
               "generation_forecast_join", "residual_load", "price_band_load", "price_band_coverage",
               "price_forecast_error", "demand_forecast_error_by_lead", "renewable_forecast_error",
               "vintage_snapshot_history", "vintage_snapshot_load"]),
     (weather, ["weather_all_vintages", "weather_code_lookup", "weather_load", "weather_wide_tables", "unknown_weather_codes",
                "weather_daily_summary", "weather_forecast_drift", "zone_weather_demand"]),
     (features, ["target_series", "target_trailing_means", "calendar_features", "feature_target_missing",
-                "holdout_split", "feature_table"]),
+                "holdout_split", "feature_table", "target_history_splice"]),
     (backtest, ["rolling_origins", "seasonal_quantile_forecast", "backtest_scores", "backtest_summary",
-                "forecast_csv_export"]),
+                "forecast_csv_export", "direction_hit_rate"]),
+    (forecast_history, ["backtest_inputs_as_known", "forecast_results_history"]),
     (loads, ["market_daily_load", "market_hourly_load", "supply_demand_load"]),
     (stream_market, ["stream_market_revisions"]),
     (stream_outages, ["stream_outage_messages"]),
@@ -48,3 +50,9 @@ def con(folder):
 def test_query_matches_reference_sql(spark, folder, con, module, name):
     df = getattr(module, name)(spark, folder)
     assert_same(df, con, getattr(module, f"{name.upper()}_SQL"))
+
+
+def test_daily_runs_match_reference_sql(spark):
+    """On the smallest tables, as every past day is a run of its own."""
+    small = data_dir("sf0.001")
+    assert_same(daily_runs.daily_market_runs(spark, small), duck(small), daily_runs.DAILY_MARKET_RUNS_SQL)

@@ -1,4 +1,4 @@
-"""Properties: sinks are idempotent and set operations agree with a plain Python model."""
+"""Properties: stored changes are idempotent and set operations agree with a plain Python model."""
 
 import datetime as dt
 from collections import Counter
@@ -7,8 +7,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from wattline.operators import sinks
 from wattline.operators.sets import anti_join_null_safe
+from wattline.operators.store import TableStore
 
 small = st.lists(st.tuples(st.sampled_from(["A", "B", None]), st.one_of(st.none(), st.integers(0, 3))), max_size=12)
 SCHEMA = "z string, v int"
@@ -33,16 +33,17 @@ def test_replace_by_key_is_idempotent_and_keeps_other_hours(spark, tmp_path_fact
     base = dt.datetime(2024, 1, 1)
     mk = lambda rows: spark.createDataFrame([(z, base + dt.timedelta(hours=h), v) for z, h, v in rows],
                                             "zone string, date timestamp_ntz, v int").withColumn("day", F.to_date("date"))
-    root = tmp_path_factory.mktemp("k1")
-    path = str(root / "t")
+    store = TableStore(spark, str(tmp_path_factory.mktemp("k1")))
     if stored:
-        mk(stored).write.partitionBy("day").parquet(path)
+        with store.change() as change:
+            change.append("t", mk(stored), ["day"])
     keys = {(z, h) for z, h, _ in batch}
     want = Counter([(z, h, v) for z, h, v in stored if (z, h) not in keys] + list(batch))
     for attempt in range(2):
         if not batch:
             break
-        sinks.replace_by_key(mk(batch), path, ["zone", "date"], str(root / f"s{attempt}"))
-        rows = spark.read.parquet(path).collect()
+        with store.change() as change:
+            change.replace("t", mk(batch), ["zone", "date"])
+        rows = store.read("t").collect()
         got = Counter((r["zone"], int((r["date"] - base).total_seconds() // 3600), r["v"]) for r in rows)
         assert got == want

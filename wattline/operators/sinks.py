@@ -1,26 +1,10 @@
-"""Idempotent table sinks over day-partitioned Parquet folders.
-
-Each sink first computes the next table state as a pure DataFrame function and
-stages it in the run folder (a written table, which also cuts lineage), then
-commits it with one Spark write. Re-running a sink on the same batch gives the
-same table, so a run stopped part-way is repaired by running it again.
-"""
+"""Writing DataFrames: staged copies in the shared folder and rows clustered by partition."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from wattline.operators.sets import anti_join_keys, anti_join_null_safe
-
-
-def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The stored table at ``path``, or an empty one with ``schema`` if none exists yet."""
-    return spark.read.schema(schema).parquet(path) if stored_exists(spark, path) else spark.createDataFrame([], schema)
+from pyspark.sql import DataFrame
 
 
 def by_partition(df: DataFrame, partitions: Sequence[str]) -> DataFrame:
@@ -31,104 +15,7 @@ def by_partition(df: DataFrame, partitions: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *partitions) if partitions else df
 
 
-def _stage(df: DataFrame, path: str, partitions: Sequence[str] = ()) -> DataFrame:
-    writer = by_partition(df, partitions).write.mode("overwrite")
-    if partitions:
-        writer = writer.partitionBy(*partitions)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and read it back: a checkpoint in the shared folder."""
-    return _stage(df, path)
-
-
-def merge_replace_by_key(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Next state of a replace-by-key table: stored rows whose key is not in the
-    batch, plus every batch row (repeats inside the batch stay)."""
-    return anti_join_keys(stored, batch, keys).unionByName(batch)
-
-
-def stored_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path)
-        return True
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or one without files
-            raise
-        return False
-
-
-def replace_by_key(batch: DataFrame, path: str, keys: Sequence[str], staging: str,
-                   partitions: Sequence[str] = ("day",), staged: bool = False) -> DataFrame:
-    """Replace the stored rows of the keys in ``batch`` and keep all other rows.
-
-    Only the partitions the batch touches are read, merged and rewritten
-    (dynamic partition overwrite). The batch is staged first unless ``staged``
-    says it already is a written table. Returns the staged batch."""
-    spark = batch.sparkSession
-    if not staged:
-        batch = _stage(batch, f"{staging}/batch")
-    if stored_exists(spark, path):
-        stored = read_stored(spark, path, batch.schema)
-        touched = batch.select(*partitions).distinct()
-        merged = merge_replace_by_key(stored.join(touched, list(partitions), "left_semi"), batch, keys)
-        merged = _stage(merged, f"{staging}/merged", partitions)
-    else:
-        merged = batch
-    (by_partition(merged, partitions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(*partitions).parquet(path))
-    return batch
-
-
-def append_new(batch: DataFrame, path: str, staging: str, partitions: Sequence[str] = ()) -> DataFrame:
-    """Append the batch rows not already stored, comparing all columns with NULL
-    equal to NULL. Returns the rows appended."""
-    spark = batch.sparkSession
-    stored = read_stored(spark, path, batch.schema)
-    new = _stage(anti_join_null_safe(batch, stored), f"{staging}/new")
-    writer = by_partition(new, partitions).write.mode("append")
-    if partitions:
-        writer = writer.partitionBy(*partitions)
-    writer.parquet(path)
-    return new
-
-
-def append_once(batch: DataFrame, path: str, keys: Sequence[str], staging: str,
-                partitions: Sequence[str] = ()) -> DataFrame:
-    """First write wins: append only batch rows whose ``keys`` are not stored yet.
-    Returns the rows appended."""
-    spark = batch.sparkSession
-    stored = read_stored(spark, path, batch.schema)
-    new = _stage(batch.join(stored.select(*keys).distinct(), list(keys), "left_anti"), f"{staging}/new")
-    writer = by_partition(new, partitions).write.mode("append")
-    if partitions:
-        writer = writer.partitionBy(*partitions)
-    writer.parquet(path)
-    return new
-
-
-def latest_state(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, int]:
-    """The newest committed state of a snapshot table and its number (0 if none)."""
-    try:
-        states = spark.read.parquet(path).select("state").distinct().collect()
-    except AnalysisException:
-        return spark.createDataFrame([], schema), 0
-    n = max(r["state"] for r in states)
-    return spark.read.parquet(path).where(F.col("state") == n).drop("state").select(*schema.names), n
-
-
-def expire_and_append(batch: DataFrame, path: str, day_col: str, expire_day, staging: str) -> DataFrame:
-    """Drop the stored rows of ``expire_day`` only, then append the batch.
-
-    The table keeps numbered states; each run commits the next state in full, so
-    nothing is deleted in place and a failed run leaves the previous state. Rows
-    older than ``expire_day`` are kept, as is a day skipped by a missed run."""
-    spark = batch.sparkSession
-    stored, n = latest_state(spark, path, batch.schema)
-    nxt = stored.where(F.col(day_col) != F.lit(expire_day)).unionByName(batch)
-    nxt = _stage(nxt, f"{staging}/next")
-    (by_partition(nxt, [day_col]).withColumn("state", F.lit(n + 1)).write.mode("append")
-        .partitionBy("state", day_col).parquet(path))
-    return batch
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

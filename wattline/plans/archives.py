@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.operators import sinks
+from wattline.operators.store import TableStore
 from wattline.session import run_folder
 from wattline.sources.archives import ISSUE_HOUR, band_records, parsed_members
 from wattline.sources.tables import read_table
@@ -71,8 +72,10 @@ LEAD_PARTITIONS = ("lead_day", "month")
 def store_by_lead_day(rows: DataFrame, store: str, staging: str) -> DataFrame:
     """Five lead-day tables (``lead_day`` partitions), hours replaced by key."""
     batch = rows.withColumn("month", F.date_format("date", "yyyy-MM"))
-    return sinks.replace_by_key(batch, f"{store}/historical_demand", ["zone", "date", "lead_day"], staging,
-                                partitions=LEAD_PARTITIONS).drop("month")
+    batch = sinks.stage(batch, f"{staging}/batch")
+    with TableStore(rows.sparkSession, store).change() as change:
+        change.replace("historical_demand", batch, ["zone", "date", "lead_day"], LEAD_PARTITIONS)
+    return batch.drop("month")
 
 
 BAND_OUTPUT = tuple(f"forecast_{p}_{c}" for p in ISSUE_HOUR for c in BAND_COLUMNS)
@@ -102,6 +105,6 @@ def demand_archive_backfill(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "demand_archive_backfill")
     batch = sinks.stage(rows, f"{run}/staging/rows")
     part = batch.withColumn("month", F.date_format("date", "yyyy-MM"))
-    sinks.replace_by_key(part, f"{run}/tables/historical_demand", ["ref_day", "zone", "date"],
-                         f"{run}/staging", partitions=LEAD_PARTITIONS, staged=True)
+    with TableStore(spark, f"{run}/tables").change() as change:
+        change.replace("historical_demand", part, ["ref_day", "zone", "date"], LEAD_PARTITIONS)
     return batch.select("ref_day", "zone", "date", "lead_day", *BAND_OUTPUT)

@@ -3,13 +3,16 @@ trailing means, calendar columns, outage MW per hour and the holdout split."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattline.functions.time import hours_between
+from wattline.functions.time import hours_between, wall_clock
 from wattline.operators.grid import regular_grid
 from wattline.operators.windows import lag_rows, trailing_mean, trim_trailing_zeros
-from wattline.plans.market_tables import YAL_TABLE_SQL, yal_of
+from wattline.plans.market_sql import ITEM_DATE, item_num
+from wattline.plans.market_tables import PTF_TABLE_SQL, YAL_TABLE_SQL, single_measure_of, yal_of, yal_rows
 from wattline.plans.outages import DAILY_OUTAGE_SQL, daily_outage_rows
 from wattline.plans.prices import PRICE_SPINE_SQL, REGULAR_HOURLY_GRID_SQL, SPINE_FEEDS, spine_of, spine_rows
 from wattline.plans.vendor import GENERATION_FORECAST_JOIN_SQL, generation_rows
@@ -45,6 +48,34 @@ def target_series(spark: SparkSession, folder: str) -> DataFrame:
     return target_rows(_responses(spark, folder))
 
 
+def latest_request_day(responses: DataFrame) -> dt.date:
+    """The last day that up-regulation summaries were requested for."""
+    last = responses.where(F.col("feed") == "order_summary_up").agg(F.max(F.to_date(wall_clock("request_start")))).first()[0]
+    return last
+
+
+def spliced_target(responses: DataFrame, run_day: dt.date) -> DataFrame:
+    """The target as a run on ``run_day`` works on it: (zone, date, system_direction, part).
+
+    ``stored`` hours, before the day before the run, are as the responses of earlier days had them;
+    ``fresh`` ones come from requests for the last two days that were fetched on the run day, without
+    the zeros after the last published value. Repeated rows stay."""
+    yesterday = run_day - dt.timedelta(days=1)
+    fetched, requested = F.to_date("fetched_at"), F.to_date(wall_clock("request_start"))
+    earlier = responses.where(fetched < F.lit(run_day))
+    today = responses.where((fetched == F.lit(run_day)) & requested.between(F.lit(yesterday), F.lit(run_day)))
+    net = lambda rows: yal_rows(rows).select("zone", "date", F.col("net").alias("system_direction"))
+    stored = net(earlier).where(F.to_date("date") < F.lit(yesterday)).withColumn("part", F.lit("stored"))
+    return stored.unionByName(trim_trailing_zeros(net(today), BY, TS, "system_direction").withColumn("part", F.lit("fresh")))
+
+
+def target_history_splice(spark: SparkSession, folder: str) -> DataFrame:
+    """The target series of a forecast run on the day after the last requested one."""
+    responses = _responses(spark, folder)
+    last = latest_request_day(responses)
+    return spliced_target(responses, (last or dt.date(1970, 1, 1)) + dt.timedelta(days=1))
+
+
 def target_grid(target: DataFrame) -> DataFrame:
     """The target on each zone's gapless hourly grid from its first to last hour."""
     return regular_grid(target, BY, TS, ["system_direction"], unique=False)
@@ -128,9 +159,23 @@ def split_rows(grid: DataFrame, holdout_hours: int = HOLDOUT_HOURS) -> DataFrame
     return g.withColumn("split", split).drop("_last")
 
 
+def spine_target(ptf: DataFrame, grid: DataFrame) -> DataFrame:
+    """The target (from its hourly ``grid``) on every hour from each zone's first to last day-ahead price.
+
+    Hours without a target are NULL, also those after the last published one; target hours outside are left out."""
+    span = ptf.groupBy("zone").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    hours = F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("date")
+    return span.select("zone", hours).join(grid, ["zone", "date"], "left")
+
+
+SPLIT_FEEDS = ("day_ahead_price", "order_summary_up")
+
+
 def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
-    """train, val or test label per zone and target hour."""
-    return split_rows(target_grid(target_rows(_responses(spark, folder)))).select("zone", "date", "split")
+    """train, val or test label per zone and hour with a day-ahead price span; test hours are still to be forecast."""
+    items = winning_items(_responses(spark, folder), SPLIT_FEEDS)
+    rows = spine_target(single_measure_of(items, "ptf"), target_grid(target_of(items)))
+    return split_rows(rows).select("zone", "date", "split")
 
 
 def feature_rows(responses: DataFrame, forecasts: DataFrame, messages: DataFrame, holidays: DataFrame,
@@ -223,8 +268,26 @@ select b.zone, b.first_date, b.last_date,
        cast((epoch(b.last_date) - epoch(b.first_date)) / 3600 + 1 - coalesce(k.known, 0) as bigint) as missing
 from b left join k using (zone)
 """
+_SPLICE_DAY = ("(select max(cast(substr(request_start, 1, 10) as date)) + 1 from market_responses where feed = 'order_summary_up')")
+
+
+def _net_sql(where: str) -> str:
+    return (f"select w.zone, {ITEM_DATE} as date, {item_num('net')} as v from (select * from (select *, row_number() over ("
+            f"partition by zone, request_start order by fetched_at desc, response_id desc) as rn from market_responses where feed = 'order_summary_up' "
+            f"and status = 200 and json_valid(body) and json_type(body, '$.items') = 'ARRAY' and {where}) where rn = 1) w, json_each(w.body, '$.items') i")
+
+
+TARGET_HISTORY_SPLICE_SQL = f"""
+with f as ({_net_sql(f"cast(fetched_at as date) = {_SPLICE_DAY} and cast(substr(request_start, 1, 10) as date) between {_SPLICE_DAY} - 1 and {_SPLICE_DAY}")}),
+l as (select zone, max(date) filter (where v <> 0) as last from f group by zone)
+select zone, date, v as system_direction, 'stored' as part from ({_net_sql(f"cast(fetched_at as date) < {_SPLICE_DAY}")})
+where cast(date as date) < {_SPLICE_DAY} - 1
+union all select zone, date, v, 'fresh' from f join l using (zone) where last is null or date <= last
+"""
 HOLDOUT_SPLIT_SQL = f"""
-with g as ({TARGET_GRID_SQL}),
+with b as (select zone, min(date) lo, max(date) hi from ({PTF_TABLE_SQL}) group by zone),
+h as (select zone, unnest(generate_series(lo, hi, interval 1 hour)) as date from b),
+g as (select h.zone, h.date, t.system_direction from h left join ({TARGET_GRID_SQL}) t using (zone, date)),
 l as (select zone, max(case when system_direction is not null then date end) as last from g group by zone)
 select g.zone, g.date, case when l.last is null or g.date > l.last then 'test'
                             when g.date > l.last - interval 72 hour then 'val' else 'train' end as split

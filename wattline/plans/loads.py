@@ -1,16 +1,16 @@
 """Loading landed responses into stored hourly tables.
 
 A load parses and stages every table's batch first (nothing is written to a
-stored table until every response has been read), writes the quarantine list
-of unusable responses beside the tables, then commits each table by replacing
-the stored rows of the batch's hours. Each commit is one Spark job and is
-idempotent, so a load stopped part-way is repaired by running it again.
+stored table until every response has been read), then replaces the stored rows
+of the batch's hours and sets unusable responses aside. All tables of a load are
+published together at its end, so a load stopped part-way has changed nothing
+and can be run again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions.time import wall_clock
 from wattline.operators import sinks
+from wattline.operators.store import Change, TableStore
 from wattline.plans.market_quality import quarantine_rows
 from wattline.plans import market_tables as mt
 from wattline.plans.market_tables import SALES_FEEDS, fuel_of, sales_offer_of, single_measure_of, yal_of
@@ -57,7 +58,7 @@ def manifest_of(name: str, batch: DataFrame, day_col: str = "day") -> DataFrame:
         F.lit(name).alias("table_name"), "zone", "day", "rows")
 
 
-def _concurrently(jobs: dict[str, Callable[[], object]]) -> dict[str, object]:
+def concurrently(jobs: dict[str, Callable[[], object]]) -> dict[str, object]:
     """Run independent Spark jobs from driver threads so their stages share the
     cluster; results keep the order of ``jobs``. The first failure is raised."""
     with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
@@ -72,24 +73,24 @@ def stage_batches(tables: dict[str, Builder], feeds, responses: DataFrame, stagi
 
     def job(name: str, build: Builder) -> Callable[[], DataFrame]:
         return lambda: sinks.stage(build(items).withColumn("day", F.to_date("date")), f"{staging}/{name}/batch")
-    return _concurrently({name: job(name, build) for name, build in tables.items()})
+    return concurrently({name: job(name, build) for name, build in tables.items()})
 
 
-def commit_tables(batches: dict[str, DataFrame], store: str, staging: str) -> list[str]:
-    """Replace the batch hours in each stored table. Returns the committed names."""
+def replace_tables(change: Change, batches: dict[str, DataFrame], keys: Sequence[str] = ("zone", "date"), **more) -> None:
+    """Replace the batch hours in each table of the change, all tables at once."""
 
-    def job(name: str, batch: DataFrame) -> Callable[[], DataFrame]:
-        return lambda: sinks.replace_by_key(batch, f"{store}/{name}", ["zone", "date"], f"{staging}/{name}",
-                                            staged=True)
-    return list(_concurrently({name: job(name, batch) for name, batch in batches.items()}))
+    def job(name: str, batch: DataFrame) -> Callable[[], None]:
+        return lambda: change.replace(name, batch, keys, **more)
+    concurrently({name: job(name, batch) for name, batch in batches.items()})
 
 
 def run_daily_load(responses: DataFrame, store: str, staging: str) -> DataFrame:
     """The daily market load; returns the manifest of rows written per table, zone and day."""
     batches = stage_batches(DAILY_TABLES, DAILY_FEEDS, responses, staging)
-    quarantine = sinks.stage(quarantine_rows(responses), f"{staging}/quarantine")
-    quarantine.write.mode("overwrite").parquet(f"{store}/_quarantine")
-    commit_tables(batches, store, staging)
+    unusable = sinks.stage(quarantine_rows(responses).withColumn("day", F.to_date("fetched_at")), f"{staging}/quarantine")
+    with TableStore(responses.sparkSession, store).change() as change:
+        replace_tables(change, batches)
+        change.replace("quarantine", unusable, ["response_id"])
     return reduce(DataFrame.unionByName, [manifest_of(n, b) for n, b in batches.items()])
 
 
@@ -107,9 +108,11 @@ def message_rows(messages: DataFrame) -> DataFrame:
 def run_hourly_load(responses: DataFrame, messages: DataFrame, store: str, staging: str) -> DataFrame:
     """The hourly market load: three tables replaced by hour, messages appended when new."""
     batches = stage_batches(HOURLY_TABLES, HOURLY_FEEDS, responses, staging)
-    msgs = sinks.stage(message_rows(messages), f"{staging}/market_messages/batch")
-    commit_tables(batches, store, staging)
-    new = sinks.append_new(msgs, f"{store}/market_messages", f"{staging}/market_messages", partitions=("day",))
+    msgs = sinks.stage(message_rows(messages), f"{staging}/market_messages")
+    with TableStore(responses.sparkSession, store).change() as change:
+        replace_tables(change, batches)
+        new = sinks.stage(change.missing("market_messages", msgs, PAYLOAD, ["day"]), f"{staging}/new_messages")
+        change.append("market_messages", new, ["day"])
     parts = [manifest_of(n, b) for n, b in batches.items()] + [manifest_of("market_messages", new)]
     return reduce(DataFrame.unionByName, parts)
 
@@ -134,8 +137,9 @@ def run_curve_load(responses: DataFrame, day: dt.date, store: str, staging: str)
     """Append the day's curve points after dropping the stored day fourteen days back."""
     batch = sinks.stage(curve_day_rows(responses, day), f"{staging}/batch")
     expire = day - dt.timedelta(days=EXPIRY_DAYS)
-    sinks.expire_and_append(batch.withColumn("day", F.to_date("date")), f"{store}/supply_demand", "day", expire,
-                            f"{staging}/expire")
+    with TableStore(responses.sparkSession, store).change() as change:
+        change.drop("supply_demand", day=expire)
+        change.append("supply_demand", batch.withColumn("day", F.to_date("date")), ["day"])
     return batch
 
 

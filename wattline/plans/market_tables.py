@@ -6,6 +6,7 @@ Each table has one row per item of the winning response of its feed per
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +31,17 @@ FUEL_TABLES = {"production_plan": "production_plan", "available_capacity": "avai
                "realtime_generation": "realtime_generation"}
 
 
-SALES_FEEDS = ("price_independent_offer", "block_selling", "sales_order_volume", "clearing_quantity",
-               "matched_flexible_offer")
+# Output column -> payload field of each sales feed.
+SALES_COLUMNS = {
+    "price_independent_offer": {"price_independent_sales": "priceIndependentOfferQuantity"},
+    "block_selling": {"matched_block_sales": "matchedBlockQuantity", "unmatched_block_sales": "unmatchedBlockQuantity"},
+    "sales_order_volume": {"total_sales_offer": "salesOrderVolume"},
+    "clearing_quantity": {"total_sales_matched_offer": "matchedOffers"},
+    "matched_flexible_offer": {"matched_flexible_sales": "matchedFlexibleSellingOfferQuantity"},
+}
+SALES_FEEDS = tuple(SALES_COLUMNS)
+SALES_OFFER_COLUMNS = ["total_sales_offer", "total_sales_matched_offer", "price_independent_sales", "unmatched_block_sales",
+                       "matched_block_sales", "unmatched_hourly_sales", "matched_hourly_sales", "matched_flexible_sales"]
 
 
 def _responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,34 +50,31 @@ def _responses(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- from shared winning items (see sources.market.winning_items) -------------
 
-def yal_of(items: DataFrame) -> DataFrame:
+def yal_of(items: DataFrame, ids: Sequence[str] = ("zone",)) -> DataFrame:
     """Up-regulation summary; ``yal_total`` is NULL if any coded volume is."""
-    df = feed_rows(items, "order_summary_up", YAL_COLUMNS)
+    df = feed_rows(items, "order_summary_up", YAL_COLUMNS, ids)
     return df.withColumn("yal_total", F.col("yal0") + F.col("yal1") + F.col("yal2"))
 
 
-def fuel_of(items: DataFrame, feed: str) -> DataFrame:
-    return feed_rows(items, feed, FUEL_COLUMNS)
+def fuel_of(items: DataFrame, feed: str, ids: Sequence[str] = ("zone",)) -> DataFrame:
+    return feed_rows(items, feed, FUEL_COLUMNS, ids)
 
 
-def single_measure_of(items: DataFrame, table: str) -> DataFrame:
+def single_measure_of(items: DataFrame, table: str, ids: Sequence[str] = ("zone",)) -> DataFrame:
     feed, columns = SINGLE_MEASURE_TABLES[table]
-    return feed_rows(items, feed, columns)
+    return feed_rows(items, feed, columns, ids)
 
 
 def sales_offer_of(items: DataFrame) -> DataFrame:
-    """Five sales feeds joined on (zone, date); an hour missing from any feed is
+    """Five sales feeds joined on (zone, date); see ``join_sales_feeds``."""
+    return join_sales_feeds({feed: feed_rows(items, feed, columns) for feed, columns in SALES_COLUMNS.items()})
+
+
+def join_sales_feeds(parts: dict[str, DataFrame]) -> DataFrame:
+    """Hourly sales from the rows of the five sales feeds; an hour missing from any feed is
     absent. Matched hourly = matched offers - price independent - matched block -
     matched flexible; unmatched hourly = offered - matched offers - unmatched block."""
-    parts = [
-        feed_rows(items, "price_independent_offer", {"price_independent_sales": "priceIndependentOfferQuantity"}),
-        feed_rows(items, "block_selling", {"matched_block_sales": "matchedBlockQuantity",
-                                           "unmatched_block_sales": "unmatchedBlockQuantity"}),
-        feed_rows(items, "sales_order_volume", {"total_sales_offer": "salesOrderVolume"}),
-        feed_rows(items, "clearing_quantity", {"total_sales_matched_offer": "matchedOffers"}),
-        feed_rows(items, "matched_flexible_offer", {"matched_flexible_sales": "matchedFlexibleSellingOfferQuantity"}),
-    ]
-    joined = reduce(lambda a, b: a.join(b, ["zone", "date"], "inner"), parts)
+    joined = reduce(lambda a, b: a.join(b, ["zone", "date"], "inner"), [parts[feed] for feed in SALES_FEEDS])
     c = F.col
     return joined.select(
         "zone", "date", "total_sales_offer", "total_sales_matched_offer", "price_independent_sales",
@@ -166,11 +173,11 @@ REALTIME_CONSUMPTION_TABLE_SQL = feed_items_sql(*SINGLE_MEASURE_TABLES["realtime
 SMF_TABLE_SQL = feed_items_sql(*SINGLE_MEASURE_TABLES["smf"])
 PTF_TABLE_SQL = feed_items_sql(*SINGLE_MEASURE_TABLES["ptf"])
 SALES_OFFER_TABLE_SQL = f"""
-with pio as ({feed_items_sql('price_independent_offer', {'price_independent_sales': 'priceIndependentOfferQuantity'})}),
-     blk as ({feed_items_sql('block_selling', {'matched_block_sales': 'matchedBlockQuantity', 'unmatched_block_sales': 'unmatchedBlockQuantity'})}),
-     sov as ({feed_items_sql('sales_order_volume', {'total_sales_offer': 'salesOrderVolume'})}),
-     clr as ({feed_items_sql('clearing_quantity', {'total_sales_matched_offer': 'matchedOffers'})}),
-     flx as ({feed_items_sql('matched_flexible_offer', {'matched_flexible_sales': 'matchedFlexibleSellingOfferQuantity'})})
+with pio as ({feed_items_sql('price_independent_offer', SALES_COLUMNS['price_independent_offer'])}),
+     blk as ({feed_items_sql('block_selling', SALES_COLUMNS['block_selling'])}),
+     sov as ({feed_items_sql('sales_order_volume', SALES_COLUMNS['sales_order_volume'])}),
+     clr as ({feed_items_sql('clearing_quantity', SALES_COLUMNS['clearing_quantity'])}),
+     flx as ({feed_items_sql('matched_flexible_offer', SALES_COLUMNS['matched_flexible_offer'])})
 select zone, date, total_sales_offer, total_sales_matched_offer, price_independent_sales,
        unmatched_block_sales, matched_block_sales,
        total_sales_offer - total_sales_matched_offer - unmatched_block_sales as unmatched_hourly_sales,

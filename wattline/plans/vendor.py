@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions.time import day_start, hours_between, lead_days, month_label
 from wattline.operators import sinks
+from wattline.operators.store import TableStore
 from wattline.operators.scores import error_stats
 from wattline.operators.windows import latest_per_group, value_hours_before
 from wattline.plans.market_tables import (PTF_TABLE_SQL, REALTIME_CONSUMPTION_TABLE_SQL,
@@ -38,29 +39,37 @@ def receipt_midpoint(forecasts: DataFrame) -> dt.datetime:
 
 # -- stored latest vintage --------------------------------------------------
 
-def latest_value_rows(forecasts: DataFrame, as_of=None, fail_on_null: bool = True) -> DataFrame:
-    """Latest issue per (zone, series, valid) of the seven point feeds, as the
-    stored value. With ``fail_on_null`` a NULL forecast fails the job."""
-    latest = latest_issue_per_hour(forecasts, POINT_SERIES, as_of)
-    value = whole_value(F.col("series"), F.col("forecast"))
-    if fail_on_null:
-        value = F.when(F.col("forecast").isNull(),
-                       F.raise_error(F.format_string("null forecast for %s %s %s", F.col("zone"), F.col("series"),
-                                                     F.col("valid").cast("string")))).otherwise(value)
-    return latest.select("zone", "series", "valid", "issued_at", value.alias("value"))
+def latest_value_rows(forecasts: DataFrame, as_of=None, series=POINT_SERIES) -> DataFrame:
+    """The stored value of each (zone, series, valid): that of the latest issue with a
+    forecast for the hour, received by ``as_of``. A NULL forecast replaces nothing."""
+    latest = latest_issue_per_hour(forecasts.where(F.col("forecast").isNotNull()), series, as_of)
+    return latest.select("zone", "series", "valid", "issued_at", whole_value(F.col("series"), F.col("forecast")).alias("value"))
 
 
-def store_latest_values(rows: DataFrame, store: str, staging: str) -> DataFrame:
-    """One stored table per series (a ``series`` partition), hours replaced by key."""
-    batch = rows.withColumn("day", F.to_date("valid"))
-    return sinks.replace_by_key(batch, f"{store}/vendor_latest", ["zone", "series", "valid"], staging,
-                                partitions=("series", "day")).drop("day")
+def null_forecasts(forecasts: DataFrame, as_of=None) -> DataFrame:
+    """Rows of the point feeds without a forecast, each once: set aside to ask the vendor for them again."""
+    rows = forecasts.where(F.col("series").isin(list(POINT_SERIES)) & F.col("forecast").isNull())
+    if as_of is not None:
+        rows = rows.where(F.col("received_at") <= F.lit(as_of))
+    return with_valid(rows).select("zone", "series", "valid", "issued_at", "received_at").distinct()
+
+
+def run_forecast_load(forecasts: DataFrame, store: str, staging: str, as_of=None) -> DataFrame:
+    """Store the latest values, one table per series, and set the rows without a forecast aside. Returns the values."""
+    spark = forecasts.sparkSession
+    batch = sinks.stage(latest_value_rows(forecasts, as_of).withColumn("day", F.to_date("valid")), f"{staging}/values")
+    aside = sinks.stage(null_forecasts(forecasts, as_of).withColumn("day", F.to_date("valid")), f"{staging}/aside")
+    with TableStore(spark, store).change() as change:
+        for series in POINT_SERIES:
+            change.replace(f"vendor_{series}", batch.where(F.col("series") == series).drop("series"), ["zone", "valid"])
+        change.replace("vendor_null_forecasts", aside, ["zone", "series", "valid", "issued_at", "received_at"])
+    return batch.drop("day")
 
 
 def vendor_forecast_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the latest vendor forecast per zone, series and valid hour; fails on a NULL forecast."""
+    """Store the latest vendor forecast per zone, series and valid hour."""
     run = run_folder(spark, "vendor_forecast_load")
-    return store_latest_values(latest_value_rows(_forecasts(spark, folder)), f"{run}/tables", f"{run}/staging")
+    return run_forecast_load(_forecasts(spark, folder), f"{run}/tables", f"{run}/staging")
 
 
 def as_of_rows(forecasts: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -126,8 +135,7 @@ def generation_rows(forecasts: DataFrame) -> DataFrame:
     """Hourly demand, wind, hydro and solar per zone from the stored latest values;
     an hour missing from any of the six feeds is absent. One aggregate replaces
     the six-way join: keys are unique per series after the latest-issue pick."""
-    latest = latest_issue_per_hour(forecasts, GENERATION_SERIES)
-    vals = latest.select("zone", "valid", "series", whole_value(F.col("series"), F.col("forecast")).alias("value"))
+    vals = latest_value_rows(forecasts, series=GENERATION_SERIES)
     aggs = [F.max(F.when(F.col("series") == s, F.col("value"))).alias(s) for s in GENERATION_SERIES]
     aggs.append(F.count_distinct("series").alias("_feeds"))
     wide = vals.groupBy("zone", F.col("valid").alias("date")).agg(*aggs).where(F.col("_feeds") == len(GENERATION_SERIES))
@@ -189,7 +197,10 @@ def store_band(rows: DataFrame, as_of: dt.datetime, store: str, staging: str) ->
     if target is None:
         return rows
     batch = rows.withColumn("day", F.to_date("date"))
-    new = sinks.append_once(batch, f"{store}/price_band_d{target[0]}", ["zone", "day"], staging, partitions=("day",))
+    name = f"price_band_d{target[0]}"
+    with TableStore(rows.sparkSession, store).change() as change:
+        new = sinks.stage(change.missing(name, batch, ["zone", "day"], ["day"]), f"{staging}/new")
+        change.append(name, new, ["day"])
     return new.drop("day")
 
 
@@ -334,8 +345,10 @@ def vintage_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
     rows = snapshot_history_rows(f, last_issue_day(f)).drop("snapshot_day")
     run = run_folder(spark, "vintage_snapshot_load")
     batch = rows.withColumn("day", F.to_date("date"))
-    stored = sinks.replace_by_key(batch, f"{run}/tables/historical_forecast", ["zone", "date"], f"{run}/staging")
-    return stored.drop("day")
+    batch = sinks.stage(batch, f"{run}/staging/batch")
+    with TableStore(spark, f"{run}/tables").change() as change:
+        change.replace("historical_forecast", batch, ["zone", "date"])
+    return batch.drop("day")
 
 
 # -- reference SQL --------------------------------------------------------------
@@ -360,6 +373,10 @@ def _midpoint_sql() -> str:
             "from vendor_forecasts)")
 
 
+VENDOR_FORECAST_LOAD_SQL = f"""
+select zone, series, valid, issued_at, {_whole_sql()} as value
+from {_latest_sql(f"series in ({_POINTS}) and forecast is not null")}
+"""
 LATEST_VINTAGE_AS_OF_SQL = f"""
 select zone, series, valid, issued_at, forecast, (epoch(valid) - epoch(issued_at)) / 3600.0 as lead_hours
 from {_latest_sql(f"received_at <= {_midpoint_sql()}")}
@@ -383,7 +400,7 @@ from vendor_forecasts v left join slot using (series) group by 1, 2, 3
 """
 _GEN = ", ".join(repr(s) for s in GENERATION_SERIES)
 GENERATION_FORECAST_JOIN_SQL = f"""
-with l as (select zone, valid, series, {_whole_sql()} as value from {_latest_sql(f"series in ({_GEN})")}),
+with l as (select zone, valid, series, {_whole_sql()} as value from {_latest_sql(f"series in ({_GEN}) and forecast is not null")}),
 w as (select zone, valid as date,
          max(case when series = 'demand' then value end) demand, max(case when series = 'wind' then value end) wind,
          max(case when series = 'dam_hydro' then value end) dam, max(case when series = 'runofriver_hydro' then value end) ror,

@@ -134,11 +134,11 @@ def winning_items(responses: DataFrame, feeds: Sequence[str], as_of=None) -> Dat
     return explode_items(latest_usable(responses, fields, list(feeds), as_of), keep=("feed", "zone"))
 
 
-def feed_rows(items: DataFrame, feed: str, columns: dict[str, str]) -> DataFrame:
-    """The hourly rows of ``feed`` from winning items: ``zone``, wall-clock
+def feed_rows(items: DataFrame, feed: str, columns: dict[str, str], ids: Sequence[str] = ("zone",)) -> DataFrame:
+    """The hourly rows of ``feed`` from winning items: the ``ids`` columns, wall-clock
     ``date`` and each ``columns`` output name from its payload field as a double."""
     return items.where(F.col("feed") == feed).select(
-        "zone", wall_clock("date").alias("date"), *[to_double(src).alias(out) for out, src in columns.items()])
+        *ids, wall_clock("date").alias("date"), *[to_double(src).alias(out) for out, src in columns.items()])
 
 
 def feed_items(responses: DataFrame, feed: str, columns: dict[str, str], as_of=None) -> DataFrame:

@@ -1,16 +1,18 @@
 """Keep the hourly market tables current as responses land.
 
-The store holds the winning usable response of every (feed, zone, request_start) with
-the measures of all its hours. Each micro-batch is merged into it: the later fetch
-(ties to the larger response_id) replaces the older response whole, whatever order
-responses land in, and one without items leaves none of the older hours. The merge is
-idempotent, so a micro-batch replayed after a failure changes nothing, and progress is
+The store holds the ten hourly tables, the five sales feeds that one of them joins, and for every
+(feed, zone, request_start) which usable response won and the hours it covers. In each micro-batch
+the later fetch (ties to the larger response_id) replaces the older response whole, whatever order
+responses land in, and one without items leaves none of the older hours. Rows carry the request
+they come from, so only partitions with new or vanished hours are read and written, and the joined
+sales table is made anew for the changed hours alone. All tables are published together. A response
+that already won changes nothing, so a micro-batch replayed after a failure does no harm; progress is
 checkpointed by the file source.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,40 +20,73 @@ from pyspark.sql.types import StructType
 
 from wattline.functions.time import wall_clock
 from wattline.operators import sinks
-from wattline.operators.windows import latest_per_group
-from wattline.plans.market_tables import FUEL_TABLES, SINGLE_MEASURE_TABLES, fuel_of, sales_offer_of, single_measure_of, yal_of
+from wattline.operators.store import Change, TableStore, as_values
+from wattline.plans.loads import concurrently
+from wattline.plans.market_tables import (FUEL_TABLES, SALES_COLUMNS, SINGLE_MEASURE_TABLES, fuel_of, join_sales_feeds,
+                                          single_measure_of, yal_of)
 from wattline.session import run_folder
-from wattline.sources.market import FEEDS, RESPONSE_KEY, explode_items, latest_usable
+from wattline.sources.market import FEEDS, RESPONSE_KEY, explode_items, feed_rows, latest_usable
 
 ITEM_FIELDS = ("date", *dict.fromkeys(m for feed in FEEDS.values() for m in feed.measures))
-# State partitions: a feed's month of request days. A micro-batch of a daily run
-# touches the last days of at most two months per feed; month folders keep files
-# large where day folders of one feed would hold only zones x 24 rows.
-STATE_PARTITIONS = ("feed", "month")
+# A feed's month of request days: a micro-batch of a daily run touches two months per feed at most.
+WINNER_PARTITIONS = ("feed", "month")
+# Rows of the hourly tables keep the request that they come from.
+REQUEST = ("zone", "request_start")
+
+# Feed and builder of each table that comes from one feed.
+HOURLY: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
+    "yal": ("order_summary_up", lambda items: yal_of(items, REQUEST)),
+    **{table: (feed, lambda items, feed=feed: fuel_of(items, feed, REQUEST)) for table, feed in FUEL_TABLES.items()},
+    **{table: (feed, lambda items, table=table: single_measure_of(items, table, REQUEST))
+       for table, (feed, _) in SINGLE_MEASURE_TABLES.items()},
+}
+SALES_PARTS = {feed: f"sales_{feed}" for feed in SALES_COLUMNS}
 
 
 def winning_responses(responses: DataFrame) -> DataFrame:
-    """The winning responses with their parsed items, possibly none."""
+    """The winning responses with their parsed items, possibly none, and the hours these are for."""
     return latest_usable(responses, fields=ITEM_FIELDS).select(
-        *RESPONSE_KEY, "fetched_at", "response_id", "items", F.date_format(wall_clock("request_start"), "yyyy-MM").alias("month"))
+        *RESPONSE_KEY, "fetched_at", "response_id", "items", F.date_format(wall_clock("request_start"), "yyyy-MM").alias("month"),
+        F.array_distinct(F.transform("items", lambda item: wall_clock(item["date"]))).alias("hours"))
+
 
+def newly_won(change: Change, batch: DataFrame) -> DataFrame:
+    """Responses of the batch that replace a stored one or are the first for their request, with the ``old_hours`` they replace."""
+    stored = change.read("winners", batch, WINNER_PARTITIONS)
+    if stored is None:
+        return batch.withColumn("old_hours", F.array().cast("array<timestamp_ntz>"))
+    old = stored.select(*RESPONSE_KEY, F.struct("fetched_at", "response_id").alias("_old"), F.col("hours").alias("old_hours"))
+    newer = F.col("_old").isNull() | (F.struct("fetched_at", "response_id") > F.col("_old"))
+    return (batch.join(old, list(RESPONSE_KEY), "left").where(newer).drop("_old")
+            .withColumn("old_hours", F.coalesce("old_hours", F.array().cast("array<timestamp_ntz>"))))
 
-def merge_revisions(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Next state of the partitions that the batch touches: the newest response of each key."""
-    touched = stored.join(batch.select(*STATE_PARTITIONS).distinct(), list(STATE_PARTITIONS), "left_semi")
-    return latest_per_group(touched.unionByName(batch), RESPONSE_KEY, [F.col("fetched_at").desc(), F.col("response_id").desc()])
 
+def update_sales(change: Change, won: DataFrame) -> None:
+    """Join the five sales feeds anew for the hours that the newly won responses brought or took away."""
+    hours = (won.where(F.col("feed").isin(list(SALES_COLUMNS))).select("zone", F.explode(F.array_union("hours", "old_hours")).alias("date"))
+             .where(F.col("date").isNotNull()).distinct().withColumn("day", F.to_date("date")))
+    days = hours.select("day").distinct().collect()
+    parts = {feed: change.read(name, hours).join(hours.select("zone", "date"), ["zone", "date"], "left_semi").drop("request_start", "day")
+             for feed, name in SALES_PARTS.items()}
+    change.replace("sales_offer", join_sales_feeds(parts).withColumn("day", F.to_date("date")), ["zone", "date"], gone=hours, within=days)
 
-def apply_batch(batch_responses: DataFrame, state_path: str, staging: str) -> None:
-    """Merge one micro-batch into the state; only touched partitions are rewritten."""
-    spark = batch_responses.sparkSession
+
+def apply_batch(batch_responses: DataFrame, store: TableStore, staging: str) -> None:
+    """Bring all tables up to date with one micro-batch."""
     batch = sinks.stage(winning_responses(batch_responses), f"{staging}/batch")
-    if sinks.stored_exists(spark, state_path):
-        nxt = sinks.stage(merge_revisions(sinks.read_stored(spark, state_path, batch.schema), batch), f"{staging}/next")
-    else:
-        nxt = batch
-    (sinks.by_partition(nxt, STATE_PARTITIONS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*STATE_PARTITIONS).parquet(state_path))
+    with store.change() as change:
+        won = sinks.stage(newly_won(change, batch), f"{staging}/won")
+        change.replace("winners", won.drop("items", "old_hours"), RESPONSE_KEY, WINNER_PARTITIONS)
+        items = explode_items(won, keep=("feed", *REQUEST))
+
+        def job(name: str, feed: str, rows: DataFrame) -> Callable[[], None]:
+            gone = won.where(F.col("feed") == feed).select(*REQUEST, F.explode("old_hours").alias("hour")).select(
+                *REQUEST, F.to_date("hour").alias("day")).distinct()
+            return lambda: change.replace(name, rows.withColumn("day", F.to_date("date")), REQUEST, gone=gone)
+        tables = {name: (feed, build(items)) for name, (feed, build) in HOURLY.items()}
+        tables |= {SALES_PARTS[feed]: (feed, feed_rows(items, feed, columns, REQUEST)) for feed, columns in SALES_COLUMNS.items()}
+        concurrently({name: job(name, feed, rows) for name, (feed, rows) in tables.items()})
+        update_sales(change, won)
 
 
 def run_revision_stream(spark: SparkSession, source: str, schema: StructType, glob: str | None, store: str,
@@ -65,7 +100,7 @@ def run_revision_stream(spark: SparkSession, source: str, schema: StructType, gl
     stream = reader.parquet(source)
 
     def each(df: DataFrame, batch_id: int) -> None:
-        apply_batch(df, f"{store}/revisions", f"{store}/_staging/{batch_id}")
+        apply_batch(df, TableStore(spark, store), f"{store}/_staging/{batch_id}")
 
     q = (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
                .trigger(availableNow=True).start())
@@ -73,20 +108,14 @@ def run_revision_stream(spark: SparkSession, source: str, schema: StructType, gl
 
 
 def revision_state(spark: SparkSession, store: str) -> DataFrame:
-    """One row per (feed, zone, hour) of the state, with the winning response."""
-    items = explode_items(spark.read.parquet(f"{store}/revisions"))
-    return items.select("feed", "zone", wall_clock("date").alias("date"), "fetched_at", "response_id").distinct()
+    """One row per (feed, zone, hour) of the stored tables, with the winning response."""
+    return TableStore(spark, store).read("winners").select("feed", "zone", F.explode("hours").alias("date"), "fetched_at", "response_id").distinct()
 
 
 def stored_values(spark: SparkSession, store: str) -> DataFrame:
     """(table_name, zone, date, measure, value): every measure of the stored hourly tables."""
-    items = explode_items(spark.read.parquet(f"{store}/revisions"), keep=("feed", "zone"))
-    tables = {"yal": yal_of(items), "sales_offer": sales_offer_of(items),
-              **{table: fuel_of(items, feed) for table, feed in FUEL_TABLES.items()},
-              **{table: single_measure_of(items, table) for table in SINGLE_MEASURE_TABLES}}
-    return reduce(DataFrame.unionByName, [
-        rows.unpivot(["zone", "date"], [c for c in rows.columns if c not in ("zone", "date")], "measure", "value")
-        .select(F.lit(table).alias("table_name"), "zone", "date", "measure", "value") for table, rows in tables.items()])
+    tables = TableStore(spark, store)
+    return as_values({name: tables.read(name).drop("request_start", "day") for name in (*HOURLY, "sales_offer")})
 
 
 def _streamed(spark: SparkSession, folder: str, job: str) -> str:

@@ -1,32 +1,45 @@
 """Append polled outage messages, each payload once, from a stream of polls.
 
-Each micro-batch collapses its own repeats, drops payloads stored by earlier
-micro-batches (NULL equal to NULL) and writes the rest into a folder named by
-its batch id. A replayed micro-batch overwrites only its own folder, so the
-append-only table has no duplicates after a restart from the checkpoint.
+The stored messages are partitioned by the day on which their outage starts. A micro-batch
+collapses its own repeats and is compared with the stored messages of its start days only (NULL
+equal to NULL), however long the history is. New payloads are appended. A payload that an earlier
+poll, landing late, had already returned gets that poll's time. Each micro-batch is published in
+one step and finds nothing new when it is replayed.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattline.functions.time import wall_clock
 from wattline.operators import sinks
-from wattline.operators.sets import anti_join_null_safe
+from wattline.operators.store import TableStore
 from wattline.session import run_folder
 from wattline.sources.outages import PAYLOAD, distinct_payloads
 
+TABLE = "market_messages"
+
 
-def append_batch(batch: DataFrame, batch_id: int, table: str, staging: str) -> None:
-    spark = batch.sparkSession
-    fresh = distinct_payloads(batch)
-    if sinks.stored_exists(spark, table):
-        earlier = spark.read.parquet(table).where(F.col("batch_id") < batch_id).select(*PAYLOAD)
-        fresh = anti_join_null_safe(fresh, earlier, PAYLOAD)
-    staged = sinks.stage(fresh, f"{staging}/{batch_id}")
-    (staged.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table))
+def append_batch(batch: DataFrame, store: TableStore, staging: str) -> None:
+    """Store the payloads of one micro-batch that are new or were polled earlier than known."""
+    polled = sinks.stage(distinct_payloads(batch).withColumn("day", F.to_date(wall_clock("case_start"))), f"{staging}/polled")
+    with store.change() as change:
+        stored = change.read(TABLE, polled)
+        if stored is None:
+            change.append(TABLE, polled, ["day"])
+            return
+        known = stored.select(*[F.col(c).alias(f"_{c}") for c in PAYLOAD], F.col("first_polled").alias("_known"))
+        same = reduce(lambda a, b: a & b, [polled[c].eqNullSafe(known[f"_{c}"]) for c in PAYLOAD])
+        news = polled.join(known, same, "left").where("_known is null or first_polled < _known").select(*polled.columns, "_known")
+        news = sinks.stage(news, f"{staging}/news")
+        change.append(TABLE, news.where("_known is null").drop("_known"), ["day"])
+        earlier = news.where("_known is not null").drop("_known")
+        if not earlier.isEmpty():
+            change.replace(TABLE, earlier, PAYLOAD)
 
 
 def run_message_stream(spark: SparkSession, source: str, schema: StructType, glob: str | None, store: str,
@@ -38,13 +51,13 @@ def run_message_stream(spark: SparkSession, source: str, schema: StructType, glo
         reader = reader.option("maxFilesPerTrigger", max_files)
     stream = reader.parquet(source)
     q = (stream.writeStream
-               .foreachBatch(lambda df, i: append_batch(df, i, f"{store}/market_messages", f"{store}/_staging"))
+               .foreachBatch(lambda df, i: append_batch(df, TableStore(spark, store), f"{store}/_staging/{i}"))
                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
 def stored_messages(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(f"{store}/market_messages").drop("batch_id")
+    return TableStore(spark, store).read(TABLE).drop("day")
 
 
 def stream_outage_messages(spark: SparkSession, folder: str) -> DataFrame:
