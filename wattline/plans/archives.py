@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wattline.operators import sinks
 from wattline.operators.store import TableStore
+from wattline.plans.market_tables import single_measure_rows
 from wattline.session import run_folder
 from wattline.sources.archives import ISSUE_HOUR, band_records, parsed_members
 from wattline.sources.tables import read_table
@@ -44,7 +45,12 @@ def reference_rows(archives: DataFrame, ref_day: dt.date | None = None) -> DataF
     """Band hours per reference day R: the vintage issued on R-1 at the product's
     slot hour (revisions never count), hours on R to R+4, both products aligned
     on (zone, date), with lead day 1 to 5."""
-    rec = band_records(parsed_members(archives))
+    names = r"^(?!.*post).*_\d{12}"
+    if ref_day is not None:
+        issue_day = ref_day - dt.timedelta(days=1)
+        archives = archives.where(F.col("month") == f"{issue_day:%Y-%m}")
+        names = rf"^(?!.*post).*_{issue_day:%Y%m%d}\d{{4}}"
+    rec = band_records(parsed_members(archives, names))
     rec = rec.where(~F.col("is_post") & (F.hour("issue") == _slot_hour()) & (F.minute("issue") == 0))
     rec = rec.withColumn("ref_day", F.date_add(F.to_date("issue"), 1))
     if ref_day is not None:
@@ -59,8 +65,8 @@ def reference_rows(archives: DataFrame, ref_day: dt.date | None = None) -> DataF
 
 
 def last_reference_day(archives: DataFrame) -> dt.date:
-    """The day after the latest issue in the archives."""
-    last = parsed_members(archives).where(~F.col("is_post")).agg(F.max("issue")).first()[0]
+    """The day after the latest issue in the archives, read from their directories."""
+    last = parsed_members(archives, texts=False).where(~F.col("is_post")).agg(F.max("issue")).first()[0]
     return last.date() + dt.timedelta(days=1)
 
 
@@ -99,6 +105,29 @@ def lead_day_split(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("zone", "date", "lead_day", "forecast_ens_avg", "forecast_ensext_avg")
 
 
+PRODUCT_BANDS = {p: [f"forecast_{p}_{c}" for c in BAND_COLUMNS] for p in ISSUE_HOUR}
+
+
+def ensemble_skill_rows(bands: DataFrame, consumption: DataFrame) -> DataFrame:
+    """Coverage, width and error of each product's band per zone and lead day.
+
+    An hour counts for a product with all of its three values and a consumption, once per reference day."""
+    products = F.array(*[F.struct(F.lit(p).alias("product"), *[F.col(c).alias(n) for c, n in zip(cols, BAND_COLUMNS)])
+                         for p, cols in PRODUCT_BANDS.items()])
+    actual = consumption.groupBy("zone", "date").agg(F.max("consumption").alias("actual"))
+    rows = bands.select("zone", "date", "lead_day", F.inline(products)).join(actual, ["zone", "date"]).dropna(subset=[*BAND_COLUMNS, "actual"])
+    error = F.col("avg") - F.col("actual")
+    return rows.groupBy("zone", "product", "lead_day").agg(
+        F.count(F.lit(1)).alias("hours"), F.avg(F.col("actual").between(F.col("low"), F.col("high")).cast("double")).alias("share_inside"),
+        F.avg(F.col("high") - F.col("low")).alias("mean_width"), F.avg(F.abs(error)).alias("mae"), F.avg(error).alias("bias"))
+
+
+def ensemble_demand_skill(spark: SparkSession, folder: str) -> DataFrame:
+    """The two archived ensemble demand products against realised consumption."""
+    responses = read_table(spark, folder, "market_responses")
+    return ensemble_skill_rows(reference_rows(_archives(spark, folder)), single_measure_rows(responses, "realtime_consumption"))
+
+
 def demand_archive_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Bands of every reference day the archives allow, written by lead day."""
     rows = reference_rows(_archives(spark, folder))

@@ -10,18 +10,22 @@ from pyspark.sql import functions as F
 
 from wattline.functions.time import hours_between, wall_clock
 from wattline.operators.grid import regular_grid
+from wattline.operators.store import TableStore
 from wattline.operators.windows import lag_rows, trailing_mean, trim_trailing_zeros
 from wattline.plans.market_sql import ITEM_DATE, item_num
 from wattline.plans.market_tables import PTF_TABLE_SQL, YAL_TABLE_SQL, single_measure_of, yal_of, yal_rows
 from wattline.plans.outages import DAILY_OUTAGE_SQL, daily_outage_rows
 from wattline.plans.prices import PRICE_SPINE_SQL, REGULAR_HOURLY_GRID_SQL, SPINE_FEEDS, spine_of, spine_rows
 from wattline.plans.vendor import GENERATION_FORECAST_JOIN_SQL, generation_rows
+from wattline.plans.weather import WEATHER_LOAD_SQL, weather_rows
+from wattline.session import run_folder
 from wattline.sources.market import winning_items
 from wattline.sources.tables import read_table
 
 BY = ["zone"]
 TS = "date"
 WARM_UP_HOURS = 168
+MARKET_OFFSET_HOURS = 3
 HOLDOUT_HOURS = 72
 MEAN_WINDOWS = (3, 6, 12)
 # Market feeds the feature table reads: both prices and the up-regulation summary.
@@ -224,6 +228,29 @@ def feature_table(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("zone", "date", *FEATURE_COLUMNS)
 
 
+WEATHER_COLUMNS = ("temperature", "wind_speed", "cloud_cover")
+
+
+def zone_weather_rows(weather: DataFrame) -> DataFrame:
+    """Mean weather over each zone's locations, by market time, which is three hours ahead of the weather's UTC."""
+    market_time = F.col("date") + F.expr(f"INTERVAL {MARKET_OFFSET_HOURS} HOURS")
+    return weather.groupBy("zone", market_time.alias("date")).agg(*[F.avg(c).alias(c) for c in WEATHER_COLUMNS])
+
+
+def zone_weather_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Zone-mean temperature, wind speed and cloud cover of every hour of the feature table.
+
+    The whole feature table is stored with these columns added, by month."""
+    t = lambda n: read_table(spark, folder, n)
+    rows = feature_rows(t("market_responses"), t("vendor_forecasts"), t("outage_messages"), t("holidays"), t("ramadan_days"))
+    rows = rows.join(zone_weather_rows(weather_rows(t("weather_arrays"), t("wx_codes"))), ["zone", "date"], "left")
+    rows = rows.select("zone", "date", *FEATURE_COLUMNS, *WEATHER_COLUMNS, F.date_format("date", "yyyy-MM").alias("month"))
+    store = TableStore(spark, f"{run_folder(spark, 'zone_weather_features')}/tables")
+    with store.change() as change:
+        change.append("feature_table", rows, ["month"])
+    return store.read("feature_table").select("zone", "date", *WEATHER_COLUMNS)
+
+
 TARGET_SERIES_SQL = f"""
 with y as (select zone, date, net as system_direction from ({YAL_TABLE_SQL})),
 l as (select zone, max(case when system_direction is not null and system_direction <> 0 then date end) as last from y group by zone)
@@ -334,3 +361,10 @@ select * exclude (rn) from f where rn > {WARM_UP_HOURS}
 
 
 FEATURE_TABLE_SQL = _feature_table_sql()
+ZONE_WEATHER_FEATURES_SQL = f"""
+with b as (select zone, min(date) + interval {WARM_UP_HOURS} hour as lo, max(date) as hi from ({PTF_TABLE_SQL}) group by zone),
+h as (select zone, unnest(generate_series(lo, hi, interval 1 hour)) as date from b),
+w as (select zone, date + interval {MARKET_OFFSET_HOURS} hour as date, avg(temperature) as temperature, avg(wind_speed) as wind_speed, avg(cloud_cover) as cloud_cover
+      from ({WEATHER_LOAD_SQL}) group by 1, 2)
+select h.zone, h.date, w.temperature, w.wind_speed, w.cloud_cover from h left join w using (zone, date)
+"""

@@ -9,8 +9,9 @@ the executors, one archive per task slot; the JSON is parsed by Spark.
 from __future__ import annotations
 
 import io
+import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,7 +20,6 @@ from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, Str
 
 from wattline.functions.numeric import to_double
 from wattline.functions.time import wall_clock
-from wattline.operators.windows import latest_per_group
 from wattline.session import ship_package
 
 MEMBER_SCHEMA = StructType([
@@ -41,44 +41,51 @@ MEMBER_PATTERN = r"^(\d+)_(\d{12})"
 MEMBERS_PER_CHUNK = 64
 
 
-def _unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Members of each archive, emitted in chunks so only a few member texts are
-    held at a time, however large an archive is."""
-    for pdf in batches:
-        out = []
-        for row in pdf.itertuples(index=False):
-            with zipfile.ZipFile(io.BytesIO(row.content)) as z:
-                for info in z.infolist():
-                    if info.is_dir():
-                        continue
-                    out.append((row.archive_id, row.zone, row.product, row.month, info.filename,
-                                z.read(info).decode("utf-8")))
-                    if len(out) >= MEMBERS_PER_CHUNK:
-                        yield pd.DataFrame(out, columns=MEMBER_SCHEMA.names)
-                        out = []
-        if out:
-            yield pd.DataFrame(out, columns=MEMBER_SCHEMA.names)
+def _unzip(names: str, texts: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Members of each archive whose name matches, with their text or without.
+
+    The directory at an archive's end gives the names; only members that match are unpacked.
+    They are emitted in chunks, so few texts are held at a time, however large an archive is."""
+    wanted = re.compile(names)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = []
+            for row in pdf.itertuples(index=False):
+                with zipfile.ZipFile(io.BytesIO(row.content)) as z:
+                    for info in z.infolist():
+                        if info.is_dir() or not wanted.search(info.filename):
+                            continue
+                        out.append((row.archive_id, row.zone, row.product, row.month, info.filename,
+                                    z.read(info).decode("utf-8") if texts else None))
+                        if len(out) >= MEMBERS_PER_CHUNK:
+                            yield pd.DataFrame(out, columns=MEMBER_SCHEMA.names)
+                            out = []
+            if out:
+                yield pd.DataFrame(out, columns=MEMBER_SCHEMA.names)
+    return run
 
 
 def distinct_archives(archives: DataFrame) -> DataFrame:
-    """A repeated archive (same zone, product, month and content) once; content
-    is compared by digest, and the archive with the smallest id is kept."""
-    d = archives.withColumn("digest", F.sha2(F.col("content"), 256))
-    return latest_per_group(d, ["zone", "product", "month", "digest"], [F.col("archive_id").asc()]).drop("digest")
+    """A repeated archive (same zone, product, month and content) once: the one with the smallest id.
+
+    Only digests and ids cross the network; contents stay where they are read."""
+    kept = archives.groupBy("zone", "product", "month", F.sha2("content", 256)).agg(F.min("archive_id").alias("archive_id"))
+    return archives.join(kept.select("archive_id"), "archive_id", "left_semi")
 
 
-def members(archives: DataFrame) -> DataFrame:
-    """One row per member of each distinct archive: its name and JSON text."""
+def members(archives: DataFrame, names: str = "", texts: bool = True) -> DataFrame:
+    """One row per member of each distinct archive whose name matches ``names``: its name and JSON text."""
     ship_package(archives.sparkSession)
     a = distinct_archives(archives).select("archive_id", "zone", "product", "month", "content")
     # Arrow batches of a few archives each keep task memory to a few archives.
-    return a.mapInPandas(_unzip, MEMBER_SCHEMA)
+    return a.mapInPandas(_unzip(names, texts), MEMBER_SCHEMA)
 
 
-def parsed_members(archives: DataFrame) -> DataFrame:
-    """Members with the content id and issue time of their name, the revision
+def parsed_members(archives: DataFrame, names: str = "", texts: bool = True) -> DataFrame:
+    """Members whose name matches ``names``, with the content id and issue time of their name, the revision
     flag and the parsed JSON document."""
-    m = members(archives)
+    m = members(archives, names, texts)
     issue = F.to_timestamp_ntz(F.regexp_extract("member", MEMBER_PATTERN, 2), F.lit("yyyyMMddHHmm"))
     return m.select("archive_id", "zone", "product", "month", "member",
                     F.regexp_extract("member", MEMBER_PATTERN, 1).try_cast("int").alias("content_id"),
