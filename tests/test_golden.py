@@ -231,7 +231,12 @@ def test_csv_export_one_sorted_file_per_zone_and_horizon(spark, tmp_path):
     rows = [("Z", 1, D(2024, 1, 1, h), float(h), *[float(h) + q for q in QUANTILES]) for h in (3, 1, 2)]
     cols = "zone string, horizon int, date timestamp_ntz, point double, " + ", ".join(
         f"q{q:.2f}".replace(".", "_") + " double" for q in QUANTILES)
-    paths = export_csv(spark.createDataFrame(rows, cols), str(tmp_path / "csv"), str(tmp_path / "staging"))
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "notes.txt").write_text("stays")
+    for attempt, add in enumerate((5, 0)):  # the second export takes the place of the first
+        table = spark.createDataFrame([(*r[:3], r[3] + add, *r[4:]) for r in rows], cols)
+        paths = export_csv(table, str(tmp_path / "csv"), str(tmp_path / f"staging-{attempt}"))
+    assert (tmp_path / "csv" / "notes.txt").read_text() == "stays"
     assert [p.split("/")[-1] for p in paths] == ["t+1_2024-01-01T01_2024-01-01T03.csv"]
     with open(paths[0].replace("file:", "")) as fh:
         table = list(csvlib.reader(fh))

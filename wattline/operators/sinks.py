@@ -15,7 +15,9 @@ def by_partition(df: DataFrame, partitions: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *partitions) if partitions else df
 
 
-def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and read it back: a checkpoint in the shared folder."""
-    df.write.mode("overwrite").parquet(path)
+def stage(df: DataFrame, path: str, partitions: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back: a checkpoint in the shared folder.
+
+    With ``partitions``, a reader of some of their values reads only those files."""
+    by_partition(df, partitions).write.mode("overwrite").partitionBy(*partitions).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -145,7 +145,7 @@ class Change:
             folders = [partition_folder(partitions, values) for values in within]
         table = self._table(name, batch.schema)
         rows = batch
-        if gone is not None or any(f in table["partitions"] for f in folders):
+        if any(f in table["partitions"] for f in folders):
             rows = self.store._rows(name, table, folders).withColumn("_turn", F.lit(0)).unionByName(batch.withColumn("_turn", F.lit(1)))
             if gone is not None:
                 rows = rows.unionByName(gone.select(*dict.fromkeys([*keys, *partitions])).withColumn("_turn", F.lit(2)), allowMissingColumns=True)

@@ -35,8 +35,7 @@ def landed_items(responses: DataFrame, feeds: Sequence[str], staging: str) -> Da
     later = Window.partitionBy(*RESPONSE_KEY).orderBy("fetched_at", "response_id")
     landed = landed.withColumn("until", F.lead("fetched_at").over(later))
     items = explode_items(landed, keep=("feed", "zone", "fetched_at", "until")).withColumn("day", F.to_date(wall_clock("date")))
-    sinks.by_partition(items, ["day"]).write.partitionBy("day").parquet(f"{staging}/items")
-    return items.sparkSession.read.schema(items.schema).parquet(f"{staging}/items")
+    return sinks.stage(items, f"{staging}/items", ["day"])
 
 
 def load_window(items: DataFrame, unusable: DataFrame, store: TableStore, as_of: dt.datetime) -> None:

@@ -69,7 +69,7 @@ def concurrently(jobs: dict[str, Callable[[], object]]) -> dict[str, object]:
 def stage_batches(tables: dict[str, Builder], feeds, responses: DataFrame, staging: str) -> dict[str, DataFrame]:
     """Stage the winning items of all ``feeds`` in one pass over the bodies, then
     build and stage every table's batch from them, with its ``day`` column."""
-    items = sinks.stage(winning_items(responses, feeds), f"{staging}/_items")
+    items = sinks.stage(winning_items(responses, feeds), f"{staging}/items", ["feed"])
 
     def job(name: str, build: Builder) -> Callable[[], DataFrame]:
         return lambda: sinks.stage(build(items).withColumn("day", F.to_date("date")), f"{staging}/{name}/batch")

@@ -75,17 +75,22 @@ def apply_batch(batch_responses: DataFrame, store: TableStore, staging: str) ->
     """Bring all tables up to date with one micro-batch."""
     batch = sinks.stage(winning_responses(batch_responses), f"{staging}/batch")
     with store.change() as change:
-        won = sinks.stage(newly_won(change, batch), f"{staging}/won")
-        change.replace("winners", won.drop("items", "old_hours"), RESPONSE_KEY, WINNER_PARTITIONS)
-        items = explode_items(won, keep=("feed", *REQUEST))
+        won = sinks.stage(newly_won(change, batch.drop("items")), f"{staging}/won")
+        change.replace("winners", won.drop("old_hours"), RESPONSE_KEY, WINNER_PARTITIONS)
+        items = explode_items(batch.join(won.select("response_id"), "response_id", "left_semi"), keep=("feed", *REQUEST))
+        items = sinks.stage(items, f"{staging}/items", ["feed"])
+        days: dict[str, list] = {feed: [] for feed in FEEDS}
+        for feed, day in won.select("feed", F.explode(F.array_union("hours", "old_hours")).alias("hour")).select("feed", F.to_date("hour")).distinct().collect():
+            days[feed].append([day])
 
         def job(name: str, feed: str, rows: DataFrame) -> Callable[[], None]:
             gone = won.where(F.col("feed") == feed).select(*REQUEST, F.explode("old_hours").alias("hour")).select(
                 *REQUEST, F.to_date("hour").alias("day")).distinct()
-            return lambda: change.replace(name, rows.withColumn("day", F.to_date("date")), REQUEST, gone=gone)
+            return lambda: change.replace(name, rows.withColumn("day", F.to_date("date")), REQUEST, gone=gone, within=days[feed])
         tables = {name: (feed, build(items)) for name, (feed, build) in HOURLY.items()}
         tables |= {SALES_PARTS[feed]: (feed, feed_rows(items, feed, columns, REQUEST)) for feed, columns in SALES_COLUMNS.items()}
-        concurrently({name: job(name, feed, rows) for name, (feed, rows) in tables.items()})
+        # A table that the batch has nothing for is made once, empty, and then left alone.
+        concurrently({name: job(name, feed, rows) for name, (feed, rows) in tables.items() if days[feed] or change.read(name) is None})
         update_sales(change, won)
 
 
