@@ -38,11 +38,14 @@ def build_session(master: str = "local[8]", app: str = "wattline", shuffle_parti
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only
-    when neither is set, as in a local session, a fresh local folder is taken.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). A local
+    session may leave both unset and gets a fresh local folder; a cluster may not.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="wattline-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
