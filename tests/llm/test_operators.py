@@ -207,6 +207,28 @@ def test_repeated_lines_and_passages_go(spark):
     assert [spans[i]["text"] for i in (2, 3, 4)] == texts[2:] and spans[0]["text"].startswith("First own line here.\nThis passage")
 
 
+def test_repeated_lines_equal_all_runs(spark):
+    """Every run of lines against every earlier one, in made-up texts of few different, mostly short lines."""
+    rng = np.random.default_rng(11)
+    pool = ["ok", "all rights reserved", "read  more here", "a b c d e", "one line that has more than eight words in it", " ", "x y"]
+    texts = ["\n".join(rng.choice(pool, rng.integers(1, 9), p=[.2, .2, .2, .15, .05, .1, .1])) for _ in range(60)] + ["x y\n" * 9, None]
+    runs, want = {}, []
+    for doc, text in enumerate(texts):
+        lines = [(i, x.split()) for i, x in enumerate((text or "").split("\n")) if x.strip()]
+        gone = set()
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                if sum(len(x) for _, x in lines[a:b]) >= 8:
+                    first, last = runs.setdefault(str([x for _, x in lines[a:b]]), (doc, lines[b - 1][0]))
+                    gone |= {i for i, _ in lines[a:b] if first < doc or i > last}
+        want.append(text and "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone))
+    table = spark.createDataFrame([(i, x, 5) for i, x in enumerate(texts)], "doc_id long, text string, lines_removed int")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(table).collect()}
+    assert [got[i] for i in range(len(texts))] == want and want[60] != texts[60]
+    kept = line_dedup.drop_repeated_lines(table)
+    assert kept.columns == table.columns and {r["lines_removed"] for r in kept.collect()} == {5}
+
+
 def test_passages_without_stops_go_wherever_they_begin(spark):
     """Made-up words without a stop; the copies begin at other places and one has a word more."""
     passage = [f"p{i}" for i in range(120)]
