@@ -250,6 +250,14 @@ def test_clause_kinds_weigh_in():
     lexicon = toxicity.matcher({"fool*": 2.0})
     assert toxicity.clause_sums("You fools. He said fool! Not a fool; foolish", lexicon) == [2.0, 2.0, 2.0, 2.0]
     assert toxicity.clause_sums("tomfool", lexicon) == [0.0] * 4
+    assert toxicity.clause_sums("Quel l'fool", lexicon) == [2.0, 0.0, 0.0, 0.0]
+
+
+def test_threats_need_a_target():
+    """Made-up sentences; a threat counts in the clause that names someone."""
+    lexicon = toxicity.matcher({})
+    assert toxicity.clause_sums("Kill the process. He is here", lexicon) == [0.0] * 4
+    assert toxicity.clause_sums("I will kill you; I never hurt you", lexicon) == [0.0, toxicity.THREAT, toxicity.THREAT, 0.0]
 
 
 def test_empty_tables(spark):

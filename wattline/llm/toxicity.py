@@ -1,14 +1,15 @@
 """Toxicity of texts: a weighted finite-state grammar over clauses.
 
 Lexical transducers turn words into symbols: an insult, a threat, a target, a negation or
-reported speech. A small machine reads the symbols of a clause and adds the weight of each
-insult or threat to the kind of clause it stands in: plain, aimed at someone, negated or
-reported. A text is scored on these sums, so a quoted or denied insult counts for less than
-one thrown at a reader.
+reported speech. The last three each have two states, before and after their symbol, and run
+side by side over a clause as one composed machine. It adds the weight of each insult, and of
+each threat that has a target, to the kind of clause it stands in: plain, aimed at someone,
+negated or reported. A text is scored on these sums, so a quoted or denied insult counts for
+less than one thrown at a reader, and killing a process for nothing.
 
-The lexicon starts from common words of four languages. Labelled texts add words and word
-beginnings that are far more frequent in toxic ones, each with its log odds as weight, and
-set how much every kind of clause counts. Null and empty texts match nothing."""
+Insults are learned from labelled texts alone: words and word beginnings that are far more
+frequent in toxic ones, each with its log odds as weight. Labels also set how much every kind
+of clause counts. Null and empty texts match nothing."""
 
 from __future__ import annotations
 
@@ -29,12 +30,8 @@ from wattline.llm.staging import map_arrow, text_slices
 from wattline.session import ship_package
 from wattline.sources.tables import read_table
 
-#: Words of each symbol; a final * stands for any ending.
-INSULTS = """idiot* moron* stupid* dumb dumbass imbecile* loser* scum* trash garbage worthless pathetic disgusting clown*
-    pig pigs vermin filth* blödmann trottel* dummkopf arschloch abschaum widerlich* crétin* connard* ordure* débile*
-    imbécile* salaud* estúpid* imbécil* idiota* basura asqueros* inútil*"""
-THREATS = """kill murder* hurt* destroy* strangle* töten umbringen vernichten tuer tuerai détruire matar matarte matarte
-    destruir"""
+#: Words of each symbol but insults.
+THREATS = """kill murder hurt destroy strangle töten umbringen vernichten tuer détruire étrangler matar matarte destruir"""
 TARGETS = "you your you're yourself he she they them du dich dir ihr euch tu toi vous il elle ils usted tú ti te él ella ellos"
 NEGATIONS = "not never no isn't aren't don't nicht kein keine nie pas jamais ne nunca jamás"
 REPORTS = "said says wrote writes quoted called sagte schrieb nannte dit écrit dijo escribió llamó"
@@ -43,14 +40,9 @@ REPORTS = "said says wrote writes quoted called sagte schrieb nannte dit écrit
 SAMPLE = 2_500
 CLAUSES = re.compile(r"[^.!?;:\n]+")
 WORD = re.compile(r"[^\W\d_][\w'’]*")
-PLAIN, AIMED, NEGATED, REPORTED = range(4)
-#: The clause machine: the state after a symbol. Negation and report outlast a target.
-NEXT = {
-    "target": (AIMED, AIMED, NEGATED, REPORTED),
-    "negation": (NEGATED, NEGATED, NEGATED, REPORTED),
-    "report": (REPORTED, REPORTED, REPORTED, REPORTED),
-}
-SYMBOLS = {x: name for name, words in (("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS)) for x in words.split()}
+#: The composed machine: a symbol sets its transducer's bit of the state, whose highest bit tells the kind of clause.
+SYMBOLS = {x: bit for bit, words in ((1, TARGETS), (2, NEGATIONS), (4, REPORTS)) for x in words.split()}
+THREAT = 2.0
 
 
 class Grammar(NamedTuple):
@@ -61,43 +53,37 @@ class Grammar(NamedTuple):
 
 
 def matcher(lexicon: dict[str, float]) -> ahocorasick.Automaton:
+    """Finds the words of ``lexicon`` and threats, each as (word, whether it is a threat, weight)."""
     found = ahocorasick.Automaton()
-    for word, weight in lexicon.items():
-        found.add_word(word.rstrip("*"), (len(word.rstrip("*")), word[-1] == "*", weight))
-    if len(found):
-        found.make_automaton()
+    for word, entry in {**{x: (x, True, THREAT) for x in THREATS.split()}, **{x: (x, False, w) for x, w in lexicon.items()}}.items():
+        entries = found.get(word.rstrip("*"), ())
+        found.add_word(word.rstrip("*"), (*entries, entry))
+    found.make_automaton()
     return found
 
 
 def clause_sums(text: str, lexicon: ahocorasick.Automaton) -> list[float]:
-    """The weight of insults and threats in plain, aimed, negated and reported clauses."""
+    """The weight of insults and aimed threats in plain, aimed, negated and reported clauses."""
     sums = [0.0] * 4
-    if not len(lexicon):
-        return sums
     low, hits = text.lower(), {}
-    for end, (length, open_end, weight) in lexicon.iter(low):
-        start = end - length + 1
-        if (not start or not low[start - 1].isalnum()) and (open_end or end + 1 == len(low) or not low[end + 1].isalnum()):
-            hits[start] = max(weight, hits.get(start, 0.0))
-    if not hits:
-        return sums
+    for end, entries in lexicon.iter(low):
+        for word, threat, weight in entries:
+            start = end - len(word.rstrip("*")) + 1
+            if (not start or not low[start - 1].isalnum()) and (word[-1] == "*" or end + 1 == len(low) or not low[end + 1].isalnum()):
+                hits[start, threat] = max(weight, hits.get((start, threat), 0.0))
     places, k = sorted(hits), 0
-    for clause in CLAUSES.finditer(low):
+    for clause in CLAUSES.finditer(low) if hits else ():
         if k == len(places):
             break
-        if places[k] >= clause.end():
+        if places[k][0] >= clause.end():
             continue
-        state = PLAIN
-        held = 0.0
+        state = 0
         for word in WORD.finditer(low, clause.start(), clause.end()):
-            symbol = SYMBOLS.get(word[0])
-            if symbol:
-                state = NEXT[symbol][state]
-            if word.start() in hits:
-                held += hits[word.start()]
-        while k < len(places) and places[k] < clause.end():
+            state |= SYMBOLS.get(word[0], 0)
+        while k < len(places) and places[k][0] < clause.end():
+            if state & 1 or not places[k][1]:
+                sums[state.bit_length()] += hits[places[k]]
             k += 1
-        sums[state] += held
     return sums
 
 
@@ -111,10 +97,10 @@ def without_copies(texts: list[str], labels: list[int]) -> tuple[list[str], list
 
 
 def learn_lexicon(texts: list[str], labels: list[int], least: float = 20.0, share: float = 0.008) -> dict[str, float]:
-    """Seed words, and words and beginnings that tell toxic texts.
+    """Words and beginnings that tell toxic texts.
 
     They are in at least ``share`` of these and have a likelihood ratio of ``least``."""
-    lexicon = {x: 2.0 for x in (INSULTS + " " + THREATS).split()}
+    lexicon: dict[str, float] = {}
     counts = Counter(), Counter()
     for text, label in zip(texts, labels, strict=True):
         words = {x for x in WORD.findall(text.lower()) if len(x) > 3}
