@@ -116,6 +116,17 @@ def test_packing_round_trip(docs):
     assert placed["length"].sum() == sum(map(len, want.values()))
 
 
+def test_long_white_space_is_encoded_in_parts():
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encode = packing.encoder(packing.byte_vocabulary())
+    space = " " * 10_001
+    for text in (f"a{space}b", space, f"x\n{space}\ny", "\t" * 20_000 + "é", f"{space}<|endoftext|> z{space}\x1c{space}"):
+        assert encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert len(encode(" " * 1_200_000 + "a")) > 1
+
+
 def test_packing_in_rounds(spark):
     sizes = np.random.default_rng(3).integers(1, 65, 3000)
     items = spark.createDataFrame([(i, int(n)) for i, n in enumerate(sizes)], "item long, size long")

@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -31,14 +33,36 @@ SHARE, SLACK = 50_000, 8
 #: Splits a text like the vocabulary's own tokenizer.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = "<|endoftext|>"
+#: White space, as the pattern means it, in runs too long for the pattern's look-ahead.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
-def encoding_of(ranks: bytes):
+def encoding_of(ranks: bytes, pattern: str = PATTERN):
     """The byte-level encoding of a rank file: a base64 token and its id on each line."""
     import tiktoken
 
     table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=table, special_tokens={SPECIAL: len(table)})
+    return tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=table, special_tokens={SPECIAL: len(table)})
+
+
+def encoder(vocabulary: bytes) -> Callable[[str], np.ndarray]:
+    """A function that gives the token ids of a text.
+
+    A long run of white space is encoded by itself, as the pattern would split it: all of
+    it at the end of a text, else all but its last character, which goes with what follows."""
+    encoding = encoding_of(vocabulary)
+    whole = lru_cache(lambda: encoding_of(vocabulary, "(?s).+"))
+
+    def ids(text: str) -> np.ndarray:
+        found, first = [], 0
+        for run in LONG_SPACE.finditer(text):
+            last = run.end() - (run.end() < len(text))
+            found += [encoding.encode_to_numpy(text[first:run.start()], allowed_special="all"), whole().encode_to_numpy(text[run.start():last])]
+            first = last
+        found.append(encoding.encode_to_numpy(text[first:], allowed_special="all"))
+        return np.concatenate(found) if len(found) > 1 else found[0]
+
+    return ids
 
 
 def pieces(docs: DataFrame, vocabulary: bytes, end: int, length: int = LENGTH) -> DataFrame:
@@ -46,11 +70,11 @@ def pieces(docs: DataFrame, vocabulary: bytes, end: int, length: int = LENGTH) -
     last = np.array([end], "<u4").tobytes()
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        encoding = encoding_of(vocabulary)
+        encode = encoder(vocabulary)
         for batch in text_slices(batches, "text"):
             out: dict[str, list] = {k: [] for k in ("doc_id", "piece", "start", "length", "ids")}
             for doc_id, text in zip(*(batch.column(k).to_pylist() for k in ("doc_id", "text")), strict=True):
-                ids = encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + last
+                ids = encode(text or "").astype("<u4").tobytes() + last
                 n = len(ids) // 4
                 cuts = [0, *range(n % length or length, n + 1, length)]
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
@@ -102,7 +126,7 @@ def _round(items: DataFrame, tasks: int, capacity: int, slack: int) -> DataFrame
         order = np.lexsort((item, size))
         item, size = item[order], size[order]
         bins, offset, fill = best_fit(size, capacity)
-        names = (np.int64(TaskContext.get().partitionId()) << np.int64(40)) + bins
+        names = (np.int64(TaskContext.get().partitionId()) << np.int64(24)) + bins
         yield {"item": item, "size": size, "bin": names, "offset": offset, "fill": fill[bins], "open": fill[bins] < capacity - slack}
 
     return map_arrow(items.select("item", "size").repartition(tasks, "item"), step,
