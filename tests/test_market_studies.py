@@ -59,3 +59,13 @@ def test_similar_days_look_back_only(spark):
     got = [(r["day"].day, r["rank"], r["similar_day"].day, round(r["distance"] ** 2), r["mean_direction"])
            for r in studies.similar_day_rows(residual, target, 2).orderBy("day", "rank").collect()]
     assert got == [(2, 1, 1, 96, None), (4, 1, 2, 24, 6.0), (4, 2, 1, 24, None), (5, 1, 2, 0, 6.0), (5, 2, 4, 24, None)]
+
+
+def test_blend_weighs_sources_by_errors_two_days_back(spark):
+    at = lambda day, *x: ("Z", D(2024, 3, day, 5), *x)
+    hours = spark.createDataFrame([at(1, 12.0, 9.0, None), at(2, 50.0, None, None), at(3, 30.0, 60.0, 90.0), at(4, None, None, 7.0), at(5, 10.0, 20.0, 40.0)],
+                                  "zone string, date timestamp_ntz, point double, ens double, ensext double")
+    used = spark.createDataFrame([at(1, 10.0), at(2, 50.0), at(3, 90.0)], "zone string, date timestamp_ntz, consumption double")
+    got = {r["date"].day: r["blend"] for r in studies.blend_rows(hours, used).collect()}
+    # Day 3 knows day 1 only: errors 4 and 1. On day 5 the last source has been faultless.
+    assert got == {1: 10.5, 2: 50.0, 3: pytest.approx((30 / 4 + 60) / 1.25), 4: 7.0, 5: 40.0}

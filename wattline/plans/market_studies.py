@@ -1,18 +1,20 @@
 """Studies over several landed tables: how the fleet was used, what forecast errors cost,
-how much outages raised the price, and which earlier days a day resembles."""
+how much outages raised the price, which earlier days a day resembles, and a demand forecast
+blended from several by their past errors."""
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.time import month_label
+from wattline.plans.archives import reference_rows
 from wattline.plans.features import TARGET_SERIES_SQL, target_rows
 from wattline.plans.market_sql import feed_items_sql
 from wattline.plans.market_tables import (AVAILABLE_CAPACITY_TABLE_SQL, FUEL_COLUMNS, PRODUCTION_PLAN_TABLE_SQL, REALTIME_CONSUMPTION_TABLE_SQL,
-                                          REALTIME_GENERATION_TABLE_SQL, fuel_of, single_measure_of)
+                                          REALTIME_GENERATION_TABLE_SQL, fuel_of, single_measure_of, single_measure_rows)
 from wattline.plans.outages import OUTAGE_HOURLY_UNAVAILABLE_SQL, hourly_unavailable_rows
 from wattline.plans.prices import CURVE_COLUMNS, PRICE_SPINE_SQL, SPINE_FEEDS, curve_rows, spine_of
 from wattline.plans.vendor import RESIDUAL_LOAD_SQL, generation_rows, residual_rows
@@ -57,13 +59,17 @@ def fuel_utilisation(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- cost of forecast errors --------------------------------------------------
 
+def known_before(forecasts: DataFrame, series: tuple[str, ...], hours: int) -> DataFrame:
+    """The newest forecast of every hour that was received ``hours`` before its day began; NULL ones are passed over."""
+    return latest_issue_per_hour(with_valid(forecasts).where(
+        F.col("series").isin(*series) & F.col("forecast").isNotNull()
+        & (F.col("received_at") <= F.expr(f"cast(to_date(valid) as timestamp_ntz) - interval {hours} hours"))))
+
+
 def traded_rows(forecasts: DataFrame) -> DataFrame:
     """(zone, date, series, forecast): demand, wind and solar as known at noon of the day before."""
-    known = with_valid(forecasts).where(
-        F.col("series").isin("demand", "wind", "unlicensed_solar", "licensed_solar") & F.col("forecast").isNotNull()
-        & (F.col("received_at") <= F.expr("cast(to_date(valid) as timestamp_ntz) - interval 12 hours")))
     solar = F.col("series").endswith("solar")
-    return (latest_issue_per_hour(known)
+    return (known_before(forecasts, ("demand", "wind", "unlicensed_solar", "licensed_solar"), 12)
             .groupBy("zone", F.col("valid").alias("date"), F.when(solar, "solar").otherwise(F.col("series")).alias("series"))
             .agg(F.sum("forecast").alias("forecast"), F.count("*").alias("parts"))
             .where("parts = if(series = 'solar', 2, 1)").drop("parts"))
@@ -143,6 +149,44 @@ def similar_days(spark: SparkSession, folder: str) -> DataFrame:
                             target_rows(read_table(spark, folder, "market_responses")))
 
 
+# -- blended demand -----------------------------------------------------------
+
+SOURCES = ("point", "ens", "ensext")
+
+
+def blend_rows(hours: DataFrame, consumption: DataFrame) -> DataFrame:
+    """``hours`` (zone, date and a column for each source) with ``blend``, their mean weighted by accuracy.
+
+    A source weighs one over its mean squared error on the hours up to two days before, the
+    last that are known when the forecast is made. Sources without an error count only if
+    no other has one; faultless ones push out the rest."""
+    day = F.to_date("date")
+    squares = [(F.col(s) - F.col("consumption")) ** 2 for s in SOURCES]
+    daily = hours.join(consumption.select("zone", "date", "consumption"), ["zone", "date"], "left").groupBy("zone", day.alias("day")).agg(
+        *(F.sum(x).alias(f"sum_{s}") for s, x in zip(SOURCES, squares)), *(F.count(x).alias(f"n_{s}") for s, x in zip(SOURCES, squares)))
+    past = Window.partitionBy("zone").orderBy(F.unix_date("day")).rangeBetween(Window.unboundedPreceding, -2)
+    errors = daily.select("zone", "day", *(_ratio(F.sum(f"sum_{s}").over(past), F.sum(f"n_{s}").over(past)).alias(f"error_{s}") for s in SOURCES))
+    given = F.filter(F.array(*(F.struct(F.col(s).alias("value"), F.col(f"error_{s}").alias("error")) for s in SOURCES)), lambda x: x.value.isNotNull())
+    weight = (F.when(F.exists("given", lambda y: y.error == 0), F.lit("best")).when(F.exists("given", lambda y: y.error.isNotNull()), "error"))
+    rows = hours.withColumn("day", day).join(errors, ["zone", "day"]).withColumn("given", given).withColumn("by", weight)
+    weighed = F.transform("given", lambda x: F.struct(x.value.alias("value"), F.coalesce(
+        F.when(F.col("by") == "best", (x.error == 0).cast("double")).when(F.col("by") == "error", 1 / F.nullif(x.error, F.lit(0.0))).otherwise(1.0),
+        F.lit(0.0)).alias("weight")))
+    total = lambda f: F.aggregate("given", F.lit(0.0), lambda t, x: t + f(x))
+    return rows.withColumn("given", weighed).select(
+        "zone", "date", *SOURCES, (total(lambda x: x.value * x.weight) / total(lambda x: x.weight)).alias("blend"))
+
+
+def demand_forecast_blend(spark: SparkSession, folder: str) -> DataFrame:
+    """Day-ahead demand per zone from the vendor's three products, each weighted by how accurate it has been."""
+    point = known_before(read_table(spark, folder, "vendor_forecasts"), ("demand",), 0).select(
+        "zone", F.col("valid").alias("date"), F.col("forecast").alias("point"))
+    bands = reference_rows(read_table(spark, folder, "forecast_archives")).where("lead_day = 1").select(
+        "zone", "date", F.col("forecast_ens_avg").alias("ens"), F.col("forecast_ensext_avg").alias("ensext"))
+    hours = point.join(bands, ["zone", "date"], "full").where("coalesce(point, ens, ensext) is not null")
+    return blend_rows(hours, single_measure_rows(read_table(spark, folder, "market_responses"), "realtime_consumption"))
+
+
 _FUELS = " union all ".join(f"select zone, date, '{f}' as fuel, p.{f} as p, a.{f} as a, g.{f} as g from plan p join cap a using (zone, date) "
                             f"join gen g using (zone, date)" for f in FUEL_COLUMNS)
 FUEL_UTILISATION_SQL = f"""
