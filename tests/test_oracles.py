@@ -3,8 +3,8 @@
 import pytest
 
 from tests.oracle import assert_same, data_dir, duck
-from wattline.plans import (backtest, daily_runs, features, forecast_history, loads, market_quality, market_studies, market_tables, outages, prices,
-                            vendor, weather)
+from wattline.plans import (backtest, daily_runs, features, forecast_history, loads, market_history, market_quality, market_studies, market_tables,
+                            outages, prices, vendor, weather)
 from wattline.streaming import market as stream_market
 from wattline.streaming import outages as stream_outages
 
@@ -29,6 +29,7 @@ CASES = [
     (backtest, ["rolling_origins", "seasonal_quantile_forecast", "backtest_scores", "backtest_summary",
                 "forecast_csv_export", "direction_hit_rate"]),
     (forecast_history, ["backtest_inputs_as_known", "forecast_results_history"]),
+    (market_history, ["market_value_history"]),
     (market_studies, ["fuel_utilisation", "forecast_imbalance_cost", "outage_price_impact", "similar_days"]),
     (loads, ["market_daily_load", "market_hourly_load", "supply_demand_load"]),
     (stream_market, ["stream_market_revisions"]),
