@@ -245,6 +245,7 @@ def test_passages_without_stops_go_wherever_they_begin(spark):
     passage = [f"p{i}" for i in range(120)]
     texts = [["a"] * 3 + passage, [f"b{i}" for i in range(10)] + passage, passage[5:60] + ["new"] + passage[60:]]
     table = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")
+    table = table.selectExpr("*", "'own' as words_removed", "'own' as first_in")
     gone = {r["doc_id"]: r["words_removed"] for r in span_dedup.remove_repeated_spans(table).collect()}
     assert gone[0] == 0 and 100 <= gone[1] <= 120 and 75 <= gone[2] <= 115
 

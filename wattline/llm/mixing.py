@@ -3,11 +3,13 @@
 Each source sends its documents in a shuffled order, again and again up to ``repeats``
 times. A document's virtual finish time is the number of words its source has sent up
 to its end, divided by the source's target. Taking documents in the order of finish times
-serves every source at its own rate, and the mix is what comes before the total budget.
+serves every source at its own rate, and the mix is what comes before the total budget. As
+targets add up to that budget, it ends for all sources at virtual time 1, so each one can be
+cut there by itself.
 
-The order is the same on every run: it comes from a hash of doc_id. Both running sums, over
-a source and over the whole mix, are cut into many short ranges, so a source with a
-third of all words is no hot group. Null and blank texts have size 0 and are never taken."""
+The order is the same on every run: it comes from a hash of doc_id. The running sum
+over a source is cut into many short ranges, so a source with a third of all words is no
+hot group. Null and blank texts have size 0 and are never taken."""
 
 from __future__ import annotations
 

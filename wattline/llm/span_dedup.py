@@ -125,14 +125,15 @@ def remove_repeated_spans(docs: DataFrame, least: int = LEAST) -> DataFrame:
     """``docs`` without later repeats of passages.
 
     Adds words_removed, a count, and first_in, the doc_ids that have the removed passages
-    first. Every row returns; null and blank texts stay as they are, and a text that is all
+    first; they take the place of columns of their names. Every row returns; null and blank texts stay as they are, and a text that is all
     repeats becomes empty. doc_id is unique."""
     Staging(docs.sparkSession, "span-dedup")
     gone = repeated_spans(docs, least).withColumnRenamed("doc_id", "key")
     others = [c for c in docs.columns if c != "text"]
     rows = docs.select(F.col("doc_id").alias("key"), F.struct(*others).alias("row"), "text").join(gone, "key", "left")
     cut = cut_words(rows.select("row", "text", "spans", F.array_sort(F.array_distinct("spans.source")).alias("first_in")))
-    return cut.select(*("text" if c == "text" else F.col("row")[c].alias(c) for c in docs.columns), "words_removed", "first_in")
+    return cut.select(*("text" if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c not in ("words_removed", "first_in")),
+                      "words_removed", "first_in")
 
 
 def documents_without_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
