@@ -162,6 +162,18 @@ def test_top_scores_equal_brute_force(spark):
     assert [tuple(r) for r in got] == want
 
 
+def test_search_over_many_shards_broadcasts_no_vectors(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "SHARD", 40)
+    monkeypatch.setattr(nearest, "BLOCK", 8)
+    data = np.random.default_rng(6).integers(-9, 9, (600, 6)).astype(float)
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(data)], "vec_id long, vector array<double>")
+    got = nearest.top_scores(table.where("vec_id % 20 = 0"), table, 5)
+    assert "BroadcastHashJoin [shard" not in got._jdf.queryExecution().executedPlan().toString()
+    want = {(q, k + 1, int(i)) for q in range(0, 600, 20)
+            for k, i in enumerate([i for i in np.lexsort((np.arange(600), -(data @ data[q]))) if i != q][:5])}
+    assert {(r["query_id"], r["rank"], r["vec_id"]) for r in got.collect()} == want
+
+
 def test_base_score_counts(docs):
     tokens = {i + 1: [*words(x), None] for i, x in enumerate(TEXTS)}
     counts = collections.Counter(w for i, ws in tokens.items() if i % 3 for w in ws)

@@ -5,7 +5,8 @@ each node is a range, split at the median of its widest dimension, and has a tig
 box. Queries come in blocks. A search opens nodes best first, by the highest inner product
 that any vector in the box can have, and leaves out queries whose k-th best score so far
 is above that. Each block first searches one shard; its k-th scores then bound the search of
-all others. Blocks meet shards, not rows, and only each shard's best k rows per query move."""
+all others. A shard moves once, to the task that searches it, and each block once per shard, in
+the smallest whole-number type that holds it; only a task's best k rows per query go on."""
 
 from __future__ import annotations
 
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 from wattline.llm.staging import Staging, map_arrow
 from wattline.sources.tables import read_table
 
-SHARD, BLOCK, LEAF = 8192, 2048, 128
+SHARD, BLOCK, LEAF = 8192, 2048, 512
+#: Shards grow up to eight times before there are more than this.
+SHARDS = 64
 
 
 def tree_order(vectors: np.ndarray, leaf: int = LEAF) -> np.ndarray:
@@ -39,19 +42,27 @@ def tree_order(vectors: np.ndarray, leaf: int = LEAF) -> np.ndarray:
 
 
 def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, kth: np.ndarray, k: int,
-           leaf: int = LEAF) -> tuple[np.ndarray, np.ndarray]:
-    """The best k (scores, ids) of each query among vectors in tree order, a row itself left out.
+           leaf: int = LEAF) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query number, id, score) of the best k of each query among vectors in tree order, a row itself left out.
 
-    Only scores of at least ``kth`` are sure to be found; missing ones are -inf. Sums are
-    exact: beyond 53 bits they are done in extended precision."""
+    Scores below ``kth`` are not returned. Hits are gathered over many leaves before the best are
+    picked, which raises kth. Sums are exact: the type of the numbers grows with their possible size."""
     width = max(vectors.shape[1], queries.shape[1])
     vectors, queries = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (vectors, queries))
-    if np.abs(vectors).max(initial=0) * np.abs(queries).max(initial=0) * max(width, 1) >= 2.0**53:
-        vectors, queries = vectors.astype(np.longdouble), queries.astype(np.longdouble)
+    most = np.abs(vectors).max(initial=0) * np.abs(queries).max(initial=0) * max(width, 1)
+    kind = np.float32 if most < 2.0**24 else np.float64 if most < 2.0**53 else np.longdouble
+    vectors, queries, kth = vectors.astype(kind), queries.astype(kind), kth.astype(kind)
     over, under = np.maximum(queries, 0), np.minimum(queries, 0)
-    scores = np.full((len(queries), k), -np.inf, vectors.dtype)
-    found = np.full((len(queries), k), np.iinfo(np.int64).max)
-    kth = kth.astype(vectors.dtype)
+    hits, room = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, kind))], 0
+
+    def pick() -> None:
+        who, found, scores = (np.concatenate(x) for x in zip(*hits, strict=True))
+        order = np.lexsort((found, -scores, who))
+        place = np.arange(len(who)) - np.searchsorted(who[order], who[order])
+        last = order[place == k - 1]
+        kth[who[last]] = np.maximum(kth[who[last]], scores[last])
+        hits[:] = [tuple(x[order[place < k]] for x in (who, found, scores))]
+
     heap = [(0.0, 0, len(vectors), np.arange(len(queries)), np.full(len(queries), np.inf))]
     while heap:
         _, a, b, who, bound = heapq.heappop(heap)
@@ -65,16 +76,17 @@ def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries:
                 most = over[who] @ own.max(axis=0) + under[who] @ own.min(axis=0)
                 heapq.heappush(heap, (-float(most.max()), x, y, who, most))
             continue
-        new = queries[who] @ vectors[a:b].T
-        new[query_ids[who][:, None] == ids[None, a:b]] = -np.inf
-        better = (new >= kth[who][:, None]).any(axis=1)
-        who, new = who[better], new[better]
-        new, who_ids = np.concatenate([scores[who], new], axis=1), np.concatenate(
-            [found[who], np.broadcast_to(ids[a:b], new.shape)], axis=1)
-        best = np.lexsort((who_ids, -new), axis=1)[:, :k]
-        scores[who], found[who] = np.take_along_axis(new, best, 1), np.take_along_axis(who_ids, best, 1)
-        kth[who] = np.maximum(kth[who], scores[who, -1])
-    return scores, found
+        scores = queries[who] @ vectors[a:b].T
+        i, j = np.nonzero(scores >= kth[who][:, None])
+        other = query_ids[who[i]] != ids[a + j]
+        i, j = i[other], j[other]
+        hits.append((who[i], ids[a + j], scores[i, j]))
+        room += len(i)
+        if room > k * len(queries):
+            pick()
+            room = 0
+    pick()
+    return hits[0]
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -85,10 +97,14 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return out
 
 
-def _blocks(vectors: DataFrame, size: int, tree: bool) -> DataFrame:
-    """(block, ids, width, data): about ``size`` vectors a row, dealt by a hash of vec_id."""
-    count = vectors.count()
-    blocks = max(1, -(-count // size))
+def _smallest(data: np.ndarray) -> np.ndarray:
+    """Whole numbers in the smallest type that holds them all."""
+    low, high = data.min(initial=0), data.max(initial=0)
+    return data.astype(next((t for t in ("i1", "i2", "i4") if np.iinfo(t).min <= low and high <= np.iinfo(t).max), "f8"))
+
+
+def _blocks(vectors: DataFrame, blocks: int, tree: bool) -> DataFrame:
+    """(block, ids, width, type, data): the vectors in about ``blocks`` rows, dealt by a hash of vec_id."""
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         held = list(batches)
@@ -100,10 +116,11 @@ def _blocks(vectors: DataFrame, size: int, tree: bool) -> DataFrame:
         for b in np.unique(block):
             rows = np.flatnonzero(block == b)
             rows = rows[tree_order(data[rows])] if tree else rows
-            yield {"block": [b], "ids": [ids[rows].tobytes()], "width": [data.shape[1]], "data": [data[rows].tobytes()]}
+            own = _smallest(data[rows])
+            yield {"block": [b], "ids": [ids[rows].tobytes()], "width": [data.shape[1]], "type": [own.dtype.str], "data": [own.tobytes()]}
 
     dealt = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")).repartition(blocks, "block")
-    return map_arrow(dealt, step, "block int, ids binary, width int, data binary")
+    return map_arrow(dealt, step, "block int, ids binary, width int, type string, data binary")
 
 
 def top_scores(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
@@ -112,28 +129,35 @@ def top_scores(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     Both tables have vec_id and vector, an array of whole numbers; a query doesn't find its
     own vec_id. Fewer than k rows return if there are no more. vec_id is unique."""
     staging = Staging(vectors.sparkSession, "nearest")
-    shards = staging.keep(_blocks(vectors, SHARD, True).withColumnsRenamed({"block": "shard"}), "shards")
-    blocks = staging.keep(_blocks(queries, BLOCK, False), "queries")
-    all_shards = (shards.agg(F.max("shard")).first()[0] or 0) + 1
+    count = vectors.count()
+    all_shards = count // min(max(SHARD, count // SHARDS), 8 * SHARD) + 1
+    shards = staging.keep(_blocks(vectors, all_shards, True).withColumnsRenamed({"block": "shard"}), "shards")
+    blocks = staging.keep(_blocks(queries, queries.count() // BLOCK + 1, False), "queries")
+
+    def matrix(row: dict) -> tuple[np.ndarray, np.ndarray]:
+        ids = np.frombuffer(row["ids"], np.int64)
+        return ids, np.frombuffer(row["data"], row["type"]).reshape(len(ids), row["width"]).astype(float)
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids, query_ids = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["query_ids"], np.int64)
-                data, queries = (np.frombuffer(row[x]).reshape(len(n), row[w]) for x, n, w in (
-                    ("data", ids, "width"), ("query_data", query_ids, "query_width")))
+        shard = None
+        for row in (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(len(batch))):
+            if row["block"] is None:
+                shard, (ids, data) = row["shard"], matrix(row)
+            elif row["shard"] == shard:
+                query_ids, queries = matrix(row)
                 kth = np.full(len(query_ids), -np.inf)
                 if row["known"]:
                     known = {x["query_id"]: x["kth"] for x in row["known"]}
                     kth = np.array([known.get(x, -np.inf) for x in query_ids.tolist()])
-                scores, found = search(ids, data, query_ids, queries, kth, k)
-                i, j = np.nonzero(scores > -np.inf)
-                yield {"block": np.full(len(i), row["block"], np.int32), "query_id": query_ids[i], "vec_id": found[i, j],
-                       "score": scores[i, j].astype(np.int64)}
+                who, found, scores = search(ids, data, query_ids, queries, kth, k)
+                yield {"block": np.full(len(who), row["block"], np.int32), "query_id": query_ids[who], "vec_id": found,
+                       "score": scores.astype(np.int64)}
 
     def searched(asked: DataFrame) -> DataFrame:
-        pairs = shards.join(asked.withColumnsRenamed({"ids": "query_ids", "width": "query_width", "data": "query_data"}), "shard")
-        return map_arrow(pairs.repartition("shard", "block"), step, "block int, query_id long, vec_id long, score long")
+        """Each shard and, after it, the blocks that are to search it, in one task."""
+        met = shards.withColumn("block", F.lit(None).cast("int")).unionByName(asked, allowMissingColumns=True)
+        return map_arrow(met.repartition(all_shards, "shard").sortWithinPartitions("shard", F.asc_nulls_first("block")), step,
+                         "block int, query_id long, vec_id long, score long")
 
     home = F.col("block") % all_shards
     first = staging.keep(searched(blocks.withColumns({"shard": home, "known": F.lit(None).cast("array<struct<query_id:long,kth:double>>")})), "first")
