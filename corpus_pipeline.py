@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept and returns them changed; the
-last returns their token pieces with places in sequences. Stages are written as Parquet
-and read again, so a stopped run loses one stage at most."""
+last returns the packed token ids, piece by piece, with places in sequences. Stages are
+written as Parquet and read again, so a stopped run loses one stage at most."""
 
 from __future__ import annotations
 
@@ -39,7 +39,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces of all documents and their places in sequences of 1024 tokens."""
+    """Token ids of all documents, in pieces that fill sequences of 1024 tokens."""
     return pack_documents(docs, byte_vocabulary(), end=2)
 
 

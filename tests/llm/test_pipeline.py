@@ -1,6 +1,7 @@
 """The corpus pipeline over the smallest landed documents and over odd rows made up here."""
 
 import os
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ def test_every_stage_returns_documents_and_the_last_fills_sequences(spark, folde
     for _, rows in pieces.groupby("sequence_id"):
         ends = rows["length"].cumsum()
         assert rows["offset"].tolist() == [0, *ends[:-1]] and ends.iloc[-1] <= 1024
+        assert len(b"".join(rows["ids"])) == 4 * ends.iloc[-1] and rows["ids"].map(zlib.crc32).tolist() == rows["ids_crc32"].tolist()
 
 
 def test_stages_take_odd_rows_and_clashing_columns(spark, folder):

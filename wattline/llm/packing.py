@@ -159,24 +159,24 @@ def pack(items: DataFrame, staging: Staging, capacity: int = LENGTH, share: int
 
 
 def pack_documents(docs: DataFrame, vocabulary: bytes, end: int, length: int = LENGTH) -> DataFrame:
-    """(doc_id, piece, start, length, ids_crc32, sequence_id, offset) for every piece of ``docs``.
+    """(doc_id, piece, start, length, ids, ids_crc32, sequence_id, offset) for every piece of ``docs``.
 
-    ``vocabulary`` holds the lines of a rank file. ids_crc32 is the checksum of the piece's
-    little-endian unsigned 32-bit ids; ``pieces`` gives the ids themselves. Rows may repeat.
-    Full pieces are sequences of their own; the others are packed."""
+    ``vocabulary`` holds the lines of a rank file. ids are the piece's tokens, as little-endian
+    unsigned 32-bit numbers, and ids_crc32 is their checksum: a sequence is the ids of its pieces in
+    the order of offset. Rows may repeat. Full pieces are sequences of their own; the others are packed."""
     staging = Staging(docs.sparkSession, "packing")
-    cut = pieces(docs, vocabulary, end, length).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    cut = pieces(docs, vocabulary, end, length).withColumn("ids_crc32", F.crc32("ids"))
     cut = staging.keep(cut.withColumn("item", F.monotonically_increasing_id()), "pieces")
     short = cut.where(F.col("length") < length)
     placed = pack(short.select("item", F.col("length").alias("size")), staging, length)
     alone = cut.where(F.col("length") == length).withColumns({"sequence_id": -1 - F.col("item"), "offset": F.lit(0).cast("long")})
-    columns = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    columns = ["doc_id", "piece", "start", "length", "ids", "ids_crc32", "sequence_id", "offset"]
     return (alone if placed is None else short.join(placed, "item").unionByName(alone)).select(columns)
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The landed documents in sequences of 1024 tokens, by the byte-level vocabulary of 50,257 ids."""
-    return pack_documents(read_table(spark, folder, "documents"), byte_vocabulary(tokenizer_dir), end=2)
+    """Where the landed documents stand in sequences of 1024 tokens, by the byte-level vocabulary of 50,257 ids."""
+    return pack_documents(read_table(spark, folder, "documents"), byte_vocabulary(tokenizer_dir), end=2).drop("ids")
 
 
 def byte_vocabulary(tokenizer_dir: str | None = None) -> bytes:
