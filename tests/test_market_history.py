@@ -3,11 +3,19 @@
 import datetime as dt
 import json
 
+from wattline.plans import market_history
 from wattline.plans.market_history import value_periods
 
 D = dt.datetime
 
 
+def test_tasks_grow_with_the_bodies(spark, monkeypatch):
+    monkeypatch.setattr(market_history, "SHARE", 100)
+    row = (1, "day_ahead_price", "Z", "2024-03-01", D(2024, 3, 1), 200, "x" * 5000)
+    table = spark.createDataFrame([row], "response_id long, feed string, zone string, request_start string, fetched_at timestamp_ntz, status int, body string")
+    assert value_periods(table).rdd.getNumPartitions() == 51
+
+
 def test_periods_of_values(spark):
     def response(i, minute, *values, status=200):
         items = [{"date": f"2024-03-01T0{h}:00:00+03:00", "hour": "x", "price": v} for h, v in values]

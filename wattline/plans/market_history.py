@@ -17,6 +17,8 @@ from wattline.sources.tables import read_table
 
 #: Item fields that place an hour or describe the item.
 NO_MEASURES = ("date", "hour", "time", "revision")
+#: Bytes of response bodies whose values one task sorts; they take about ten times as much memory there.
+SHARE = 16 << 20
 
 
 def value_periods(responses: DataFrame) -> DataFrame:
@@ -24,7 +26,9 @@ def value_periods(responses: DataFrame) -> DataFrame:
 
     A usable response replaces the one before it whole, from its fetch until the next. A
     value that the next response repeats goes on; one that returns after a gap starts anew.
-    All windows share the shuffle by feed, zone and request."""
+    All windows share the shuffle by feed, zone and request, into as many tasks as the bodies need."""
+    size = responses.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    responses = responses.repartition(max(size // SHARE + 1, responses.sparkSession.sparkContext.defaultParallelism), *RESPONSE_KEY)
     following = F.expr(f"""lead(if(items is not null, fetched_at, null)) ignore nulls over (
         partition by {', '.join(RESPONSE_KEY)} order by fetched_at, response_id)""")
     held = usable(responses, feeds=HOURLY_FEEDS).withColumn("until", following).where("items is not null and not until <=> fetched_at")
