@@ -1,6 +1,7 @@
 """The table store: changes appear together or not at all."""
 
 import datetime as dt
+import json
 
 import pytest
 
@@ -60,6 +61,20 @@ def test_partition_names():
         partition_folder(["x"], ["a/b"])
 
 
+def test_turns_made_at_once_publish_every_version(spark, tmp_path):
+    """Three turns over a store with one row; the middle version has the second turn's rows but not the third's."""
+    day, turn = dt.date(2024, 1, 1), [dt.date(2024, 1, k) for k in (2, 3, 4)]
+    rows = [("a", 1, turn[0]), ("b", 2, turn[1]), ("b", 3, turn[1]), ("a", 4, turn[2])]
+    batch = spark.createDataFrame([(*r, day) for r in rows], "key string, value int, turn date, day date")
+    store = TableStore(spark, str(tmp_path / "store"))
+    with store.change() as change:
+        change.replace("t", spark.createDataFrame([("b", 0, None, day), ("c", 0, None, day)], batch.schema), ["key"])
+    store.replace_in_turn({"t": (batch, ["key"], "turn")}, turn)
+    versions = [json.loads((tmp_path / f"store/_versions/{k:012d}.json").read_text())["t"] for k in range(1, 5)]
+    got = [sorted((r["key"], r["value"]) for r in store._rows("t", v, v["partitions"]).collect()) for v in versions]
+    assert got == [[("b", 0), ("c", 0)], [("a", 1), ("b", 0), ("c", 0)], [("a", 1), ("b", 2), ("b", 3), ("c", 0)], [("a", 4), ("b", 2), ("b", 3), ("c", 0)]]
+
+
 def test_runs_keep_hours_that_newer_responses_lack(spark, tmp_path):
     """Reserve prices are loaded for the next day only. Worked by hand; the responses are made up."""
     price = lambda *hours: '{"items": [%s]}' % ", ".join(f'{{"date": "2024-01-03T{h:02d}:00:00+03:00", "price": {p}}}' for h, p in hours)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from wattline.functions.time import wall_clock
 from wattline.operators import sinks
 from wattline.operators.store import TableStore, as_values
-from wattline.plans.loads import DAILY_FEEDS, DAILY_TABLES, replace_tables
-from wattline.plans.market_quality import REFRESH_WINDOWS, in_refresh_window, quarantine_rows, refresh_bounds
+from wattline.plans.loads import DAILY_FEEDS, DAILY_TABLES, concurrently
+from wattline.plans.market_quality import REFRESH_WINDOWS, quarantine_rows, refresh_bounds
 from wattline.plans.market_sql import ITEM_DATE, item_num
 from wattline.plans.market_tables import FUEL_COLUMNS, SALES_COLUMNS, SALES_OFFER_COLUMNS, SINGLE_MEASURE_TABLES, YAL_COLUMNS
 from wattline.session import run_folder
@@ -38,22 +39,12 @@ def landed_items(responses: DataFrame, feeds: Sequence[str], staging: str) -> Da
     return sinks.stage(items, f"{staging}/items", ["day"])
 
 
-def load_window(items: DataFrame, unusable: DataFrame, store: TableStore, as_of: dt.datetime) -> None:
-    """One daily run at ``as_of``: replace the hours of its refresh window in the six tables.
-
-    ``items`` is what ``landed_items`` returns, ``unusable`` the quarantine of the day's responses.
-    All tables are published together; a run done twice changes nothing."""
-    bounds = [refresh_bounds(as_of)[feed] for feed in DAILY_FEEDS]
-    first, last = min(lo for lo, _ in bounds), max(hi for _, hi in bounds)
-    days = [first + dt.timedelta(days=n) for n in range((last - first).days + 1)]
-    now = F.lit(as_of)
-    chosen = items.where(F.col("day").between(F.lit(first), F.lit(last)) & in_refresh_window(F.col("feed"), F.col("day"), as_of)
-                         & (F.col("fetched_at") <= now) & (F.col("until").isNull() | (F.col("until") > now)))
-    batches = {name: build(chosen).withColumns({"run_day": F.lit(as_of.date()), "day": F.to_date("date")})
-               for name, build in DAILY_TABLES.items()}
-    with store.change() as change:
-        replace_tables(change, batches, within=[[day] for day in days])
-        change.replace("quarantine", unusable, ["response_id"], within=[[as_of.date()]])
+def windows_of(spark: SparkSession, days: Sequence[dt.date]) -> DataFrame:
+    """(run_day, as_of, feed, day): every day that the runs at 15:00 of ``days`` load of each daily feed."""
+    runs = [dt.datetime.combine(day, dt.time(RUN_HOUR)) for day in days]
+    rows = [(t.date(), t, feed, *refresh_bounds(t)[feed]) for t in runs for feed in DAILY_FEEDS]
+    frame = spark.createDataFrame(rows, "run_day date, as_of timestamp_ntz, feed string, first date, last date")
+    return frame.select("run_day", "as_of", "feed", F.explode(F.sequence("first", "last")).alias("day"))
 
 
 def run_days(responses: DataFrame) -> list[dt.date]:
@@ -62,11 +53,21 @@ def run_days(responses: DataFrame) -> list[dt.date]:
 
 
 def replay_daily_runs(responses: DataFrame, store: TableStore, staging: str, days: Sequence[dt.date] | None = None) -> None:
-    """Run the daily load at 15:00 of each of the ``days`` (default: all days with a fetch), in order."""
+    """Run the daily load at 15:00 of each of the ``days`` (default: all days with a fetch), in order.
+
+    A run replaces the hours of its refresh window in the six tables, and the quarantine of its day.
+    It publishes all of them together in a version of its own. The batches of all runs are built in
+    one pass, as a run's batch depends on what had landed and not on the store."""
+    days = run_days(responses) if days is None else days
     items = landed_items(responses, DAILY_FEEDS, staging)
-    unusable = sinks.stage(quarantine_rows(responses).withColumn("day", F.to_date("fetched_at")), f"{staging}/unusable")
-    for day in days or run_days(responses):
-        load_window(items, unusable.where(F.col("day") == F.lit(day)), store, dt.datetime.combine(day, dt.time(RUN_HOUR)))
+    windows = F.broadcast(windows_of(responses.sparkSession, days))
+    chosen = items.join(windows, ["feed", "day"]).where("fetched_at <= as_of and (until is null or until > as_of)")
+    chosen = sinks.stage(chosen.drop("day", "fetched_at", "until", "as_of"), f"{staging}/chosen", ["feed"])
+    unusable = quarantine_rows(responses).withColumn("day", F.to_date("fetched_at")).where(F.col("day").isin(list(days)))
+    batches = {name: build(chosen, ("zone", "run_day")).withColumn("day", F.to_date("date")) for name, build in DAILY_TABLES.items()}
+    staged = concurrently({name: partial(sinks.stage, batch, f"{staging}/{name}") for name, batch in (batches | {"quarantine": unusable}).items()})
+    turns = {name: (staged[name], ["zone", "date"], "run_day") for name in batches}
+    store.replace_in_turn(turns | {"quarantine": (staged["quarantine"], ["response_id"], "day")}, days)
 
 
 def stored_run_values(store: TableStore) -> DataFrame:

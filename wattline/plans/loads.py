@@ -29,18 +29,18 @@ from wattline.sources.market import feed_items, winning_items
 from wattline.sources.outages import PAYLOAD
 from wattline.sources.tables import read_table
 
-# A table builder takes the winning items of the load's feeds.
-Builder = Callable[[DataFrame], DataFrame]
+# A table builder takes the winning items of the load's feeds and, if not zone alone, their id columns.
+Builder = Callable[..., DataFrame]
 
 # The daily load's feeds, and how each table is built from their winning items.
 DAILY_FEEDS = ("order_summary_up", *SALES_FEEDS, "production_plan", "available_capacity", "sfc_reserve", "sfc_price")
 DAILY_TABLES: dict[str, Builder] = {
     "yal": yal_of,
     "sales_offer": sales_offer_of,
-    "production_plan": lambda i: fuel_of(i, "production_plan"),
-    "available_capacity": lambda i: fuel_of(i, "available_capacity"),
-    "sfc_reserve": lambda i: single_measure_of(i, "sfc_reserve"),
-    "sfc_price": lambda i: single_measure_of(i, "sfc_price"),
+    "production_plan": lambda i, *ids: fuel_of(i, "production_plan", *ids),
+    "available_capacity": lambda i, *ids: fuel_of(i, "available_capacity", *ids),
+    "sfc_reserve": lambda i, *ids: single_measure_of(i, "sfc_reserve", *ids),
+    "sfc_price": lambda i, *ids: single_measure_of(i, "sfc_price", *ids),
 }
 # The hourly load's replace-by-key tables.
 HOURLY_FEEDS = ("realtime_generation", "realtime_consumption", "system_marginal_price")
