@@ -31,6 +31,17 @@ def words(text):
     return [x for x in re.split(SPACES, re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if x]
 
 
+def test_packed_sets_are_small_and_rule_out_only_pairs_that_are_no_links():
+    rng = np.random.default_rng(4)
+    both = rng.integers(0, 2**64, 3000, dtype=np.uint64)
+    for n, m in ((0, 0), (40, 300), (600, 600), (300, 2000)):
+        x, y = (np.sort(np.concatenate([both[:2500 if n else 1], rng.integers(0, 2**64, k, dtype=np.uint64)])) for k in (n, m))
+        packed = near_duplicates.pack_cells(np.concatenate([x, y]), np.array([0, len(x), len(x) + len(y)]))
+        assert packed.nbytes < 1.2 * (len(x) + len(y)) + 60
+        less = near_duplicates.missing_cells(packed[0].as_py(), len(x), packed[1].as_py(), len(y))
+        assert 0.9 * n <= less[0] <= n and 0.9 * m <= less[1] <= m
+
+
 def test_near_duplicates_equal_all_pairs(docs):
     sets = {i + 1: {tuple(w[k:k + 4]) for k in range(max(1, len(w) - 3))} if (w := words(x)) else set() for i, x in enumerate(TEXTS)}
     own = {i: i for i in sets}

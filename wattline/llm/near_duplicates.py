@@ -13,14 +13,18 @@ similarity of at least ``percent`` hundredths. The join is exact:
    while that still links many. A large group of near copies so becomes one component
    at the cost of a few pairs for each node.
 4. The rest is cut into tiles of similar set size. Bitmap signatures bound the overlap of
-   every pair between two tiles from above; only pairs of different components that pass
-   are counted by intersecting their sorted arrays.
+   every pair between two tiles from above; only pairs of different components pass.
+
+Whether a pair is a link is decided in two steps. First each set is rounded to cells, about
+one byte a shingle: what has no cell in common with the other set is missing there, which
+rules out nearly all pairs that are no links. Only for the others do whole sorted arrays
+move, to be intersected.
 
 Null, empty and blank texts have no shingles and are linked with nothing."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +44,8 @@ SHARE = 1 << 16
 #: Documents up to which their ids are sent to every task (16 MB); more are joined by shuffle.
 SMALL = 2_000_000
 TILE = 256
+#: Tasks that tiles of one least component are dealt to.
+SPREAD = 4
 #: Rounds of stars go on while at least one of so many compared pairs is a link.
 WORTH = 8
 ORDERS = 8
@@ -75,7 +81,7 @@ def describe_sets(docs: DataFrame, size: int) -> DataFrame:
                    "bits": pa.array([x.tobytes() for x in np.packbits(bits, axis=1)]), "shingle": none, "docs": none}
             held.append(value)
             room += len(value)
-            if room > 4_000_000:
+            if room > 2_000_000:
                 yield repeated()
                 held, room = [], 0
         if room:
@@ -118,15 +124,61 @@ def post_rarest(docs: DataFrame, size: int, percent: int, frequent: tuple[np.nda
     return map_arrow(docs.select("text"), step, "shingle long, part long, parts long, n long, node long")
 
 
-def sorted_sets(docs: DataFrame, size: int) -> DataFrame:
-    """(node, n, shingles): the sorted shingle array of each document."""
+def pack_cells(value: np.ndarray, begin: np.ndarray) -> pa.Array:
+    """Sets of sorted hashes, rounded down to one of 32 to 64 cells a hash, as the bytes of their gaps.
+
+    A byte of 255 adds to the gap that goes on; any other ends it."""
+    n = np.diff(begin)
+    cell = (value >> np.repeat(64 - cell_bits(n), n).astype(np.uint64)).astype(np.int64)
+    gap = np.diff(cell, prepend=0)
+    first = begin[:-1][n > 0]
+    gap[first] = cell[first]
+    end = np.concatenate([[0], np.cumsum(gap // 255 + 1)])
+    data = np.full(end[-1], 255, np.uint8)
+    data[end[1:] - 1] = gap % 255
+    return pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(end[begin].astype(np.int32)), pa.py_buffer(data)])
+
+
+def cell_bits(n: np.ndarray) -> np.ndarray:
+    """Bits of the cells that a set of ``n`` hashes is rounded to."""
+    return np.ceil(np.log2(np.maximum(n, 1))).astype(np.int64) + 5
+
+
+def missing_cells(x: bytes, n: int, y: bytes, m: int) -> tuple[int, int]:
+    """How many of the n hashes packed in ``x`` the other set surely lacks, and the reverse."""
+    bits = cell_bits(np.array([n, m]))
+    sides = []
+    for data, own in zip((x, y), bits.tolist(), strict=True):
+        gap = np.frombuffer(data, np.uint8)
+        sides.append(np.cumsum(gap, dtype=np.int64)[gap < 255] >> (own - int(bits.min())))
+    found = []
+    for one, other in (sides, sides[::-1]):
+        there = np.zeros(1 << int(bits.min()), bool)
+        there[other] = True
+        found.append(len(one) - int(np.count_nonzero(there[one])))
+    return found[0], found[1]
+
+
+def packed_sets(docs: DataFrame, size: int) -> DataFrame:
+    """(node, set): the size and the packed cells of each document's set."""
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in text_slices(batches, "text"):
             value, begin, n, node = _sets(batch.column("text"), size)
-            yield {"node": node, "n": n, "shingles": pa.ListArray.from_arrays(begin.astype(np.int32), value.view(np.int64))}
+            yield {"node": node, "set": pa.StructArray.from_arrays([pa.array(n), pack_cells(value, begin)], ["n", "cells"])}
 
-    return map_arrow(docs.select("text"), step, "node long, n long, shingles array<long>")
+    return map_arrow(docs.select("text"), step, "node long, set struct<n:long,cells:binary>")
+
+
+def sorted_sets(docs: DataFrame, size: int) -> DataFrame:
+    """(node, set): the sorted shingle array of each document."""
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in text_slices(batches, "text"):
+            value, begin, _, node = _sets(batch.column("text"), size)
+            yield {"node": node, "set": pa.ListArray.from_arrays(begin.astype(np.int32), value.view(np.int64))}
+
+    return map_arrow(docs.select("text"), step, "node long, set array<long>")
 
 
 def least_missing(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -155,15 +207,30 @@ def bounded(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
 
 
 def linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, percent: int, staging: Staging, name: str) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough, by intersecting their sorted arrays.
+    """The pairs (a, b) whose sets are similar enough: by their packed cells, then by their sorted arrays.
 
-    Arrays are made only for sets in a pair, from the one document that ``nodes`` names."""
-    ids = nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select(F.col("least_id").alias("doc_id"))
-    ids = F.broadcast(ids) if ids.count() <= SMALL else ids
-    sets = staging.keep(sorted_sets(docs.join(ids, "doc_id", "left_semi"), size), f"{name}-sets")
-    one, two = (sets.select(F.col("node").alias(k), F.col("shingles").alias(v)) for k, v in (("a", "x"), ("b", "y")))
+    Both are made only for sets in a pair, from the one document that ``nodes`` names."""
 
-    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def check(pairs: DataFrame, sets_of: Callable[[DataFrame, int], DataFrame], step: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]],
+              name: str) -> DataFrame:
+        ids = nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select(F.col("least_id").alias("doc_id"))
+        ids = F.broadcast(ids) if ids.count() <= SMALL else ids
+        sets = staging.keep(sets_of(docs.join(ids, "doc_id", "left_semi"), size), f"{name}-sets")
+        one, two = (sets.select(F.col("node").alias(k), F.col("set").alias(v)) for k, v in (("a", "x"), ("b", "y")))
+        passed = staging.keep(map_arrow(pairs.join(one, "a").join(two, "b").select("a", "b", "x", "y"), step, "a long, b long"), name)
+        staging.drop(f"{name}-sets")
+        return passed
+
+    def rough(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            x, y = (batch.column(side) for side in ("x", "y"))
+            n, m = (side.field("n").to_numpy() for side in (x, y))
+            less = np.array([missing_cells(p.as_py(), int(i), q.as_py(), int(j)) for p, i, q, j in zip(
+                x.field("cells"), n, y.field("cells"), m, strict=True)], np.int64).reshape(-1, 2)
+            keep = pa.array(np.minimum(n - less[:, 0], m - less[:, 1]) * (100 + percent) >= percent * (n + m))
+            yield {"a": batch.column("a").filter(keep), "b": batch.column("b").filter(keep)}
+
+    def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             keep = np.zeros(len(batch), bool)
             columns = batch.column("x"), batch.column("y")
@@ -174,9 +241,7 @@ def linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, perce
                 keep[i] = 100 * both >= percent * (len(x) + len(y) - both)
             yield {"a": batch.column("a").filter(pa.array(keep)), "b": batch.column("b").filter(pa.array(keep))}
 
-    links = staging.keep(map_arrow(pairs.join(one, "a").join(two, "b").select("a", "b", "x", "y"), step, "a long, b long"), name)
-    staging.drop(f"{name}-sets")
-    return links
+    return check(check(pairs, packed_sets, rough, f"{name}-close"), sorted_sets, exact, name)
 
 
 def open_shingles(named: DataFrame) -> DataFrame:
@@ -203,28 +268,42 @@ def tile_pairs(posted: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of nodes under one shingle that are in different components and may be similar.
 
     ``posted`` has shingle, n, node, component and bits. Nodes are laid out by set size and
-    cut into tiles; tiles whose sizes differ too much never meet."""
+    cut into tiles; tiles whose sizes differ too much never meet. Similar nodes meet under many
+    shingles: tiles with the same least component go to a few tasks, which name each pair once."""
     order = F.row_number().over(Window.partitionBy("shingle").orderBy("n", "node"))
     tiles = (posted.withColumn("tile", F.floor((order - 1) / TILE))
-             .groupBy("shingle", "tile").agg(F.min("n").alias("low"), F.max("n").alias("high"),
+             .groupBy("shingle", "tile").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.min("component").alias("least"),
                                              F.collect_list(F.struct("node", "n", "component", "bits")).alias("rows")))
     x, y = tiles.alias("x"), tiles.alias("y")
     met = x.join(y, F.expr(f"x.shingle = y.shingle and x.tile <= y.tile and 100 * x.high >= {percent} * y.low"))
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        held, room = [], 0
         for batch in batches:
             for i in range(len(batch)):
                 sides = []
-                for side in ("x", "y"):
+                for side in ("x", "y" if batch.column("y")[i].is_valid else "x"):
                     rows = batch.column(side)[i].values
                     bits = np.frombuffer(b"".join(rows.field("bits").to_pylist()), np.uint64).reshape(len(rows), -1)
                     sides.append((*(rows.field(k).to_numpy() for k in ("node", "n", "component")), bits))
                 (a, n, c, p), (b, m, d, q) = sides
                 may = (c[:, None] != d[None]) & may_link(n[:, None], m[None], p[:, None], q[None], percent)
                 left, right = np.nonzero(may)
-                yield {"a": np.minimum(a[left], b[right]), "b": np.maximum(a[left], b[right])}
-
-    return map_arrow(met.select(F.col("x.rows").alias("x"), F.col("y.rows").alias("y")), step, "a long, b long").distinct()
+                held.append(np.stack([np.minimum(a[left], b[right]), np.maximum(a[left], b[right])], axis=1))
+                room += len(left)
+                if room > 250_000:
+                    found = np.unique(np.concatenate(held), axis=0)
+                    held, room = [found], 0
+                    if len(found) > 500_000:
+                        yield {"a": found[:, 0], "b": found[:, 1]}
+                        held = []
+        if held:
+            found = np.unique(np.concatenate(held), axis=0)
+            yield {"a": found[:, 0], "b": found[:, 1]}
+
+    alike = met.select(F.col("x.rows").alias("x"), F.when(F.col("x.tile") != F.col("y.tile"), F.col("y.rows")).alias("y"),
+                       "x.least", "x.tile", F.col("y.tile").alias("other"), F.pmod("x.shingle", F.lit(SPREAD)).alias("spread"))
+    return map_arrow(alike.repartition("least", "tile", "other", "spread").select("x", "y"), step, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
