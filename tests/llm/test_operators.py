@@ -273,6 +273,14 @@ def test_passages_without_stops_go_wherever_they_begin(spark):
     assert gone[0] == 0 and 100 <= gone[1] <= 120 and 75 <= gone[2] <= 115
 
 
+def test_spans_move_once_to_find_their_first_places(spark):
+    """Made-up texts; the plan deals spans by their hash in one shuffle, and the rest by document."""
+    table = spark.createDataFrame([(i, "Some words that are the same in all of these texts. " * 3) for i in range(3)], "doc_id long, text string")
+    found = span_dedup.repeated_spans(table)
+    assert found._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(hash") == 1
+    assert {(r["doc_id"], x["source"]) for r in found.collect() for x in r["spans"]} == {(i, 0) for i in range(3)}
+
+
 @pytest.mark.parametrize(("score", "label", "least"), [(toxicity.toxicity_scores, "toxic", 0.9), (quality.quality_scores, "quality", 0.95)])
 def test_classifiers_on_held_out_labels(spark, score, label, least):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -5,8 +5,8 @@ several: it is cut before the word with the least hash of every ``WINDOW`` in a
 are cut at the same words wherever they begin. From every sentence the shortest run of two or
 more that has ``least`` words is hashed, and so is the shortest run that ends with it. Together
 these spans cover every passage of whole sentences that has that many words; where a copy
-begins or ends inside a long sentence, a few words at that edge can stay. Each span is joined with its first place in the corpus,
-by doc_id and word, and sentences under any span that isn't the first are removed."""
+begins or ends inside a long sentence, a few words at that edge can stay. Spans with one hash are sorted by their
+places in the corpus, doc_id and word, and sentences under any span that isn't the first are removed."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -86,10 +86,9 @@ def hashed_spans(docs: DataFrame, least: int) -> DataFrame:
 
 def repeated_spans(docs: DataFrame, least: int = LEAST) -> DataFrame:
     """(doc_id, spans): word ranges to remove, each with the document that has it first."""
-    spans = hashed_spans(docs, least)
-    first = (spans.groupBy("hash").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "first")).alias("place"))
-             .where("times > 1").drop("times"))
-    return (spans.join(first, "hash").where("doc_id <> place.doc_id or first <> place.first")
+    earlier = Window.partitionBy("hash").orderBy("doc_id", "first")
+    spans = hashed_spans(docs, least).withColumn("place", F.first(F.struct("doc_id", "first")).over(earlier))
+    return (spans.where("doc_id <> place.doc_id or first <> place.first")
             .groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", F.col("place.doc_id").alias("source"))).alias("spans")))
 
 
