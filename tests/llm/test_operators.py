@@ -7,12 +7,15 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from wattline.llm import (exact_dedup, language_model, line_dedup, mixing, near_duplicates, nearest, packing, quality, span_dedup,
                           toxicity, word_contexts)
+from wattline.llm.bit_mixing import fit
 from wattline.llm.labelled import fold
+from wattline.llm.words import words_of
 
 SPACES = r"[\x20\x09-\x0d]+"
 BASE = " ".join(f"word{i}" for i in range(60))
@@ -218,6 +221,29 @@ def test_word_probabilities_add_up_to_one():
     assert 0.5 < (10 ** model.log10(np.arange(52), before)).sum() <= 1 + 1e-6
 
 
+def test_mixing_weights_are_learned_from_every_text(spark):
+    """Made-up texts; each turn of each word is in the table that the weights are fitted to, in however many tasks."""
+    texts = [f"one two three w{i % 7} four" for i in range(900)]
+    table = spark.createDataFrame([(x,) for x in texts], "text string").repartition(3)
+    value, times = np.unique(words_of(pa.array(texts)).hash, return_counts=True)
+    tree, seen = word_contexts.tree_of(value, times, 0, len(texts)), []
+    keep = lambda odds, gate, bit, times, first: seen.append(times.sum()) or fit(odds, gate, bit, times, first)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(word_contexts, "fit", keep)
+        model = word_contexts.learn(table, tree, word_contexts.count_turns(table, tree, 3), 3)
+    assert seen == [(tree.size[2:] * times).sum() + tree.size[word_contexts.END] * len(texts)]
+    text = words_of(pa.array(texts[:1]))
+    _, leaf, before = word_contexts.running(text, tree.leaves(tree.places(text.hash)))
+    assert model.log10(leaf, before).sum() > np.log10(1 / 7) - 0.3
+
+
+def test_fitted_weights_are_the_likeliest():
+    rng = np.random.default_rng(8)
+    odds = rng.normal(0, 2, (4000, 2))
+    bit = rng.random(4000) < 1 / (1 + np.exp(-odds @ [0.7, 0.2]))
+    assert fit(odds, np.zeros(4000, int), bit, np.full(4000, 50.0), np.array([[0.1, 0.1]]))[0] == pytest.approx([0.7, 0.2], abs=0.1)
+
+
 def test_winnowing_finds_every_long_run():
     rng = np.random.default_rng(2)
     for _ in range(200):

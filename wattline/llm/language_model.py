@@ -11,11 +11,10 @@ the plain word frequencies it is compared with. bits_per_byte is that of the who
 unknown words spelled out. For each bit of their letters, hashed contexts (the last one to
 five bytes, and the word so far) give a prediction from the counts of ones and zeros in the
 vocabulary. Their log odds are mixed by a logistic unit whose weights are chosen by how well
-the word so far is known, and are learned online: every word of a sample is predicted,
-without its own count, before the weights move. Every distinct word counts once, so the
-spelling is that of a new word.
+the word so far is known, and are learned from every word, each without its own count. Every
+distinct word counts once, so the spelling is that of a new word.
 
-Counts come from all training texts. A text is lower-cased (A-Z), its white space is the
+Counts and weights come from all training texts. A text is lower-cased (A-Z), its white space is the
 same everywhere, and it ends with an end token. Null and blank texts are an end token."""
 
 from __future__ import annotations
@@ -28,23 +27,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattline.llm.bit_mixing import COARSE, FINE, LEVELS, codes, codes_without_own, count_cells, fit
 from wattline.llm.labelled import fold
 from wattline.llm.staging import Staging, map_arrow, text_slices
-from wattline.llm.word_contexts import Predictor, Tree, count_turns, running, tree_of
+from wattline.llm.word_contexts import REST, SLICE, Scorer, Tree, count_turns, running, tree_of
 from wattline.llm.word_contexts import learn as learn_turns
 from wattline.llm.words import mix, text_bytes, words_of
 from wattline.sources.tables import read_table
 
 SLOTS, BLOCK = 1 << 21, 1 << 15
 ORDERS = (1, 2, 3, 5)
-GATES = np.array([1, 3, 16, 256])
+#: Weights before learning, by context: the word so far and long contexts count most.
+FIRST = np.tile([0.1, 0.1, 0.2, 0.3, 0.4], (LEVELS, 1))
+#: Log odds of coarse codes in nine steps of 1.5, which the weights of the shorter contexts are learned on.
+STEP, STEPS = 1.5, 9
+ROUNDED = (np.rint(np.clip(COARSE.odds / STEP, -4, 4)) + 4).astype(np.int64)
 #: Words whose counts every task gets, and that can have a leaf of their own; others are joined.
 COMMON = 1 << 18
-#: Distinct words that the weights are learned on.
-SAMPLE = 10_000
-#: Texts, and characters of each, that the weights for running words are learned on.
-TEXTS, LETTERS = 400, 4000
-PRIOR = np.float32(0.05)
+#: Where the codes of each gate begin in ``Spelling.parts``, by the code of the word so far.
+GATE = FINE.level * len(FINE.odds)
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
@@ -97,27 +98,28 @@ def contexts(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def bit_slots(letters: np.ndarray, context: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each of the eight bits: whether it is one, and the slot of every context."""
-    node = np.ones(len(letters), np.uint64)
-    for k in range(7, -1, -1):
-        bit = (letters >> k) & 1
-        yield bit.astype(bool), ((context + node * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - SLOTS.bit_length() + 1)
-        node = node * np.uint64(2) + bit
+    """For each of the eight bits: the bit, and the slot of every context. Those of four bits in a row are near each other."""
+    for high, node in ((7, np.uint64(1)), (3, (letters >> 4 | 16).astype(np.uint64))):
+        near = (((context + node * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - SLOTS.bit_length() + 1)).astype(np.int64)
+        inner = np.ones(len(letters), np.int64)
+        for k in range(high, high - 4, -1):
+            bit = (letters >> k & 1).astype(np.int64)
+            yield bit, near ^ inner
+            inner = 2 * inner + bit
 
 
-def count_bits(vocabulary: DataFrame, parts: int) -> np.ndarray:
-    """Zeros and ones (2, SLOTS) after each hashed context, over all words."""
+def count_bits(words: DataFrame, parts: int) -> np.ndarray:
+    """(SLOTS, 2): zeros and ones after each hashed context, over all words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        table = np.zeros((2, SLOTS), np.float32)
-        for batch in text_slices(batches, "word", 1 << 18):
+        table = np.zeros(2 * SLOTS, np.float32)
+        for batch in text_slices(batches, "word", SLICE):
             letters, _, context = contexts(batch.column("word"))
             for bit, slots in bit_slots(letters, context):
-                for own in slots:
-                    np.add.at(table.reshape(-1), own.astype(np.int64) + bit * SLOTS, np.float32(1))
-        for k in range(0, SLOTS, BLOCK):
-            if table[:, k:k + BLOCK].any():
-                yield {"place": [k], "counts": [table[:, k:k + BLOCK].tobytes()]}
+                np.add.at(table, (2 * slots + bit).reshape(-1), np.float32(1))
+        for k in range(0, len(table), BLOCK):
+            if table[k:k + BLOCK].any():
+                yield {"place": [k], "counts": [table[k:k + BLOCK].tobytes()]}
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         sums: dict[int, np.ndarray] = {}
@@ -128,49 +130,56 @@ def count_bits(vocabulary: DataFrame, parts: int) -> np.ndarray:
             yield {"place": [place], "counts": [counts.tobytes()]}
 
     schema = "place int, counts binary"
-    counted = map_arrow(vocabulary.where("times > 0").select("word").repartition(parts, "word"), count, schema)
-    table = np.zeros((2, SLOTS), np.float32)
-    for row in map_arrow(counted.repartition(min(parts, SLOTS // BLOCK), "place"), add, schema).toLocalIterator():
-        table[:, row["place"]:row["place"] + BLOCK] = np.frombuffer(row["counts"], np.float32).reshape(2, BLOCK)
-    return table
+    counted = map_arrow(words.repartition(parts, "word"), count, schema)
+    table = np.zeros(2 * SLOTS, np.float32)
+    for row in map_arrow(counted.repartition(min(parts, 2 * SLOTS // BLOCK), "place"), add, schema).toLocalIterator():
+        table[row["place"]:row["place"] + BLOCK] = np.frombuffer(row["counts"], np.float32)
+    return table.reshape(SLOTS, 2)
 
 
-class Model(NamedTuple):
-    """Bit counts after contexts, and mixing weights by gate."""
+def learn_weights(words: DataFrame, table: np.ndarray) -> np.ndarray:
+    """Mixing weights (gate, context), fitted to every bit of all counted words."""
+    shared = words.sparkSession.sparkContext.broadcast(codes_without_own(table))
+    shape = (*len(ORDERS) * [STEPS], len(COARSE.odds), 2)
 
-    table: np.ndarray
-    weights: np.ndarray
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        known = shared.value
+        for batch in text_slices(batches, "word", SLICE):
+            letters, _, context = contexts(batch.column("word"))
+            for bit, slots in bit_slots(letters, context):
+                *others, last = known.take(2 * slots + bit)
+                cell = np.zeros(len(bit), np.int64)
+                for code in others:
+                    cell = cell * STEPS + ROUNDED.take(code)
+                yield 2 * (cell * shape[-2] + last) + bit
+
+    cell, times = count_cells(words, cells, int(np.prod(shape)))
+    *others, last, bit = np.unravel_index(cell, shape)
+    return fit(np.stack([*((x - STEPS // 2) * STEP for x in others), COARSE.odds[last]], axis=1), COARSE.level[last], bit, times, FIRST)
+
+
+class Spelling(NamedTuple):
+    """The fine code of each slot, and what it adds to the mixed log odds, by context, gate and code."""
 
-    def bits(self, words: pa.Array, own: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each bit place: the bit, the contexts' log odds, the gate and the word; ``own`` occurrences don't count."""
+    codes: np.ndarray
+    parts: np.ndarray
+
+    def log(self, words: pa.Array) -> np.ndarray:
+        """Log (base e) of each word's probability as spelled."""
         letters, word, context = contexts(words)
+        inverse = np.ones(len(letters))
         for bit, slots in bit_slots(letters, context):
-            zeros, ones = self.table[0][slots], self.table[1][slots]
-            if own:
-                zeros, ones = np.maximum(zeros - own * ~bit, 0), np.maximum(ones - own * bit, 0)
-            odds = np.log((ones + PRIOR) / (zeros + PRIOR))
-            yield bit, odds, np.searchsorted(GATES, zeros[-1] + ones[-1], side="right"), word
+            code = self.codes.take(slots)
+            gate = GATE.take(code[-1])
+            mixed = sum(part.take(gate + own) for part, own in zip(self.parts, code, strict=True))
+            inverse *= 1 + np.exp(np.clip(np.where(bit, -mixed, mixed), -30, 30))
+        return -np.bincount(word, np.log(inverse), len(words))
 
-    def spelling(self, words: pa.Array) -> np.ndarray:
-        """Log (base e) of each word's probability as spelled."""
-        total = np.zeros(len(words))
-        for bit, odds, gate, word in self.bits(words):
-            mixed = np.einsum("ij,ji->j", odds, self.weights[gate])
-            total -= np.bincount(word, np.logaddexp(0, np.where(bit, -mixed, mixed)), len(words))
-        return total
-
-
-def learn_weights(model: Model, words: list[str], rate: float = 0.02, batch: int = 50) -> Model:
-    """Predict the words in turn and move the weights of the gate that was used after each few."""
-    weights = model.weights.copy()
-    for i in range(0, len(words), batch):
-        for bit, odds, gate, _ in model._replace(weights=weights).bits(pa.array(words[i:i + batch]), own=1):
-            mixed = np.einsum("ij,ji->j", odds, weights[gate])
-            miss = bit - 1 / (1 + np.exp(-np.clip(mixed, -30, 30)))
-            step = np.zeros_like(weights)
-            np.add.at(step, gate, (miss * odds).T)
-            weights += rate * step / np.maximum(np.bincount(gate, minlength=len(weights)), 1)[:, None]
-    return model._replace(weights=weights)
+
+def spelling_of(words: DataFrame, parts: int) -> Spelling:
+    """What all ``words`` (word) teach about spelling."""
+    table = count_bits(words, parts)
+    return Spelling(codes(table), np.stack([np.outer(w, FINE.odds).reshape(-1) for w in learn_weights(words, table).T]).astype(np.float32))
 
 
 def expected_again(words: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -207,16 +216,12 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     distinct, tokens, discount = seen[0] + (ends > 0), seen[1] + ends, (seen[2] + 1) / (seen[2] + 2 * seen[3] + 2)
     parts = vocabulary.count() // 500_000 + 1
 
-    # a start: the word so far and long contexts count most
-    model = Model(count_bits(vocabulary, parts), np.tile([0.1, 0.1, 0.2, 0.3, 0.4], (len(GATES) + 1, 1)))
-    drawn = vocabulary.where("times > 0").orderBy(F.xxhash64("word"), "word").limit(SAMPLE)
-    model = learn_weights(model, [row["word"] for row in drawn.collect()])
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(spelling_of(vocabulary.where("times > 0").select("word"), parts)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        own = Model(*shared.value)
-        for batch in text_slices(batches, "word", 1 << 18):
-            spelled = np.exp(np.maximum(own.spelling(batch.column("word")), -600))
+        own = Spelling(*shared.value)
+        for batch in text_slices(batches, "word", SLICE):
+            spelled = np.exp(np.maximum(own.log(batch.column("word")), -600))
             yield {"word": words_of(batch.column("word")).hash.view(np.int64), "times": batch.column("times"), "spelled": spelled}
 
     scored = staging.keep(map_arrow(vocabulary.repartition(4 * parts), score, "word long, times long, spelled double"), "scored")
@@ -235,25 +240,25 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     rest = int(seen[1] - times[own].sum())
     unknown = float(np.log10(discount * (seen[0] - own.sum()) / rest)) if rest else 0.0
     tree = tree_of(value[own], times[own], rest, ends)
-    drawn = docs.where("learn").select(F.left("text", F.lit(LETTERS)).alias("text")).orderBy(F.xxhash64("text"), "text").limit(TEXTS)
-    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, tokens // 20_000_000)
-    predictor = learn_turns(tree, count_turns(docs.where("learn"), tree, tasks), [row["text"] for row in drawn.collect()])
+    tasks, texts = max(docs.sparkSession.sparkContext.defaultParallelism, tokens // 20_000_000), docs.where("learn")
+    scorer = learn_turns(texts, tree, count_turns(texts, tree, tasks), tasks).scorer()
+    tree = tree.knowing(value, np.where(own, np.cumsum(own) + 1, REST))
     table = docs.sparkSession.sparkContext.broadcast((
-        value, times.astype(np.float32), np.where(own, 0, np.log10((1 - discount) / max(rest, 1))), tuple(tree), *predictor[1:]))
+        times.astype(np.float32), np.where(own, 0, np.log10((1 - discount) / max(rest, 1))), tuple(tree), *scorer[1:]))
     whole = tokens + 0.5 * (distinct + 1)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        known, times, within, leaves, *learned = table.value
-        model = Predictor(Tree(*leaves), *learned)
+        times, within, leaves, *learned = table.value
+        model = Scorer(Tree(*leaves), *learned)
         base = np.log10((times.astype(float) + 0.5) / whole)
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE):
             n, text = len(batch), words_of(batch.column("text"))
             hit, guess = expected_again(text.hash, text.doc)
-            doc, leaf, before = running(text, model.tree)
+            place = model.tree.places(text.hash)
+            doc, leaf, before = running(text, model.tree.leaves(place))
             paid = np.ones(len(doc), bool)
             paid[np.arange(len(text.doc)) + text.doc] = ~hit
-            place = np.minimum(np.searchsorted(known, text.hash), max(len(known) - 1, 0))
-            found = known[place] == text.hash if len(known) else np.zeros(len(text.hash), bool)
+            found = place >= 0
             at = place[found]
             rare = np.flatnonzero(~found)
             key = np.stack([text.doc[rare].astype(np.uint64), text.hash[rare]])

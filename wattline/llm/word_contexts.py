@@ -5,7 +5,8 @@ text is a leaf too, and all other words share one. A word's probability is the p
 the turns on the way to its leaf. Each turn is predicted by the plain frequencies under the
 node and by the turns that the corpus took there after the same word, the same two words,
 and the same word one place further back. Their log odds are mixed by a logistic unit whose
-weights are chosen by how often the contexts were seen."""
+weights are chosen by how often the contexts were seen, and learned from every turn of every
+text that was counted, each without its own count."""
 
 from __future__ import annotations
 
@@ -16,32 +17,50 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from wattline.llm.bit_mixing import COARSE, FINE, LEVELS, codes, codes_without_own, count_cells, fit
 from wattline.llm.staging import map_arrow, text_slices
 from wattline.llm.words import Words, mix, words_of
 
 SLOTS, BLOCK = 1 << 23, 1 << 17
-PRIOR = np.float32(0.1)
-#: How well a context is known, by how often it was seen.
-LEVEL = np.searchsorted([1, 2, 4, 16, 256], np.arange(1 << 16), side="right").astype(np.uint8)
-LEVELS = 6
 REST, END = 0, 1
+#: Plain log odds are kept in steps of an eighth, up to 15; weights are learned on steps of 2.5.
+EIGHTH, PLAIN = 8, 13
+#: Bytes of text that are read at once; their counts then stay near the processor.
+SLICE = 1 << 17
 
 
 class Tree(NamedTuple):
-    """The leaves: sorted word hashes with their leaves, code sizes, codes (left-aligned to ``top`` bits), and plain log odds by depth."""
+    """The leaves: sorted word hashes, where those with each first bits begin, their leaves; by leaf: code sizes, codes
+    (left-aligned to ``top`` bits), and plain log odds by depth."""
 
     word: np.ndarray
+    begin: np.ndarray
     leaf: np.ndarray
     size: np.ndarray
     code: np.ndarray
     plain: np.ndarray
     top: int
 
-    def leaves(self, words: np.ndarray) -> np.ndarray:
+    def knowing(self, word: np.ndarray, leaf: np.ndarray) -> Tree:
+        """The tree for other words (sorted hashes), several of which may share a leaf."""
+        bits = max(len(word).bit_length() + 1, 1)
+        begin = np.searchsorted(word, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
+        return self._replace(word=word, begin=begin, leaf=leaf)
+
+    def places(self, words: np.ndarray) -> np.ndarray:
+        """Where each word is in ``word``; -1 if it isn't."""
         if not len(self.word):
-            return np.full(len(words), REST)
-        place = np.minimum(np.searchsorted(self.word, words), len(self.word) - 1)
-        return np.where(self.word[place] == words, self.leaf[place], REST)
+            return np.full(len(words), -1)
+        last = len(self.word) - 1
+        place = np.minimum(self.begin[(words >> np.uint64(65 - len(self.begin).bit_length())).astype(np.int64)], last)
+        behind = np.flatnonzero((self.word[place] < words) & (place < last))
+        while len(behind):
+            place[behind] += 1
+            behind = behind[(self.word[place[behind]] < words[behind]) & (place[behind] < last)]
+        return np.where(self.word[place] == words, place, -1)
+
+    def leaves(self, places: np.ndarray) -> np.ndarray:
+        return np.where(places < 0, REST, self.leaf[places]) if len(self.leaf) else np.full(len(places), REST)
 
 
 def tree_of(word: np.ndarray, times: np.ndarray, rest: float, ends: float) -> Tree:
@@ -53,24 +72,24 @@ def tree_of(word: np.ndarray, times: np.ndarray, rest: float, ends: float) -> Tr
     step = np.int64(1) << (top - size)
     code = np.cumsum(step) - step
     total = np.concatenate([[0], np.cumsum(weight[order])])
-    plain = np.zeros((top, len(weight)), np.float32)
+    plain = np.zeros((len(weight), top), np.int8)
     for k in range(top):
         low = code >> (top - k) << (top - k)
         a, b, c = (total[np.searchsorted(code, low + x)] for x in (0, 1 << (top - k - 1), 1 << (top - k)))
-        plain[k, order] = np.log((c - b + 1e-3) / (b - a + 1e-3))
+        plain[order, k] = np.rint(EIGHTH * np.clip(np.log((c - b + 1e-3) / (b - a + 1e-3)), -15, 15))
     sizes, codes = np.empty_like(size), np.empty_like(code)
     sizes[order], codes[order] = size, code
-    return Tree(word, np.arange(len(word)) + 2, sizes, codes, plain, top)
+    return Tree(word, word, word, sizes, codes, plain, top).knowing(word, np.arange(len(word)) + 2)
 
 
-def running(text: Words, tree: Tree) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(doc, leaf, contexts) of all words and an end after each text; word i of text d is at i + d."""
+def running(text: Words, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(doc, leaf, contexts) of all words, with these leaves, and an end after each text; word i of text d is at i + d."""
     n = len(text.offsets) - 1
     place = np.arange(len(text.doc)) + text.doc
     size = np.bincount(text.doc, minlength=n) + 1
     doc = np.repeat(np.arange(n), size)
     word, leaf = np.zeros(len(doc), np.uint64), np.full(len(doc), END)
-    word[place], leaf[place] = text.hash, tree.leaves(text.hash)
+    word[place], leaf[place] = text.hash, leaves
     # an end is 0, so a text's first words see that nothing is before them
     one = np.concatenate([np.zeros(1, np.uint64), word[:-1]])
     two = np.concatenate([np.zeros(1, np.uint64), one[:-1]])
@@ -79,15 +98,24 @@ def running(text: Words, tree: Tree) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def turns(tree: Tree, leaf: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each depth: the words that go on there, their turn, plain log odds, and slots of the contexts."""
-    order = np.argsort(-tree.size[leaf], kind="stable")
+    """For each depth: the words that go on there, their turn, plain log odds, and slots of the contexts.
+
+    Words with long codes come first, so those that go on are always the first ones of the depth before.
+    The slots of four depths in a row are near each other."""
+    order = np.argsort(-tree.size[leaf].astype(np.int8), kind="stable")
     leaf, contexts = leaf[order], np.take(contexts, order, axis=1)
     size, code = tree.size[leaf], tree.code[leaf]
+    plain = np.ascontiguousarray(tree.plain[leaf].T)
+    going = len(size) - np.cumsum(np.bincount(size, minlength=1))
     for k in range(int(size[0]) if len(size) else 0):
-        n = int(np.searchsorted(-size, -k))
-        node = (code[:n] >> (tree.top - k) | 1 << k).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        slots = ((contexts[:, :n] + node) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - SLOTS.bit_length() + 1)
-        yield order[:n], code[:n] >> (tree.top - k - 1) & 1, tree.plain[k, leaf[:n]], slots.astype(np.int64)
+        n = int(going[k])
+        if k % 4 == 0:
+            node = (code[:n] >> (tree.top - k) | 1 << k).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            near = (((contexts[:, :n] + node) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - SLOTS.bit_length() + 1)).astype(np.int64)
+            inner = np.ones(n, np.int64)
+        turn = code[:n] >> (tree.top - k - 1) & 1
+        yield order[:n], turn, plain[k, :n], near[:, :n] ^ inner[:n]
+        inner = 2 * inner[:n] + turn
 
 
 def count_turns(docs: DataFrame, tree: Tree, parts: int) -> np.ndarray:
@@ -98,8 +126,9 @@ def count_turns(docs: DataFrame, tree: Tree, parts: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         own, table = Tree(*shared.value), np.zeros(2 * SLOTS, np.float32)
-        for batch in text_slices(batches, "text"):
-            _, leaf, contexts = running(words_of(batch.column("text")), own)
+        for batch in text_slices(batches, "text", SLICE):
+            words = words_of(batch.column("text"))
+            _, leaf, contexts = running(words, own.leaves(own.places(words.hash)))
             for _, turn, _, slots in turns(own, leaf, contexts):
                 np.add.at(table, (2 * slots + turn).reshape(-1), np.float32(1))
         for k in range(0, 2 * SLOTS, BLOCK):
@@ -128,44 +157,70 @@ def count_turns(docs: DataFrame, tree: Tree, parts: int) -> np.ndarray:
     return table.reshape(SLOTS, 2)
 
 
+class Scorer(NamedTuple):
+    """The tree, the fine code of each slot, and what codes add to the mixed log odds: the first two contexts by both their
+    codes, which also choose the gate; the third by gate and code; the plain ones as a factor by gate."""
+
+    tree: Tree
+    codes: np.ndarray
+    gate: np.ndarray
+    pair: np.ndarray
+    third: np.ndarray
+    plain: np.ndarray
+
+    def log10(self, leaf: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        """Log10 of the probability of every word's leaf."""
+        inverse, order = np.ones(len(leaf)), np.arange(len(leaf))
+        for who, turn, plain, slots in turns(self.tree, leaf, contexts):
+            order = who if len(who) == len(leaf) else order
+            one, two, three = self.codes.take(slots)
+            both = one.astype(np.int64) << 8 | two
+            gate = self.gate.take(both)
+            mixed = self.pair.take(both) + self.third.take(gate << 8 | three) + self.plain.take(gate) * plain
+            inverse[:len(who)] *= 1 + np.exp(np.clip(np.where(turn, -mixed, mixed), -30, 30))
+        total = np.empty(len(leaf))
+        total[order] = -np.log10(inverse)
+        return total
+
+
 class Predictor(NamedTuple):
-    """The tree, the counted turns, and mixing weights by how well the contexts are known."""
+    """The tree, the counted turns, and mixing weights (plain odds, contexts) by how well the first two contexts are known."""
 
     tree: Tree
     table: np.ndarray
     weights: np.ndarray
 
-    def odds(self, leaf: np.ndarray, contexts: np.ndarray, own: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each depth: the words, their turn, all log odds, and the gate; ``own`` occurrences don't count."""
-        pairs = self.table.view(np.uint32)[:, 0]
-        for who, turn, plain, slots in turns(self.tree, leaf, contexts):
-            seen = np.ascontiguousarray(pairs[slots]).view(np.uint16).reshape(*slots.shape, 2).astype(np.float32)
-            if own:
-                seen = np.maximum(seen - own * np.stack([1 - turn, turn], axis=-1), 0).astype(np.float32)
-            level = LEVEL[np.minimum(seen[:2].sum(axis=-1), 65535).astype(np.int64)]
-            odds = np.concatenate([plain[None], np.log((seen[..., 1] + PRIOR) / (seen[..., 0] + PRIOR))])
-            yield who, turn, odds, level[0].astype(np.int64) * LEVELS + level[1]
+    def scorer(self) -> Scorer:
+        weights = self.weights.astype(np.float32)
+        odds, level = (np.pad(x, (0, 256 - len(x))) for x in (FINE.odds.astype(np.float32), FINE.level))
+        gate = (level[:, None] * LEVELS + level).reshape(-1)
+        pair = weights[gate, 1] * np.repeat(odds, 256) + weights[gate, 2] * np.tile(odds, 256)
+        return Scorer(self.tree, codes(self.table), gate, pair, np.outer(weights[:, 3], odds).reshape(-1), weights[:, 0] / np.float32(EIGHTH))
 
     def log10(self, leaf: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         """Log10 of the probability of every word's leaf."""
-        total = np.zeros(len(leaf))
-        for who, turn, odds, gate in self.odds(leaf, contexts):
-            mixed = np.einsum("ij,ji->j", odds, self.weights[gate])
-            total[who] -= np.logaddexp(0, np.where(turn, -mixed, mixed))
-        return total / np.log(10)
-
-
-def learn(tree: Tree, table: np.ndarray, texts: list[str], rate: float = 0.02, batch: int = 100) -> Predictor:
-    """Predict the words of counted texts in turn, each without its own count, and move the weights used after each few."""
-    weights = np.tile(np.array([0.4, 0.3, 0.3, 0.1], np.float32), (LEVELS * LEVELS, 1))
-    weights[:LEVELS] = [1, 0, 0, 0]
-    model = Predictor(tree, table, weights)
-    _, leaf, contexts = running(words_of(pa.array(texts, pa.string())), tree)
-    for i in range(0, len(leaf), batch):
-        for _, turn, odds, gate in model.odds(leaf[i:i + batch], contexts[:, i:i + batch], own=1):
-            mixed = np.einsum("ij,ji->j", odds, weights[gate])
-            miss = turn - 1 / (1 + np.exp(-np.clip(mixed, -30, 30)))
-            step = np.zeros_like(weights)
-            np.add.at(step, gate, (miss * odds).T.astype(np.float32))
-            weights += np.float32(rate) * step / np.maximum(np.bincount(gate, minlength=len(weights)), 1)[:, None].astype(np.float32)
-    return model
+        return self.scorer().log10(leaf, contexts)
+
+
+def learn(docs: DataFrame, tree: Tree, table: np.ndarray, parts: int) -> Predictor:
+    """Fit the mixing weights to every turn of the counted texts, which are read in at most ``parts`` tasks."""
+    shared = docs.sparkSession.sparkContext.broadcast((tuple(tree), codes_without_own(table)))
+    shape = (PLAIN, *3 * [len(COARSE.odds)], 2)
+
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        own, known = Tree(*shared.value[0]), shared.value[1]
+        for batch in text_slices(batches, "text", SLICE):
+            words = words_of(batch.column("text"))
+            _, leaf, contexts = running(words, own.leaves(own.places(words.hash)))
+            for _, turn, plain, slots in turns(own, leaf, contexts):
+                cell = (plain.astype(np.int64) + 130) // 20
+                for code in known.take(2 * slots + turn):
+                    cell = cell * shape[1] + code
+                yield 2 * cell + turn
+
+    cell, times = count_cells(docs.select("text").coalesce(parts), cells, int(np.prod(shape)))
+    plain, one, two, three, turn = np.unravel_index(cell, shape)
+    first = np.tile([0.4, 0.3, 0.3, 0.1], (LEVELS * LEVELS, 1))
+    first[:LEVELS] = [1, 0, 0, 0]
+    odds = np.stack([(plain - PLAIN // 2) * 20 / EIGHTH, *(COARSE.odds[x] for x in (one, two, three))], axis=1)
+    return Predictor(tree, table, fit(odds, COARSE.level[one] * LEVELS + COARSE.level[two], turn, times, first))
