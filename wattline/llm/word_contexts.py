@@ -23,6 +23,7 @@ from wattline.llm.words import Words, mix, words_of
 
 SLOTS, BLOCK = 1 << 23, 1 << 17
 REST, END = 0, 1
+SIGN = np.array([1, -1], np.float32)
 #: Plain log odds are kept in steps of an eighth, up to 15; weights are learned on steps of 2.5.
 EIGHTH, PLAIN = 8, 13
 #: Bytes of text that are read at once; their counts then stay near the processor.
@@ -66,8 +67,14 @@ class Tree(NamedTuple):
 def tree_of(word: np.ndarray, times: np.ndarray, rest: float, ends: float) -> Tree:
     """A leaf for every word (sorted hashes), with codes about as long as the log of its frequency."""
     weight = np.maximum(np.concatenate([[rest, ends], times]).astype(float), 1)
-    order = np.argsort(-weight, kind="stable")
-    size = np.maximum(np.ceil(-np.log2(weight[order] / weight.sum()) - 1e-9), 1).astype(np.int64)
+    size = np.maximum(np.ceil(-np.log2(weight / weight.sum()) - 1e-9), 1).astype(np.int64)
+    # codes that long leave room in the tree: as many as fit get one bit less, those first that were rounded up most
+    room = 0.5 ** size
+    short = np.argsort(-weight / room, kind="stable")
+    short = short[size[short] > 1]
+    size[short[np.cumsum(room[short]) <= 1 - room.sum()]] -= 1
+    order = np.argsort(size, kind="stable")
+    size = size[order]
     top = int(size.max())
     step = np.int64(1) << (top - size)
     code = np.cumsum(step) - step
@@ -177,7 +184,7 @@ class Scorer(NamedTuple):
             both = one.astype(np.int64) << 8 | two
             gate = self.gate.take(both)
             mixed = self.pair.take(both) + self.third.take(gate << 8 | three) + self.plain.take(gate) * plain
-            inverse[:len(who)] *= 1 + np.exp(np.clip(np.where(turn, -mixed, mixed), -30, 30))
+            inverse[:len(who)] *= 1 + np.exp(np.minimum(mixed * SIGN.take(turn), 30))
         total = np.empty(len(leaf))
         total[order] = -np.log10(inverse)
         return total
