@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wattline.llm import (exact_dedup, language_model, line_dedup, mixing, near_duplicates, nearest, packing, quality, span_dedup,
                           toxicity, word_contexts)
-from wattline.llm.bit_mixing import fit
+from wattline.llm.bit_mixing import BLOCK_CELLS, fit, turns_within
 from wattline.llm.labelled import fold
 from wattline.llm.words import words_of
 
@@ -237,6 +237,26 @@ def test_mixing_weights_are_learned_from_every_text(spark):
     assert model.log10(leaf, before).sum() > np.log10(1 / 7) - 0.3
 
 
+def test_turns_are_counted_by_where_their_ways_end():
+    """One count for each way through a block gives the zeros and ones at every node on it."""
+    rng = np.random.default_rng(7)
+    ends, turns = np.zeros(3 * BLOCK_CELLS), np.zeros(3 * BLOCK_CELLS)
+    for block, node in zip(rng.integers(0, 3, 500).tolist(), rng.integers(2, BLOCK_CELLS, 500).tolist(), strict=True):
+        ends[block * BLOCK_CELLS + node] += 1
+        while node > 1:
+            turns[block * BLOCK_CELLS + node] += 1
+            node //= 2
+    assert (turns_within(ends) == turns.reshape(-1, 2)).all()
+
+
+def test_frequent_turns_are_counted_in_full(spark):
+    """A made-up text of one word; its first turn comes more often than 16 bits can hold."""
+    table = spark.createDataFrame([("one " * 150_000,)], "text string")
+    tree = word_contexts.tree_of(words_of(pa.array(["one"])).hash, np.array([150_000]), 0, 1)
+    counted = word_contexts.count_turns(table, tree, 1)
+    assert counted.max() == 65535 and 0 < (counted > 0).sum() <= 9 * tree.size[2] + 3 * tree.size[word_contexts.END]
+
+
 def test_fitted_weights_are_the_likeliest():
     rng = np.random.default_rng(8)
     odds = rng.normal(0, 2, (4000, 2))

@@ -24,6 +24,9 @@ LEVELS = len(MOST)
 #: Pull of the first weights, in bits seen.
 PULL = 10.0
 CHUNK = 1 << 18
+#: Bits in a row whose slots are in one block: the slot of a node is its number in a tree that begins with 1. Each slot has two cells.
+BLOCK_DEPTH = 4
+BLOCK_CELLS = 2 << BLOCK_DEPTH
 
 
 class Scale:
@@ -46,6 +49,31 @@ class Scale:
 FINE, COARSE = Scale(1, 2, 17, 40, 80, 110), Scale(1, 2, 5, 7, 7, 7)
 
 
+def block_of(context: np.ndarray, slots: int) -> np.ndarray:
+    """The block of every hashed context in a table of so many slots (a power of two)."""
+    bits = (2 * slots // BLOCK_CELLS).bit_length() - 1
+    return ((context * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def turns_within(ends: np.ndarray) -> np.ndarray:
+    """(slots, 2): how often a zero and a one came at each node, from how often a way through a block ended at each of its nodes."""
+    ends = ends.reshape(-1, BLOCK_CELLS).copy()
+    for node in range(BLOCK_CELLS // 2 - 1, 1, -1):
+        ends[:, node] += ends[:, 2 * node] + ends[:, 2 * node + 1]
+    return ends.reshape(-1, 2)
+
+
+def reader(known: np.ndarray, block: np.ndarray, slots: int) -> Callable[[np.ndarray], np.ndarray]:
+    """Reads bytes of ``known`` (one or two for each slot) in these blocks (context, row), given the node that each row goes to next.
+
+    Whole blocks are fetched first, as this takes as long as fetching a byte of each."""
+    each = len(known) // slots
+    width = each * BLOCK_CELLS // 2
+    held = known.view(f"V{width}").take(block).view(np.uint8).reshape(-1)
+    begin = np.arange(0, len(held), width).reshape(block.shape)
+    return lambda node: held.take(begin[:, :len(node)] + (node if each == 2 else node >> 1))
+
+
 def codes(table: np.ndarray) -> np.ndarray:
     """The fine code of every pair (zeros, ones) in ``table``."""
     return np.concatenate([FINE.codes(*table[k:k + CHUNK].astype(np.float32).T) for k in range(0, len(table), CHUNK)])

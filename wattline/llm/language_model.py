@@ -27,7 +27,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm.bit_mixing import COARSE, FINE, LEVELS, codes, codes_without_own, count_cells, fit
+from wattline.llm.bit_mixing import (BLOCK_CELLS, COARSE, FINE, LEVELS, block_of, codes, codes_without_own, count_cells, fit, reader,
+                                     turns_within)
 from wattline.llm.labelled import fold
 from wattline.llm.staging import Staging, map_arrow, text_slices
 from wattline.llm.word_contexts import REST, SLICE, Scorer, Tree, count_turns, running, tree_of
@@ -35,7 +36,7 @@ from wattline.llm.word_contexts import learn as learn_turns
 from wattline.llm.words import mix, text_bytes, words_of
 from wattline.sources.tables import read_table
 
-SLOTS, BLOCK = 1 << 21, 1 << 15
+SLOTS, BLOCK = 1 << 22, 1 << 15
 ORDERS = (1, 2, 3, 5)
 #: Weights before learning, by context: the word so far and long contexts count most.
 FIRST = np.tile([0.1, 0.1, 0.2, 0.3, 0.4], (LEVELS, 1))
@@ -59,7 +60,7 @@ def count_tokens(docs: DataFrame) -> DataFrame:
             _, first, which = np.unique(value, return_index=True, return_inverse=True)
             return {"word": pa.array(spelled[first], pa.binary()).cast(pa.string()), "times": np.bincount(which, times).astype(np.int64)}
 
-        for batch in text_slices(batches, "text", 4 << 20):
+        for batch in text_slices(batches, "text", 1 << 20):
             words = words_of(batch.column("text"))
             learn = batch.column("learn").to_numpy(zero_copy_only=False)[words.doc]
             value, first, which = np.unique(words.hash, return_index=True, return_inverse=True)
@@ -97,26 +98,29 @@ def contexts(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return letters, word, np.stack(found)
 
 
-def bit_slots(letters: np.ndarray, context: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each of the eight bits: the bit, and the slot of every context. Those of four bits in a row are near each other."""
-    for high, node in ((7, np.uint64(1)), (3, (letters >> 4 | 16).astype(np.uint64))):
-        near = (((context + node * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - SLOTS.bit_length() + 1)).astype(np.int64)
-        inner = np.ones(len(letters), np.int64)
-        for k in range(high, high - 4, -1):
-            bit = (letters >> k & 1).astype(np.int64)
-            yield bit, near ^ inner
-            inner = 2 * inner + bit
+def halves(letters: np.ndarray, context: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For the first and the last four bits: the bits, and the block of every context."""
+    yield letters >> 4, block_of(context + np.uint64(0x9E3779B97F4A7C15), SLOTS)
+    yield letters & 15, block_of(context + (letters >> 4 | 16).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), SLOTS)
+
+
+def bits_of(letters: np.ndarray, context: np.ndarray, known: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each of the eight bits: the bit, and what is ``known`` of every context (one value for each slot, or one for each bit there)."""
+    for half, block in halves(letters, context):
+        read, way = reader(known, block, SLOTS), half.astype(np.int64) | 16
+        for k in range(3, -1, -1):
+            yield way >> k & 1, read(way >> k)
 
 
 def count_bits(words: DataFrame, parts: int) -> np.ndarray:
     """(SLOTS, 2): zeros and ones after each hashed context, over all words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        table = np.zeros(2 * SLOTS, np.float32)
+        table = np.full(2 * SLOTS, 0, np.float32)
         for batch in text_slices(batches, "word", SLICE):
             letters, _, context = contexts(batch.column("word"))
-            for bit, slots in bit_slots(letters, context):
-                np.add.at(table, (2 * slots + bit).reshape(-1), np.float32(1))
+            for half, block in halves(letters, context):
+                np.add.at(table, (block * BLOCK_CELLS + (half | 16)).reshape(-1), np.float32(1))
         for k in range(0, len(table), BLOCK):
             if table[k:k + BLOCK].any():
                 yield {"place": [k], "counts": [table[k:k + BLOCK].tobytes()]}
@@ -127,7 +131,7 @@ def count_bits(words: DataFrame, parts: int) -> np.ndarray:
             for place, counts in zip(batch.column("place").to_pylist(), batch.column("counts").to_pylist(), strict=True):
                 sums[place] = sums.get(place, 0) + np.frombuffer(counts, np.float32)
         for place, counts in sums.items():
-            yield {"place": [place], "counts": [counts.tobytes()]}
+            yield {"place": [place], "counts": [turns_within(counts).tobytes()]}
 
     schema = "place int, counts binary"
     counted = map_arrow(words.repartition(parts, "word"), count, schema)
@@ -146,8 +150,7 @@ def learn_weights(words: DataFrame, table: np.ndarray) -> np.ndarray:
         known = shared.value
         for batch in text_slices(batches, "word", SLICE):
             letters, _, context = contexts(batch.column("word"))
-            for bit, slots in bit_slots(letters, context):
-                *others, last = known.take(2 * slots + bit)
+            for bit, (*others, last) in bits_of(letters, context, known):
                 cell = np.zeros(len(bit), np.int64)
                 for code in others:
                     cell = cell * STEPS + ROUNDED.take(code)
@@ -168,8 +171,7 @@ class Spelling(NamedTuple):
         """Log (base e) of each word's probability as spelled."""
         letters, word, context = contexts(words)
         inverse = np.ones(len(letters))
-        for bit, slots in bit_slots(letters, context):
-            code = self.codes.take(slots)
+        for bit, code in bits_of(letters, context, self.codes):
             gate = GATE.take(code[-1])
             mixed = sum(part.take(gate + own) for part, own in zip(self.parts, code, strict=True))
             inverse *= 1 + np.exp(np.clip(np.where(bit, -mixed, mixed), -30, 30))
@@ -268,7 +270,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
             spelled = np.add.reduceat(~hit[rare], new, dtype=np.int64) if len(new) else new
             count = lambda x, w=None: np.bincount(x, w, n)
             sums = {"tokens": count(text.doc) + 1, "known": count(text.doc[found], times[at] > 0), "base": count(text.doc[found], base[at]),
-                    "score": count(text.doc, guess) + count(doc, model.log10(leaf, before) * paid) + count(text.doc[found], within[at] * ~hit[found]),
+                    "score": count(text.doc, guess) + count(doc[paid], model.log10(leaf[paid], before[:, paid])) + count(text.doc[found], within[at] * ~hit[found]),
                     "bytes": count(text.doc, text.end - text.start + 1)}
             lists = np.searchsorted(text.doc[rare[new]], np.arange(n + 1)).astype(np.int32)
             words = pa.StructArray.from_arrays([pa.array(text.hash[rare[new]].view(np.int64)), pa.array(np.diff(np.append(new, len(rare)))), pa.array(spelled)],

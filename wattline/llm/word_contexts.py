@@ -17,11 +17,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wattline.llm.bit_mixing import COARSE, FINE, LEVELS, codes, codes_without_own, count_cells, fit
+from wattline.llm.bit_mixing import (BLOCK_CELLS, BLOCK_DEPTH, COARSE, FINE, LEVELS, block_of, codes, codes_without_own, count_cells, fit, reader,
+                                     turns_within)
 from wattline.llm.staging import map_arrow, text_slices
 from wattline.llm.words import Words, mix, words_of
 
-SLOTS, BLOCK = 1 << 23, 1 << 17
+SLOTS, BLOCK = 1 << 24, 1 << 17
+#: Counts of a task are kept in 16 bits, and carried over at half of what these hold.
+HALF = 1 << 15
 REST, END = 0, 1
 SIGN = np.array([1, -1], np.float32)
 #: Plain log odds are kept in steps of an eighth, up to 15; weights are learned on steps of 2.5.
@@ -104,25 +107,38 @@ def running(text: Words, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     return doc, leaf, np.stack([mix(one + np.uint64(1)), mix(one * np.uint64(0x9E3779B97F4A7C15) + two + np.uint64(2)), mix(two + np.uint64(3))])
 
 
-def turns(tree: Tree, leaf: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each depth: the words that go on there, their turn, plain log odds, and slots of the contexts.
+def blocks(tree: Tree, leaf: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For every fourth depth: the depth, the codes of the words that go on there, and the block of each context.
 
-    Words with long codes come first, so those that go on are always the first ones of the depth before.
-    The slots of four depths in a row are near each other."""
-    order = np.argsort(-tree.size[leaf].astype(np.int8), kind="stable")
-    leaf, contexts = leaf[order], np.take(contexts, order, axis=1)
+    A block has the slots of all nodes of four depths in a row. Words with long codes must come first, so
+    those that go on are always the first ones of the depth before."""
     size, code = tree.size[leaf], tree.code[leaf]
-    plain = np.ascontiguousarray(tree.plain[leaf].T)
+    for k in range(0, int(size[0]) if len(size) else 0, BLOCK_DEPTH):
+        code = code[:np.searchsorted(-size, -k)]
+        node = (code >> (tree.top - k) | 1 << k).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        yield k, code, block_of(contexts[:, :len(code)] + node, SLOTS)
+
+
+def by_size(tree: Tree, leaf: np.ndarray) -> np.ndarray:
+    """An order in which words with long codes come first."""
+    return np.argsort(-tree.size[leaf].astype(np.int8), kind="stable")
+
+
+def turns(tree: Tree, leaf: np.ndarray, contexts: np.ndarray, known: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each depth: the words that go on there, their turn, plain log odds, and what is ``known`` of the contexts.
+
+    ``known`` has one value for each slot, or one for each turn there."""
+    order = by_size(tree, leaf)
+    leaf, contexts = leaf[order], np.take(contexts, order, axis=1)
+    size, plain = tree.size[leaf], np.ascontiguousarray(tree.plain[leaf].T)
     going = len(size) - np.cumsum(np.bincount(size, minlength=1))
-    for k in range(int(size[0]) if len(size) else 0):
-        n = int(going[k])
-        if k % 4 == 0:
-            node = (code[:n] >> (tree.top - k) | 1 << k).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-            near = (((contexts[:, :n] + node) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - SLOTS.bit_length() + 1)).astype(np.int64)
-            inner = np.ones(n, np.int64)
-        turn = code[:n] >> (tree.top - k - 1) & 1
-        yield order[:n], turn, plain[k, :n], near[:, :n] ^ inner[:n]
-        inner = 2 * inner[:n] + turn
+    for first, code, block in blocks(tree, leaf, contexts):
+        read, inner = reader(known, block, SLOTS), np.ones(len(code), np.int64)
+        for k in range(first, min(first + BLOCK_DEPTH, int(size[0]))):
+            n = int(going[k])
+            turn = code[:n] >> (tree.top - k - 1) & 1
+            inner = 2 * inner[:n] + turn
+            yield order[:n], turn, plain[k, :n], read(inner)
 
 
 def count_turns(docs: DataFrame, tree: Tree, parts: int) -> np.ndarray:
@@ -132,16 +148,30 @@ def count_turns(docs: DataFrame, tree: Tree, parts: int) -> np.ndarray:
     shared = docs.sparkSession.sparkContext.broadcast(tuple(tree))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        own, table = Tree(*shared.value), np.zeros(2 * SLOTS, np.float32)
+        own, table = Tree(*shared.value), np.full(2 * SLOTS, 0, np.uint16)
+        full = [np.zeros(0, np.int64)]  # cells that reached HALF, once for each time; they begin again at 0
         for batch in text_slices(batches, "text", SLICE):
             words = words_of(batch.column("text"))
             _, leaf, contexts = running(words, own.leaves(own.places(words.hash)))
-            for _, turn, _, slots in turns(own, leaf, contexts):
-                np.add.at(table, (2 * slots + turn).reshape(-1), np.float32(1))
+            order = by_size(own, leaf)
+            leaf = leaf[order]
+            for k, code, block in blocks(own, leaf, np.take(contexts, order, axis=1)):
+                some = np.minimum(own.size[leaf[:len(code)]] - k, BLOCK_DEPTH)
+                way = code >> (own.top - k - some) & (1 << some) - 1
+                cells = (block * BLOCK_CELLS + (way | 1 << some)).reshape(-1)
+                for i in range(0, len(cells), HALF):
+                    np.add.at(table, cells[i:i + HALF], np.uint16(1))
+                    high = cells[i:i + HALF][table.take(cells[i:i + HALF]) >= HALF]
+                    if len(high):
+                        full.append(np.unique(high))
+                        table[full[-1]] -= np.uint16(HALF)
+        over = np.sort(np.concatenate(full))
         for k in range(0, 2 * SLOTS, BLOCK):
-            seen = table[k:k + BLOCK] > 0
+            times = table[k:k + BLOCK].astype(np.float32)
+            np.add.at(times, over[slice(*np.searchsorted(over, [k, k + BLOCK]))] - k, np.float32(HALF))
+            seen = times > 0
             if seen.any():
-                times = table[k:k + BLOCK][seen]
+                times = times[seen]
                 yield {"place": [k], "seen": [np.packbits(seen).tobytes()], "times": [np.minimum(times, 255).astype(np.uint8).tobytes()],
                        "more": [(times[times >= 255] - 255).tobytes()]}
 
@@ -153,8 +183,8 @@ def count_turns(docs: DataFrame, tree: Tree, parts: int) -> np.ndarray:
                 times[times == 255] += np.frombuffer(more, np.float32)
                 sums.setdefault(place, np.zeros(BLOCK, np.float32))[np.unpackbits(np.frombuffer(seen, np.uint8)).view(bool)] += times
         for place, total in sums.items():
-            pair = total.reshape(-1, 2)
-            pair = np.ceil(pair * np.minimum(1, 65535 / np.maximum(pair.max(axis=1, keepdims=True), 1)))
+            pair = turns_within(total)
+            pair = np.minimum(np.ceil(pair * np.minimum(1, 65535 / np.maximum(pair.max(axis=1, keepdims=True), 1))), 65535)
             yield {"place": [place], "times": [pair.astype(np.uint16).tobytes()]}
 
     counted = map_arrow(docs.select("text").coalesce(parts), count, "place int, seen binary, times binary, more binary")
@@ -178,9 +208,8 @@ class Scorer(NamedTuple):
     def log10(self, leaf: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         """Log10 of the probability of every word's leaf."""
         inverse, order = np.ones(len(leaf)), np.arange(len(leaf))
-        for who, turn, plain, slots in turns(self.tree, leaf, contexts):
+        for who, turn, plain, (one, two, three) in turns(self.tree, leaf, contexts, self.codes):
             order = who if len(who) == len(leaf) else order
-            one, two, three = self.codes.take(slots)
             both = one.astype(np.int64) << 8 | two
             gate = self.gate.take(both)
             mixed = self.pair.take(both) + self.third.take(gate << 8 | three) + self.plain.take(gate) * plain
@@ -219,9 +248,9 @@ def learn(docs: DataFrame, tree: Tree, table: np.ndarray, parts: int) -> Predict
         for batch in text_slices(batches, "text", SLICE):
             words = words_of(batch.column("text"))
             _, leaf, contexts = running(words, own.leaves(own.places(words.hash)))
-            for _, turn, plain, slots in turns(own, leaf, contexts):
+            for _, turn, plain, found in turns(own, leaf, contexts, known):
                 cell = (plain.astype(np.int64) + 130) // 20
-                for code in known.take(2 * slots + turn):
+                for code in found:
                     cell = cell * shape[1] + code
                 yield 2 * cell + turn
 
